@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import payment_label, pickup_hour, round_cents, trip_date
 
-TRIP_DATE = trip_date("pickup_datetime")
-PICKUP_HOUR = pickup_hour("pickup_datetime")
 
 
 def _count() -> F.Column:
@@ -26,7 +24,7 @@ def daily_metrics(fact: DataFrame) -> DataFrame:
     """Per pickup date: ``total_trips, avg_distance, avg_fare, avg_passengers,
     avg_speed``. ``avg_fare`` is the mean of ``total_amount``; means skip NULLs;
     one infinite speed makes the day's mean speed infinite."""
-    return fact.groupBy(TRIP_DATE.alias("trip_date")).agg(
+    return fact.groupBy(trip_date("pickup_datetime").alias("trip_date")).agg(
         _count().alias("total_trips"),
         F.avg("trip_distance").alias("avg_distance"),
         F.avg("total_amount").alias("avg_fare"),
@@ -52,13 +50,13 @@ def daily_trend(fact: DataFrame, with_avg: bool = True) -> DataFrame:
     aggs = [_count().alias("total_trips"), F.sum("total_amount").alias("total_revenue")]
     if with_avg:
         aggs.append(F.avg("total_amount").alias("avg_fare"))
-    return fact.groupBy(TRIP_DATE.alias("trip_date")).agg(*aggs).orderBy("trip_date")
+    return fact.groupBy(trip_date("pickup_datetime").alias("trip_date")).agg(*aggs).orderBy("trip_date")
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Per calendar month of pickup (its first day), ascending: trips, revenue, mean fare."""
     return (
-        fact.groupBy(F.trunc(TRIP_DATE, "month").alias("trip_month"))
+        fact.groupBy(F.trunc(trip_date("pickup_datetime"), "month").alias("trip_month"))
         .agg(
             _count().alias("total_trips"),
             F.sum("total_amount").alias("total_revenue"),
@@ -96,7 +94,7 @@ def borough_revenue(zone_rows: DataFrame) -> DataFrame:
 
 def zone_daily_revenue(zone_rows: DataFrame) -> DataFrame:
     """Per pickup date and zone: trips and revenue."""
-    return zone_rows.groupBy(TRIP_DATE.alias("trip_date"), "pickup_zone").agg(
+    return zone_rows.groupBy(trip_date("pickup_datetime").alias("trip_date"), "pickup_zone").agg(
         _count().alias("total_trips"),
         F.sum("total_amount").alias("total_revenue"),
     )
@@ -105,7 +103,7 @@ def zone_daily_revenue(zone_rows: DataFrame) -> DataFrame:
 def demand_heatmap(zone_rows: DataFrame) -> DataFrame:
     """Trips per zone and pickup hour; empty cells absent; zone (NULL last), hour."""
     return (
-        zone_rows.groupBy("pickup_zone", PICKUP_HOUR.alias("pickup_hour"))
+        zone_rows.groupBy("pickup_zone", pickup_hour("pickup_datetime").alias("pickup_hour"))
         .agg(_count().alias("total_trips"))
         .orderBy(F.col("pickup_zone").asc_nulls_last(), "pickup_hour")
     )
@@ -117,7 +115,7 @@ def demand_matrix(zone_rows: DataFrame) -> DataFrame:
     A single aggregate of 24 conditional counts: no pivot discovery job and
     one shuffle.
     """
-    hour = PICKUP_HOUR
+    hour = pickup_hour("pickup_datetime")
     return zone_rows.groupBy("pickup_zone").agg(
         *[F.count_if(hour == h).alias(f"hour_{h:02d}") for h in range(24)]
     )
@@ -155,7 +153,7 @@ def zone_payment_share(zone_rows: DataFrame) -> DataFrame:
 
 def daily_payment_share(fact: DataFrame) -> DataFrame:
     """Per pickup date and payment label: trips and share of the date's trips."""
-    counts = fact.groupBy(TRIP_DATE.alias("trip_date"), payment_label("payment_type").alias("payment_method")).agg(
+    counts = fact.groupBy(trip_date("pickup_datetime").alias("trip_date"), payment_label("payment_type").alias("payment_method")).agg(
         _count().alias("total_trips")
     )
     return _share(counts, "trip_date")
@@ -163,13 +161,13 @@ def daily_payment_share(fact: DataFrame) -> DataFrame:
 
 def date_bounds(fact: DataFrame) -> DataFrame:
     """One row: earliest and latest pickup date (NULLs on an empty fact)."""
-    return fact.agg(F.min(TRIP_DATE).alias("min_date"), F.max(TRIP_DATE).alias("max_date"))
+    return fact.agg(F.min(trip_date("pickup_datetime")).alias("min_date"), F.max(trip_date("pickup_datetime")).alias("max_date"))
 
 
 def recent_daily_counts(fact: DataFrame, days: int = 7) -> DataFrame:
     """``tanggal, trips`` of the ``days`` latest dates that have trips, newest first."""
     return (
-        fact.groupBy(TRIP_DATE.alias("tanggal"))
+        fact.groupBy(trip_date("pickup_datetime").alias("tanggal"))
         .agg(_count().alias("trips"))
         .orderBy(F.col("tanggal").desc())
         .limit(days)
@@ -179,7 +177,7 @@ def recent_daily_counts(fact: DataFrame, days: int = 7) -> DataFrame:
 def latest_day_summary(fact: DataFrame) -> DataFrame:
     """``tanggal, total_trip, total_revenue, avg_fare`` of the latest date; no row if empty."""
     return (
-        fact.groupBy(TRIP_DATE.alias("tanggal"))
+        fact.groupBy(trip_date("pickup_datetime").alias("tanggal"))
         .agg(
             _count().alias("total_trip"),
             F.sum("total_amount").alias("total_revenue"),
@@ -195,7 +193,7 @@ def hourly_speed_profile(fact: DataFrame) -> DataFrame:
     of the others (their speed is finite)."""
     minutes = F.col("trip_duration_min")
     return (
-        fact.groupBy(PICKUP_HOUR.alias("pickup_hour"))
+        fact.groupBy(pickup_hour("pickup_datetime").alias("pickup_hour"))
         .agg(
             _count().alias("total_trips"),
             F.count_if(minutes == 0).alias("zero_minute_trips"),
