@@ -11,12 +11,12 @@ again gives the same table. :func:`daily_stats` turns the partials into
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.functions import trip_date
-from tripmart.session import ensure_checkpoint_dir
+from tripmart.jobs import partials
 
 PARTIALS_SCHEMA = (
     "source_file string, total_trips bigint, "
@@ -37,8 +37,8 @@ def daily_partials(fact: DataFrame, source_file: str) -> DataFrame:
     for name, column in _MEASURES:
         aggs.append(F.sum(F.col(column).cast("double")).alias(f"{name}_sum"))
         aggs.append(F.count(column).alias(f"{name}_n"))
-    partials = fact.groupBy(trip_date("pickup_datetime").alias("trip_date")).agg(*aggs)
-    return partials.withColumn("source_file", F.lit(source_file)).select(
+    sums = fact.groupBy(trip_date("pickup_datetime").alias("trip_date")).agg(*aggs)
+    return sums.withColumn("source_file", F.lit(source_file)).select(
         *[f.split(" ")[0] for f in PARTIALS_SCHEMA.split(", ")]
     )
 
@@ -65,36 +65,16 @@ def daily_stats(partials: DataFrame) -> DataFrame:
 
 
 def read_partials(spark: SparkSession, target: str) -> DataFrame:
-    """The stored partials, or an empty frame when the table does not exist."""
-    try:
-        return spark.read.schema(PARTIALS_SCHEMA).parquet(target)
-    except AnalysisException:
-        return spark.createDataFrame([], PARTIALS_SCHEMA)
+    """The stored daily partials, or an empty frame when the table does not exist."""
+    return partials.read_partials(spark, target, T.StructType.fromDDL(PARTIALS_SCHEMA))
 
 
 def merge_file(spark: SparkSession, fact: DataFrame, source_file: str, target: str) -> list:
     """Merge one file's trips (as fact rows) into the stored partials.
 
-    Returns the trip dates whose partitions were rewritten. The merged rows
-    are checkpointed before the write because they are read from the
-    partitions being replaced.
+    Returns the trip dates whose partitions were rewritten.
     """
-    ensure_checkpoint_dir(spark)
-    fresh = daily_partials(fact, source_file).checkpoint()
-    touched = [r.trip_date for r in fresh.select("trip_date").distinct().collect()]
-    if not touched:
-        return []
-    kept = read_partials(spark, target).filter(
-        F.col("trip_date").isin(touched) & (F.col("source_file") != source_file)
-    )
-    merged = kept.unionByName(fresh).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trip_date")
-        .parquet(target)
-    )
-    return touched
+    return partials.merge_partials(spark, daily_partials(fact, source_file), target, "trip_date", [source_file])
 
 
 def build_partials(fact_by_file: dict[str, DataFrame], target: str) -> None:

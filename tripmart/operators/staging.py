@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,11 +15,12 @@ from tripmart.schemas import STAGED_TRIP_COLUMNS
 REJECTION_REASONS: tuple[str, ...] = ("missing_value", "distance", "total", "time_order")
 
 
-def type_trips(raw: DataFrame) -> DataFrame:
+def type_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 19 staged snake-case columns with staged types; no row is dropped.
 
     Integer-typed raw columns become int; floating ones go to the nearest int,
-    halves to even (1.5 and 2.5 give 2, 2.7 gives 3).
+    halves to even (1.5 and 2.5 give 2, 2.7 gives 3). Columns named in
+    ``keep`` are carried along unchanged after them.
     """
     types = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
@@ -29,7 +32,7 @@ def type_trips(raw: DataFrame) -> DataFrame:
         else:
             expr = src.cast(staged_type)
         cols.append(expr.alias(staged_name))
-    return raw.select(cols)
+    return raw.select(*cols, *keep)
 
 
 def valid_trip(distance: Column, total: Column, pickup: Column, dropoff: Column) -> Column:
@@ -40,13 +43,13 @@ def valid_trip(distance: Column, total: Column, pickup: Column, dropoff: Column)
     return (distance > 0) & (total > 0) & (pickup < dropoff)
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed trips that pass :func:`valid_trip`; repeats are kept.
 
     Fare, passenger count and dates are not checked. The filter runs on the
     typed columns; Catalyst pushes the single-column parts to the scan.
     """
-    staged = type_trips(raw)
+    staged = type_trips(raw, keep)
     return staged.filter(
         valid_trip(
             F.col("trip_distance"),
