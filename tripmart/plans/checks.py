@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import monitors, quality
+from tripmart.operators import forecast, monitors, quality
 from tripmart.plans.model import MODEL_SQL, ZONE_TABLE, TripModel, table_path
 from tripmart.sources import read_zone_table
 
@@ -171,3 +171,24 @@ SELECT pickup_location_id, trip_date, avg_distance, avg_30_day_distance,
        avg_distance / nullif(avg_30_day_distance, 0) - 1 AS distance_ratio_change
 FROM b WHERE rn = 1 AND abs(avg_distance / nullif(avg_30_day_distance, 0) - 1) > 0.2"""
 )
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected trips per date from the same weekday of the four preceding
+    weeks with trips; dates below 70% of the forecast are flagged ``low``."""
+    return forecast.volume_forecast(forecast.daily_counts(_model(spark, data_dir).fact))
+
+
+DAILY_VOLUME_FORECAST_SQL = (
+    MODEL_SQL
+    + """, d AS (SELECT CAST(pickup_datetime AS DATE) AS trip_date, count(*) AS actual_trips FROM fact GROUP BY 1),
+w AS (SELECT trip_date, dayofweek(trip_date) + 1 AS weekday, actual_trips,
+             avg(actual_trips) OVER h AS expected_trips, stddev_samp(actual_trips) OVER h AS expected_stddev,
+             count(actual_trips) OVER h AS history_dates
+      FROM d WINDOW h AS (PARTITION BY dayofweek(trip_date) ORDER BY trip_date
+                          ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING))
+SELECT *, CASE WHEN expected_trips > 0 THEN actual_trips / expected_trips END AS ratio,
+       CASE WHEN history_dates < 2 THEN 'insufficient_history'
+            WHEN actual_trips / expected_trips < 0.7 THEN 'low' ELSE 'ok' END AS status
+FROM w"""
+)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import enrich, filters, staging
+from tripmart.operators import enrich, filters, sketches, staging
 from tripmart.operators import reports as ops
 from tripmart.plans.model import MODEL_SQL, PAYMENT_LABEL_SQL, TripModel
 
@@ -395,3 +395,16 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_revenue_zones(spark, data_dir).select(
         "pickup_zone", F.col("total_revenue"), F.col("total_trips")
     )
+
+
+# Sketches --------------------------------------------------------------------
+
+
+def approx_daily_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the charged total per pickup date."""
+    return sketches.daily_fare_quantiles(_model(spark, data_dir).fact)
+
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct pickup-dropoff zone pairs per pickup date."""
+    return sketches.daily_distinct_routes(_model(spark, data_dir).staged)
