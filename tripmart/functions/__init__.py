@@ -1,6 +1,8 @@
 """Column expressions shared by the operators. Each returns a ``Column``."""
 
 from tripmart.functions.columns import (
+    EXACT_DECIMAL,
+    exact_mean,
     minutes_crossed,
     ntz_literal,
     payment_label,
@@ -14,6 +16,8 @@ from tripmart.functions.columns import (
 )
 
 __all__ = [
+    "EXACT_DECIMAL",
+    "exact_mean",
     "minutes_crossed",
     "ntz_literal",
     "payment_label",

@@ -96,6 +96,20 @@ def round_cents(x: Column | str) -> Column:
     return F.round(_col(x) * 100) / 100
 
 
+# Exact decimal type for money sums whose result is rounded to cents.
+EXACT_DECIMAL = "decimal(38,10)"
+
+
+def exact_mean(x: Column | str) -> Column:
+    """Mean of a money column computed exactly, returned as the nearest double.
+
+    A mean that lies exactly on a half cent (25.495) must round the same way
+    whatever order the rows were summed in; summing as ``decimal(38,10)``
+    makes the mean exact before it becomes a double.
+    """
+    return F.avg(_col(x).cast(EXACT_DECIMAL)).cast("double")
+
+
 def to_int_half_even(x: Column | str, source_is_fractional: bool) -> Column:
     """Cast to int; a floating value goes to the nearest int, halves to even."""
     c = _col(x)

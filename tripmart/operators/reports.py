@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import payment_label, pickup_hour, round_cents, trip_date
+from tripmart.functions import exact_mean, payment_label, pickup_hour, round_cents, trip_date
 
 
 
@@ -41,7 +41,7 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     return fact.agg(
         _count().alias("total_trips"),
         F.sum("total_amount").alias("total_revenue"),
-        round_cents(F.avg("total_amount")).alias("avg_fare"),
+        round_cents(exact_mean("total_amount")).alias("avg_fare"),
     )
 
 

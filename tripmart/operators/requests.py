@@ -30,10 +30,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import payment_label, pickup_hour, round_cents, trip_date
+from tripmart.functions import EXACT_DECIMAL, payment_label, pickup_hour, round_cents, trip_date
 from tripmart.session import bounded_broadcast, ensure_checkpoint_dir
 
-EXACT_REVENUE = "decimal(38,10)"
+EXACT_REVENUE = EXACT_DECIMAL
 
 
 def slice_cube(zone_rows: DataFrame, dims: Sequence[tuple[str, Column]] = ()) -> DataFrame:
@@ -150,13 +150,14 @@ def request_kpis(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
     """``filter_id, total_trips, total_revenue, avg_fare`` of every request;
     ``(0, NULL, NULL)`` for an empty slice."""
     totals = range_totals(requests, slice_cube(zone_rows)).groupBy("filter_id").agg(
-        F.sum("trips").alias("total_trips"), F.sum("revenue").cast("double").alias("total_revenue")
+        F.sum("trips").alias("total_trips"), F.sum("revenue").alias("exact_revenue")
     )
+    mean = (F.col("exact_revenue") / F.col("total_trips")).cast("double")
     return requests.select("filter_id").join(totals, "filter_id", "left").select(
         "filter_id",
         F.coalesce(F.col("total_trips"), F.lit(0)).cast("long").alias("total_trips"),
-        "total_revenue",
-        round_cents(F.col("total_revenue") / F.col("total_trips")).alias("avg_fare"),
+        F.col("exact_revenue").cast("double").alias("total_revenue"),
+        round_cents(mean).alias("avg_fare"),
     )
 
 
