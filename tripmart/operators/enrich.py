@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import minutes_crossed, speed_mph
 from tripmart.schemas import STAGED_TRIP_NAMES
-from tripmart.session import bounded_broadcast
+from tripmart.session import bounded_broadcast, broadcast_within
 
 
-def enrich_trips(staged: DataFrame, zones: DataFrame, on_zero: str = "inf") -> DataFrame:
+def enrich_trips(
+    staged: DataFrame, zones: DataFrame, on_zero: str = "inf", zone_rows: int | None = None
+) -> DataFrame:
     """The trip fact: staged trips left-joined to the cleaned zones on pickup id.
 
     Adds ``pickup_borough``, ``pickup_zone``, ``trip_duration_min`` (minute
@@ -36,8 +38,9 @@ def enrich_trips(staged: DataFrame, zones: DataFrame, on_zero: str = "inf") -> D
         F.col("borough").alias("pickup_borough"),
         F.col("zone_name").alias("pickup_zone"),
     )
+    small = bounded_broadcast(lookup) if zone_rows is None else broadcast_within(lookup, zone_rows)
     joined = staged.join(
-        bounded_broadcast(lookup),
+        small,
         F.col("pickup_location_id") == F.col("zone_location_id"),
         "left",
     )
@@ -79,14 +82,16 @@ def slice_pairs(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_slice(staged: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_slice(staged: DataFrame, zones: DataFrame, zone_rows: int | None = None) -> DataFrame:
     """Fact rows with a pickup id, each once per dimension row of that id.
 
     Returns the staged trip columns plus ``pickup_borough`` and
     ``pickup_zone`` taken from the dimension triple. Trips without a pickup id
     drop out; ids missing from the lookup keep one row with NULL names.
+    With ``zone_rows`` lookup rows the pair table has at most its square.
     """
-    pairs = bounded_broadcast(slice_pairs(zones))
+    pairs = slice_pairs(zones)
+    pairs = bounded_broadcast(pairs) if zone_rows is None else broadcast_within(pairs, zone_rows * zone_rows)
     return (
         staged.filter(F.col("pickup_location_id").isNotNull())
         .join(pairs, F.col("pickup_location_id") == F.col("location_id"), "left")

@@ -61,15 +61,21 @@ class TripModel:
         """Zones with an id and a sentence-case name (``stg_taxi_zones``)."""
         return staging.clean_zones(self.zones)
 
+    @cached_property
+    def zone_count(self) -> int:
+        """Rows of the cleaned zone lookup: one small job, and the size bound
+        of every lookup-derived table joined to the trips."""
+        return self.staged_zones.count()
+
     @cached_property
     def fact(self) -> DataFrame:
         """The trip fact (``fct_trips``)."""
-        return enrich.enrich_trips(self.staged, self.staged_zones, self.on_zero)
+        return enrich.enrich_trips(self.staged, self.staged_zones, self.on_zero, self.zone_count)
 
     @cached_property
     def zone_rows(self) -> DataFrame:
         """The zone slice zone reports group by."""
-        return enrich.zone_slice(self.staged, self.staged_zones)
+        return enrich.zone_slice(self.staged, self.staged_zones, self.zone_count)
 
     @cached_property
     def dim(self) -> DataFrame:

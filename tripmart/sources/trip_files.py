@@ -58,22 +58,27 @@ def union_trip_files(
 ) -> DataFrame:
     """Bag union of trip files aligned by column name, in the raw schema.
 
-    Files with one footer schema share a scan. With ``source_column`` each row
-    also carries the name its file was given (a mapping key, else its path).
+    Each footer is read once; files with one footer schema share a scan.
+    With ``source_column`` each row also carries the name its file was given
+    (a mapping key, else its path).
     """
     named = _as_named_paths(files)
-    groups: dict[str, list[tuple[str, str]]] = {}
-    for name, path in named.items():
-        key = spark.read.parquet(path).schema.json()
-        groups.setdefault(key, []).append((name, path))
+    frames = {name: spark.read.parquet(path) for name, path in named.items()}
+    groups: dict[str, list[str]] = {}
+    for name, frame in frames.items():
+        groups.setdefault(frame.schema.json(), []).append(name)
     parts = []
     for members in groups.values():
-        if source_column is None:
-            parts.append(conform_to_raw(read_trip_file(spark, [p for _, p in members])))
-            continue
-        for name, path in members:
-            part = conform_to_raw(read_trip_file(spark, path))
-            parts.append(part.withColumn(source_column, F.lit(name)))
+        if source_column is not None or len(members) == 1:
+            for name in members:
+                part = conform_to_raw(frames[name])
+                if source_column is not None:
+                    part = part.withColumn(source_column, F.lit(name))
+                parts.append(part)
+        else:
+            shared = frames[members[0]].schema
+            scan = spark.read.schema(shared).parquet(*[named[n] for n in members])
+            parts.append(conform_to_raw(scan))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
