@@ -25,7 +25,6 @@ def folder():
         reports.pickup_demand_heatmap,
         reports.filtered_kpis,
         checks.zone_volume_drop,
-        requests.request_kpis,
     ],
 )
 def test_trips_are_never_shuffled_for_zone_joins_and_no_python_runs(spark, folder, query):
@@ -54,3 +53,9 @@ def test_orphan_check_scans_the_trips_once(spark, folder):
     formatted = checks.orphan_dropoff_zones(spark, folder)
     text = formatted._sc._jvm.PythonSQLUtils.explainString(formatted._jdf.queryExecution(), "formatted")
     assert text.count("yellow_trips_2023_02.parquet") == 1 or "ReusedExchange" in text
+
+
+def test_requests_read_the_cube_not_the_trips(spark, folder):
+    text = plan(requests.request_heatmap(spark, folder))
+    assert "yellow_trips" not in text
+    assert "BroadcastHashJoin" in text
