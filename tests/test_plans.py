@@ -52,7 +52,8 @@ def test_date_filter_reaches_the_parquet_scan(spark, folder):
 def test_orphan_check_scans_the_trips_once(spark, folder):
     formatted = checks.orphan_dropoff_zones(spark, folder)
     text = formatted._sc._jvm.PythonSQLUtils.explainString(formatted._jdf.queryExecution(), "formatted")
-    assert text.count("yellow_trips_2023_02.parquet") == 1 or "ReusedExchange" in text
+    assert text.count("yellow_trips_2023_02.parquet") == 1
+    assert "LeftAnti" not in text
 
 
 def test_requests_read_the_cube_not_the_trips(spark, folder):

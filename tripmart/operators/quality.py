@@ -73,11 +73,11 @@ def orphan_dropoffs(fact: DataFrame) -> DataFrame:
     """``dropoff_location_id, failing_rows``: dropoff ids of the fact that the
     zone dimension (the pickup ids of the fact) lacks, with their fact rows.
 
-    One scan: every fact row contributes its pickup id and its dropoff id to a
-    single aggregate keyed by (role, id); the anti-join then runs on that
-    small aggregate, which Spark computes once and reuses for both sides.
+    One scan and one aggregate, no join: every fact row contributes its
+    pickup id and its dropoff id, and per id the aggregate counts dropoff
+    rows and records whether any pickup used it.
     """
-    roles = fact.select(
+    uses = fact.select(
         F.explode(
             F.array(
                 F.struct(F.lit(True).alias("is_pickup"), F.col("pickup_location_id").alias("zone_id")),
@@ -85,12 +85,12 @@ def orphan_dropoffs(fact: DataFrame) -> DataFrame:
             )
         ).alias("use")
     ).select("use.is_pickup", "use.zone_id")
-    counts = roles.groupBy("is_pickup", "zone_id").agg(F.count(F.lit(1)).alias("rows"))
-    pickups = counts.filter(F.col("is_pickup") & F.col("zone_id").isNotNull()).select(
-        F.col("zone_id").alias("pickup_id")
+    per_id = (
+        uses.filter(F.col("zone_id").isNotNull())
+        .groupBy("zone_id")
+        .agg(F.count_if(~F.col("is_pickup")).alias("rows"), F.bool_or("is_pickup").alias("picked_up"))
     )
-    dropoffs = counts.filter(~F.col("is_pickup") & F.col("zone_id").isNotNull())
-    return dropoffs.join(pickups, F.col("zone_id") == F.col("pickup_id"), "left_anti").select(
+    return per_id.filter((F.col("rows") > 0) & ~F.col("picked_up")).select(
         F.col("zone_id").alias("dropoff_location_id"), F.col("rows").alias("failing_rows")
     )
 
