@@ -80,6 +80,21 @@ def rejected_trips(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", rejection_reason(raw)).filter(F.col("reason").isNotNull())
 
 
+def rejection_counts(raw: DataFrame, source: str = "source_file") -> DataFrame:
+    """``file, reason, rejected_rows`` per file and rejection reason.
+
+    ``raw`` carries each row's file name in ``source``. One aggregate over
+    the raw rows, so the size of what cleaning drops is known per delivery
+    without listing every rejected row.
+    """
+    return (
+        raw.select(F.col(source).alias("file"), rejection_reason(raw).alias("reason"))
+        .filter(F.col("reason").isNotNull())
+        .groupBy("file", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )
+
+
 def clean_zones(zones: DataFrame) -> DataFrame:
     """Lookup rows with an id: ``location_id, zone_name, borough, service_zone``.
 

@@ -71,6 +71,25 @@ FROM {t} GROUP BY 2"""
 )
 
 
+def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw trips per monthly file and reason."""
+    files = monthly_trip_files(data_dir)
+    return staging.rejection_counts(union_files(spark, files, source_column="source_file"))
+
+
+REJECTION_REASON_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS file, reason, count(*) AS rejected_rows FROM (
+  SELECT CASE
+    WHEN trip_distance IS NULL OR total_amount IS NULL
+         OR tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL THEN 'missing_value'
+    WHEN trip_distance <= 0 THEN 'distance'
+    WHEN total_amount <= 0 THEN 'total'
+    WHEN tpep_pickup_datetime >= tpep_dropoff_datetime THEN 'time_order' END AS reason
+  FROM {t}) WHERE reason IS NOT NULL GROUP BY reason"""
+    for t in MONTHLY_TRIP_TABLES
+)
+
+
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the monthly files, load them into a new raw table, report the load."""
     return ingest_job.ingest(spark, monthly_trip_files(data_dir), f"{new_run_dir(spark, 'ingest')}/raw_trips")
