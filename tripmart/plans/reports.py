@@ -107,7 +107,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 KPI_SUMMARY_SQL = (
     MODEL_SQL
     + """SELECT count(*) AS total_trips, sum(total_amount) AS total_revenue,
-       round(avg(total_amount) * 100) / 100 AS avg_fare FROM fact"""
+       round(avg(CAST(total_amount AS DECIMAL(38,10))) * 100) / 100 AS avg_fare FROM fact"""
 )
 
 
@@ -366,7 +366,7 @@ _REPORT_SLICE_SQL = (
 FILTERED_KPIS_SQL = (
     _REPORT_SLICE_SQL
     + """SELECT count(*) AS total_trips, sum(total_amount) AS total_revenue,
-       round(avg(total_amount) * 100) / 100 AS avg_fare FROM fslice"""
+       round(avg(CAST(total_amount AS DECIMAL(38,10))) * 100) / 100 AS avg_fare FROM fslice"""
 )
 FILTERED_DAILY_TREND_SQL = (
     _REPORT_SLICE_SQL

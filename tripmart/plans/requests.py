@@ -52,7 +52,7 @@ REQUEST_KPIS_SQL = (
     + """SELECT r.filter_id, coalesce(a.total_trips, 0) AS total_trips, a.total_revenue, a.avg_fare
 FROM dashboard_filters r LEFT JOIN (
   SELECT filter_id, count(*) AS total_trips, sum(total_amount) AS total_revenue,
-         round(avg(total_amount) * 100) / 100 AS avg_fare
+         round(avg(CAST(total_amount AS DECIMAL(38,10))) * 100) / 100 AS avg_fare
   FROM rs GROUP BY 1) a USING (filter_id)"""
 )
 REQUEST_DAILY_TREND_SQL = (
