@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import EXACT_DECIMAL, payment_label, pickup_hour, round_cents, trip_date
-from tripmart.session import bounded_broadcast, ensure_checkpoint_dir
+from tripmart.session import bounded_broadcast, broadcast_within, ensure_checkpoint_dir
 
 EXACT_REVENUE = EXACT_DECIMAL
 
@@ -67,10 +67,11 @@ def request_bounds(requests: DataFrame, ordinals: DataFrame) -> DataFrame:
     """``filter_id, zones, lo, hi``: the request's dates as ordinals ``(lo, hi]``.
 
     ``lo`` and ``hi`` are NULL when no date with trips lies in the range,
-    which includes every range whose start is after its end.
+    which includes every range whose start is after its end. ``ordinals``
+    should come broadcast: each request is compared with the N dates.
     """
     within = (F.col("trip_date") >= F.col("start_date")) & (F.col("trip_date") <= F.col("end_date"))
-    matched = requests.join(bounded_broadcast(ordinals), within, "left")
+    matched = requests.join(ordinals, within, "left")
     return matched.groupBy("filter_id").agg(
         F.first("zones").alias("zones"),
         (F.min("ordinal") - 1).alias("lo"),
@@ -78,15 +79,15 @@ def request_bounds(requests: DataFrame, ordinals: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(cube: DataFrame, ordinals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def running_totals(cube: DataFrame, ordinals: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """``*keys, at, cum_trips, cum_revenue``: totals of each key over ordinals
-    ``1..at``, one row per key and ordinal from the key's first ordinal to N.
+    ``1..at``, one row per key and ordinal from the key's first ordinal to
+    ``n``; ``ordinals`` should come broadcast.
 
     Each key's window holds at most N rows; the dense layout comes from
     exploding each running total over the ordinals up to the key's next one.
     """
-    n = ordinals.count()
-    with_ord = cube.join(bounded_broadcast(ordinals), "trip_date")
+    with_ord = cube.join(ordinals, "trip_date")
     by_key = Window.partitionBy(*keys).orderBy("ordinal")
     running = with_ord.select(
         *keys,
@@ -111,11 +112,18 @@ def _no_zone_list(zones: Column) -> Column:
 
 def range_totals(requests: DataFrame, cube: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
     """``filter_id, pickup_zone, *dims, trips, revenue`` over each request's
-    slice, for every key with at least one slice row (revenue as decimal)."""
+    slice, for every key with at least one slice row (revenue as decimal).
+
+    The date ordinals and the dense running totals are checkpointed once;
+    their row counts are the proven bounds for broadcasting them.
+    """
     keys = ["pickup_zone", *dims]
-    ordinals = date_ordinals(cube)
-    bounds = request_bounds(requests, ordinals).filter(F.col("hi").isNotNull())
-    totals = bounded_broadcast(running_totals(cube, ordinals, keys))
+    ordinals = date_ordinals(cube).checkpoint()
+    n = ordinals.count()
+    dates = broadcast_within(ordinals, n, exact=True)
+    bounds = request_bounds(requests, dates).filter(F.col("hi").isNotNull())
+    dense = running_totals(cube, dates, keys, n).checkpoint()
+    totals = broadcast_within(dense, dense.count(), exact=True)
 
     every_zone = bounds.filter(_no_zone_list(F.col("zones"))).select("filter_id", "lo", "hi")
     upper_all = every_zone.join(totals, F.col("at") == F.col("hi")).drop("at")

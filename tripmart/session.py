@@ -26,16 +26,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_within(
+    df: DataFrame, row_bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS, exact: bool = False
+) -> DataFrame:
     """Hint ``df`` for broadcast when a proven bound on its rows allows it.
 
     For frames derived from an already counted table (say, at most the square
-    of the lookup's rows) no further counting job is needed; otherwise this
-    falls back to :func:`bounded_broadcast`.
+    of the lookup's rows) no further counting job is needed. Above the limit
+    a loose bound falls back to counting (:func:`bounded_broadcast`); an
+    ``exact`` count returns the frame unhinted for a shuffle join.
     """
     if row_bound <= max_rows:
         return F.broadcast(df)
-    return bounded_broadcast(df, max_rows)
+    return df if exact else bounded_broadcast(df, max_rows)
 
 
 def shared_root(spark: SparkSession) -> str:
