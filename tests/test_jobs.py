@@ -132,3 +132,22 @@ def test_monitoring_writes_summary_and_fails_on_empty_fact(spark, tmp_path):
     assert header == "tanggal,total_trip,total_revenue,avg_fare"
     with pytest.raises(monitoring.EmptyFact):
         monitoring.monitor(spark, model.fact.filter(F.lit(False)), dt.datetime(2023, 4, 3), str(tmp_path / "s2"))
+
+
+def test_reports_over_written_marts_prune_dates(spark, tmp_path):
+    from tripmart.operators import filters
+    from tripmart.plans.model import MartModel
+
+    model = TripModel.from_tables(spark, table_dir("sf0.01"))
+    warehouse = str(tmp_path / "warehouse")
+    marts.build_marts(spark, model.raw, model.zones, warehouse)
+    mart = MartModel.from_warehouse(spark, warehouse)
+    zones = ["Central station plaza", "Riverside yards", "Fisher's landing"]
+    for report in (filters.filtered_kpis, filters.filtered_top_zones, filters.filtered_heatmap):
+        got = report(mart.zone_rows, "2023-02-01", "2023-02-28", zones)
+        want = report(model.zone_rows, "2023-02-01", "2023-02-28", zones)
+        assert_same_rows(got.collect(), want.collect())
+    sliced = filters.filtered_kpis(mart.zone_rows, "2023-02-01", "2023-02-28", None)
+    text = sliced._sc._jvm.PythonSQLUtils.explainString(sliced._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(pickup_date" in text
+    assert_same_rows(mart.daily.collect(), model.daily.collect())

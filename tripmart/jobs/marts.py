@@ -67,11 +67,18 @@ def write_fact(fact: DataFrame, target: str) -> None:
     )
 
 
-def read_fact(spark: SparkSession, target: str) -> DataFrame:
+def read_fact(spark: SparkSession, target: str, with_partition: bool = False) -> DataFrame:
     """The written fact with its 23 columns (declared schema: an empty fact
-    leaves no file to infer one from)."""
+    leaves no file to infer one from). With ``with_partition`` the storage
+    column ``pickup_date`` is kept, so date filters prune whole folders."""
     schema = T.StructType([*FACT_SCHEMA.fields, T.StructField(DATE_PARTITION, T.DateType())])
-    return spark.read.schema(schema).parquet(target).select(*FACT_COLUMNS)
+    fact = spark.read.schema(schema).parquet(target)
+    return fact if with_partition else fact.select(*FACT_COLUMNS)
+
+
+def read_dim(spark: SparkSession, target: str) -> DataFrame:
+    """The written zone dimension."""
+    return spark.read.schema(DIM_SCHEMA).parquet(target)
 
 
 def build_marts(spark: SparkSession, raw: DataFrame, zones: DataFrame, warehouse: str) -> DataFrame:
@@ -111,11 +118,11 @@ def run_checks(
             list(quality.REQUIRED_TRIP_COLUMNS),
         ),
         quality.not_null_counts("int_trips_enhanced", fact, ["avg_speed_mph"]),
-        _count_rows(
+        _sum_rows(
             "fct_trips",
             "dropoff_location_id",
             "relationships",
-            quality.check_relationship(fact, "dropoff_location_id", dim, "location_id"),
+            quality.relationship_failures(fact, "dropoff_location_id", dim, "location_id"),
         ),
         _count_rows("dim_zones", "location_id", "unique", quality.check_unique(dim, "location_id")),
         quality.not_null_counts("agg_daily_stats", daily, ["trip_date", "total_trips", "avg_fare"]),
@@ -132,6 +139,12 @@ def _count_rows(model: str, column: str, check: str, failing: DataFrame) -> Data
     )
 
 
+def _sum_rows(model: str, column: str, check: str, failing_keys: DataFrame) -> DataFrame:
+    return failing_keys.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures")).select(
+        F.lit(model).alias("model"), F.lit(column).alias("column"), F.lit(check).alias("check"), "failures"
+    )
+
+
 def write_distance_anomaly(spark: SparkSession, daily: DataFrame, target: str, threshold: float = 0.2) -> tuple[DataFrame, bool]:
     """Write the distance anomaly row (if any) as the anomaly table.
 

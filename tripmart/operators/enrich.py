@@ -103,6 +103,24 @@ def zone_slice(staged: DataFrame, zones: DataFrame, zone_rows: int | None = None
     )
 
 
+def join_dimension(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """The zone slice from a written fact and dimension: fact rows with a
+    pickup id joined to the dimension rows of that id, whose borough and zone
+    replace the fact's. Other fact columns (a partition column included) are
+    kept."""
+    names = dim.select(
+        F.col("location_id").alias("dim_location_id"),
+        F.col("borough").alias("dim_borough"),
+        F.col("zone").alias("dim_zone"),
+    )
+    kept = [c for c in fact.columns if c not in ("pickup_borough", "pickup_zone")]
+    return (
+        fact.filter(F.col("pickup_location_id").isNotNull())
+        .join(bounded_broadcast(names), F.col("pickup_location_id") == F.col("dim_location_id"))
+        .select(*kept, F.col("dim_borough").alias("pickup_borough"), F.col("dim_zone").alias("pickup_zone"))
+    )
+
+
 def zone_options(zone_rows: DataFrame) -> DataFrame:
     """Sorted distinct ``zone`` names of the slice, NULL last."""
     return (

@@ -26,11 +26,23 @@ def _as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
+# Date partition column of the written trip fact.
+DATE_PARTITION = "pickup_date"
+
+
 def filter_dates(df: DataFrame, start: dt.date | str, end: dt.date | str, ts: str = "pickup_datetime") -> DataFrame:
-    """Rows whose pickup date lies in ``[start, end]``; empty when start > end."""
+    """Rows whose pickup date lies in ``[start, end]``; empty when start > end.
+
+    On the written fact, which carries the ``pickup_date`` partition column,
+    the same range is also stated on that column so only the folders of the
+    wanted dates are listed and read.
+    """
     first, last = _as_date(start), _as_date(end)
     col = F.col(ts)
-    return df.filter((col >= ntz_literal(first)) & (col < ntz_literal(last + dt.timedelta(days=1))))
+    kept = df.filter((col >= ntz_literal(first)) & (col < ntz_literal(last + dt.timedelta(days=1))))
+    if DATE_PARTITION in df.columns:
+        kept = kept.filter(F.col(DATE_PARTITION).between(F.lit(first), F.lit(last)))
+    return kept
 
 
 def filter_zones(df: DataFrame, zones: Sequence[str] | None, col: str = "pickup_zone") -> DataFrame:

@@ -88,6 +88,35 @@ class TripModel:
         return reports.daily_metrics(self.fact)
 
 
+@dataclass
+class MartModel:
+    """The written marts of a warehouse folder, for reports that read tables
+    instead of raw files: the fact keeps its ``pickup_date`` partition column
+    so date filters prune folders, and the zone slice joins the fact to the
+    written dimension (broadcast behind a row-count check)."""
+
+    fact: DataFrame
+    dim: DataFrame
+
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, warehouse: str) -> "MartModel":
+        from tripmart.jobs.marts import read_dim, read_fact
+
+        return cls(
+            fact=read_fact(spark, f"{warehouse}/fct_trips", with_partition=True),
+            dim=read_dim(spark, f"{warehouse}/dim_zones"),
+        )
+
+    @cached_property
+    def zone_rows(self) -> DataFrame:
+        """Fact rows with a pickup id, once per dimension row of that id."""
+        return enrich.join_dimension(self.fact, self.dim)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return reports.daily_metrics(self.fact)
+
+
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report requests of ``data_dir``."""
     return read_requests(spark, table_path(data_dir, REQUEST_TABLE))
