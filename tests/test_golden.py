@@ -156,3 +156,25 @@ def test_empty_fact(spark, model):
     assert rows(monitors.freshness(empty, "2023-01-07 00:00:00"), "latest", "status") == [(None, "no_data")]
     assert rows(monitors.invalid_fares(empty), "total_rows", "invalid_fare", "status") == [(0, None, "ok")]
     assert rows(monitors.volume_drop(empty), "status") == [("no_data",)]
+
+
+def test_views_latest_rows_and_empty_check(spark, model):
+    from tripmart.operators import quality
+
+    names = model.register_views()
+    assert "int_trips_enhanced" in names
+    assert spark.sql("SELECT count(*) AS n FROM int_trips_enhanced").first().n == 5
+    latest = monitors.latest_date_rows(model.daily)
+    assert rows(latest, "trip_date", "total_trips") == [(D(2023, 1, 5), 1)]
+    _, verdict = quality.check_empty(monitors.distance_anomaly(model.daily))
+    assert rows(verdict, "failures", "passed") == [(1, False)]
+    _, ok = quality.check_empty(model.daily.filter(F.lit(False)))
+    assert rows(ok, "failures", "passed") == [(0, True)]
+
+
+def test_append_table_creates_then_appends(spark, model, tmp_path):
+    from tripmart.jobs import ingest
+
+    target = str(tmp_path / "staging")
+    assert ingest.append_table(spark, model.raw, target) == 9
+    assert ingest.append_table(spark, model.raw, target) == 18

@@ -141,3 +141,14 @@ def resumable_ingest(spark: SparkSession, files: Mapping[str, str], target: str)
         record = spark.createDataFrame([(name, order, rows)], _LEDGER_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{target}/{LEDGER_FOLDER}")
     return read_raw_table(spark, target)
+
+
+def append_table(spark: SparkSession, source: DataFrame | list[str], target: str) -> int:
+    """Create or append: add a frame, or the rows of Parquet files, to ``target``.
+
+    No validation and no de-duplication; files are read as they are. Returns
+    the number of rows the table holds afterwards (a footer-only count).
+    """
+    frame = source if isinstance(source, DataFrame) else spark.read.parquet(*source)
+    frame.write.mode("append").parquet(target)
+    return spark.read.parquet(target).count()

@@ -56,15 +56,21 @@ DIM_SCHEMA = "location_id int, borough string, zone string"
 ANOMALY_SCHEMA = "trip_date date, avg_distance double, avg_30_day_distance double, distance_ratio_change double"
 
 
+def write_table(df: DataFrame, target: str, partition_by: str | None = None) -> None:
+    """Fully rebuild ``target`` from ``df``, optionally partitioned by a column.
+
+    A partitioned write is rebalanced on that column first, so a busy value is
+    split over several tasks and a quiet one does not make a file per task.
+    """
+    if partition_by is None:
+        df.write.mode("overwrite").parquet(target)
+        return
+    df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(target)
+
+
 def write_fact(fact: DataFrame, target: str) -> None:
     """Overwrite ``target`` with the fact, partitioned by pickup date."""
-    (
-        fact.withColumn(DATE_PARTITION, trip_date("pickup_datetime"))
-        .hint("rebalance", DATE_PARTITION)
-        .write.mode("overwrite")
-        .partitionBy(DATE_PARTITION)
-        .parquet(target)
-    )
+    write_table(fact.withColumn(DATE_PARTITION, trip_date("pickup_datetime")), target, DATE_PARTITION)
 
 
 def read_fact(spark: SparkSession, target: str, with_partition: bool = False) -> DataFrame:

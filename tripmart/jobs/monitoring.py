@@ -16,6 +16,12 @@ class EmptyFact(RuntimeError):
     """Raised when the trip fact holds no rows to monitor."""
 
 
+def write_summary_csv(summary: DataFrame, target: str) -> None:
+    """Overwrite ``target`` with the one-row daily summary as CSV with a header
+    (a folder holding one part file)."""
+    summary.select(*SUMMARY_COLUMNS).coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+
+
 def monitor(
     spark: SparkSession,
     fact: DataFrame,
@@ -36,6 +42,5 @@ def monitor(
     days_table = monitors.daily_monitor_inputs(fact).checkpoint()
     if days_table.limit(1).count() == 0:
         raise EmptyFact("the trip fact is empty")
-    summary = monitors.latest_day_from_daily(days_table).select(*SUMMARY_COLUMNS)
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(summary_path)
+    write_summary_csv(monitors.latest_day_from_daily(days_table), summary_path)
     return monitors.alerts_from_daily(days_table, as_of, max_lag_days, days, threshold)

@@ -190,6 +190,16 @@ def distance_baseline(daily: DataFrame, rows: int = 30) -> DataFrame:
     )
 
 
+def latest_date_rows(df: DataFrame, date_col: str = "trip_date") -> DataFrame:
+    """Rows of ``df`` at its maximum date (all of them when the date repeats).
+
+    The maximum is a one-row aggregate joined back on the date: a broadcast
+    of one row, no window over the whole input.
+    """
+    latest = df.agg(F.max(date_col).alias("latest_date"))
+    return df.join(F.broadcast(latest), F.col(date_col) == F.col("latest_date"), "left_semi")
+
+
 def distance_anomaly(daily: DataFrame, rows: int = 30, threshold: float = 0.2) -> DataFrame:
     """The latest date's baseline row, only if ``|change| > threshold``."""
     base = distance_baseline(daily, rows)

@@ -58,6 +58,15 @@ def relationship_failures(child: DataFrame, fk: str, parent: DataFrame, pk: str)
     return per_key.join(keys, F.col("key") == F.col("parent_key"), "left_anti")
 
 
+def check_empty(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An expect-empty check: every row is an error.
+
+    Returns the rows themselves and a one-row verdict ``failures, passed``.
+    """
+    verdict = df.agg(F.count(F.lit(1)).alias("failures")).withColumn("passed", F.col("failures") == 0)
+    return df, verdict
+
+
 def missing_required_fields(staged: DataFrame, required: Sequence[str] = REQUIRED_TRIP_COLUMNS) -> DataFrame:
     """One row per staged trip and required column that is NULL in it.
 

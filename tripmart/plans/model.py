@@ -87,6 +87,22 @@ class TripModel:
         """Daily statistics (``agg_daily_stats``)."""
         return reports.daily_metrics(self.fact)
 
+    def register_views(self) -> list[str]:
+        """Expose the raw trips and the model relations to Spark SQL as
+        temporary views; returns their names. They stay lazy: a SQL query
+        over them is planned from the Parquet scans like the DataFrames are."""
+        views = {
+            "yellow_tripdata": self.raw,
+            "taxi_zone_lookup": self.zones,
+            "stg_taxi_trips": self.staged,
+            "stg_taxi_zones": self.staged_zones,
+            "int_trips_enhanced": self.fact,
+            "int_daily_metrics": self.daily,
+        }
+        for name, frame in views.items():
+            frame.createOrReplaceTempView(name)
+        return list(views)
+
 
 @dataclass
 class MartModel:

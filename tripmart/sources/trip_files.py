@@ -11,6 +11,7 @@ and cast by column name to the raw types, and the groups are unioned by name.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,19 @@ def _as_named_paths(files: Mapping[str, str] | Iterable[str]) -> dict[str, str]:
     return {p: p for p in files}
 
 
+def _open_all(spark: SparkSession, named: dict[str, str]) -> dict[str, DataFrame]:
+    """One DataFrame per file; the footer reads behind schema inference run
+    concurrently (each is a small job), so many files cost about one."""
+    if len(named) == 1:
+        return {name: spark.read.parquet(path) for name, path in named.items()}
+    with ThreadPoolExecutor(max_workers=min(8, len(named))) as pool:
+        frames = dict(zip(named, pool.map(lambda p: spark.read.parquet(p), named.values())))
+    return frames
+
+
 def file_column_names(spark: SparkSession, files: Mapping[str, str] | Iterable[str]) -> dict[str, list[str]]:
     """Column names of each file, read from the Parquet footer only."""
-    return {name: spark.read.parquet(path).columns for name, path in _as_named_paths(files).items()}
+    return {name: frame.columns for name, frame in _open_all(spark, _as_named_paths(files)).items()}
 
 
 def union_trip_files(
@@ -63,7 +74,7 @@ def union_trip_files(
     (a mapping key, else its path).
     """
     named = _as_named_paths(files)
-    frames = {name: spark.read.parquet(path) for name, path in named.items()}
+    frames = _open_all(spark, named)
     groups: dict[str, list[str]] = {}
     for name, frame in frames.items():
         groups.setdefault(frame.schema.json(), []).append(name)
