@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, table folders and a DuckDB reference."""
+"""Shared fixtures: a local Spark session, table folders and DuckDB connections."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every named query with reference SQL against DuckDB on the same tables."""
+"""Every named query with DuckDB SQL against DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("query,sql", list(_pairs()))
-def test_query_matches_reference_sql(spark, folder, duck, query, sql):
+def test_query_matches_duckdb_sql(spark, folder, duck, query, sql):
     result = query(spark, folder)
     expected = duck.execute(sql).fetchall()
     assert_same_rows(result.collect(), expected)

@@ -139,7 +139,7 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements that restate the model from its definition, used as
-# independent reference results for the Spark plans. They read views named
+# independent expected results for the Spark plans. They read views named
 # after the tables. Staged int casts round halves to even in DuckDB, minutes
 # come from date_diff, which counts minute boundaries, and names are cleaned
 # with trim, upper and lower.
