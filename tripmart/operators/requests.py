@@ -7,7 +7,7 @@ one row per (trip date, zone, report dimension), whose size the time span and
 the zone lookup bound. Requests are then answered from the cube:
 
 - Dates that have trips are numbered 1..N. A request's range becomes the
-  ordinal interval ``(lo, hi]``, found by a join against those N dates.
+  ordinal interval ``(lo, hi]``, looked up in a calendar of the data's days.
 - For each cube key (zone and report dimension) running totals over the
   ordinals are laid out densely: one row per key and ordinal from the key's
   first date on. A total over ``(lo, hi]`` is then ``C(hi) - C(lo)``, two
@@ -63,19 +63,47 @@ def date_ordinals(cube: DataFrame) -> DataFrame:
     return dates.withColumn("ordinal", F.row_number().over(Window.orderBy("trip_date")))
 
 
-def request_bounds(requests: DataFrame, ordinals: DataFrame) -> DataFrame:
+def date_calendar(ordinals: DataFrame) -> DataFrame:
+    """``day, ordinal``: for every calendar day from the first to the last date
+    with trips, how many dates with trips fall on or before it.
+
+    Each date's ordinal is spread over the days up to the next date with
+    trips, so the table has one row per day of the data's time span.
+    """
+    following = F.lead("trip_date").over(Window.orderBy("trip_date"))
+    spans = ordinals.select(
+        "ordinal",
+        F.col("trip_date").alias("first_day"),
+        F.coalesce(F.date_sub(following, 1), F.col("trip_date")).alias("last_day"),
+    )
+    return spans.select(F.explode(F.sequence("first_day", "last_day")).alias("day"), "ordinal")
+
+
+def request_bounds(requests: DataFrame, calendar: DataFrame, first_day, last_day) -> DataFrame:
     """``filter_id, zones, lo, hi``: the request's dates as ordinals ``(lo, hi]``.
 
-    ``lo`` and ``hi`` are NULL when no date with trips lies in the range,
-    which includes every range whose start is after its end. ``ordinals``
-    should come broadcast: each request is compared with the N dates.
+    ``hi`` counts the dates with trips up to the end date, ``lo`` those before
+    the start date; both are found by an equi-join on the day against the
+    broadcast calendar after clamping into ``[first_day, last_day]``. A range
+    with no date with trips (a start after its end included) gets
+    ``hi <= lo`` and is dropped. No request is shuffled.
     """
-    within = (F.col("trip_date") >= F.col("start_date")) & (F.col("trip_date") <= F.col("end_date"))
-    matched = requests.join(ordinals, within, "left")
-    return matched.groupBy("filter_id").agg(
-        F.first("zones").alias("zones"),
-        (F.min("ordinal") - 1).alias("lo"),
-        F.max("ordinal").alias("hi"),
+    last = F.lit(last_day)
+    hi_day = F.least(F.col("end_date"), last)
+    lo_day = F.least(F.date_sub(F.col("start_date"), 1), last)
+    hi_cal = calendar.select(F.col("day").alias("hi_day"), F.col("ordinal").alias("hi_ordinal"))
+    lo_cal = calendar.select(F.col("day").alias("lo_day"), F.col("ordinal").alias("lo_ordinal"))
+    return (
+        requests.select("filter_id", "zones", hi_day.alias("hi_at"), lo_day.alias("lo_at"))
+        .join(hi_cal, F.col("hi_at") == F.col("hi_day"), "left")
+        .join(lo_cal, F.col("lo_at") == F.col("lo_day"), "left")
+        .select(
+            "filter_id",
+            "zones",
+            F.coalesce(F.col("lo_ordinal"), F.lit(0)).alias("lo"),
+            F.coalesce(F.col("hi_ordinal"), F.lit(0)).alias("hi"),
+        )
+        .filter(F.col("hi") > F.col("lo"))
     )
 
 
@@ -106,6 +134,12 @@ def running_totals(cube: DataFrame, ordinals: DataFrame, keys: Sequence[str], n:
     )
 
 
+def _totals_schema(cube: DataFrame, keys: Sequence[str]) -> str:
+    types = {f.name: f.dataType.simpleString() for f in cube.schema.fields}
+    cols = ", ".join(f"{k} {types[k]}" for k in keys)
+    return f"filter_id bigint, {cols}, trips bigint, revenue {EXACT_REVENUE}"
+
+
 def _no_zone_list(zones: Column) -> Column:
     return zones.isNull() | (F.size(zones) == 0)
 
@@ -120,8 +154,13 @@ def range_totals(requests: DataFrame, cube: DataFrame, dims: Sequence[str] = ())
     keys = ["pickup_zone", *dims]
     ordinals = date_ordinals(cube).checkpoint()
     n = ordinals.count()
+    if n == 0:
+        return requests.sparkSession.createDataFrame([], _totals_schema(cube, keys))
+    span = ordinals.agg(F.min("trip_date"), F.max("trip_date")).first()
+    calendar = date_calendar(ordinals).checkpoint()
+    days = broadcast_within(calendar, calendar.count(), exact=True)
+    bounds = request_bounds(requests, days, span[0], span[1])
     dates = broadcast_within(ordinals, n, exact=True)
-    bounds = request_bounds(requests, dates).filter(F.col("hi").isNotNull())
     dense = running_totals(cube, dates, keys, n).checkpoint()
     totals = broadcast_within(dense, dense.count(), exact=True)
 
