@@ -9,6 +9,7 @@ Parquet scans, so Catalyst prunes columns and pushes filters into every scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -44,12 +45,22 @@ class TripModel:
     raw: DataFrame
     zones: DataFrame
     on_zero: str = field(default="inf")
+    known_zone_count: int | None = field(default=None)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "TripModel":
-        raw = union_trip_files(spark, monthly_trip_files(data_dir))
-        zones = read_zone_table(spark, table_path(data_dir, ZONE_TABLE))
-        return cls(raw=raw, zones=zones)
+        """Open the trip files and count the zone lookup at the same time:
+        both are small driver-side jobs, independent of each other."""
+
+        def zones_and_count() -> tuple[DataFrame, int]:
+            zones = read_zone_table(spark, table_path(data_dir, ZONE_TABLE))
+            return zones, staging.clean_zones(zones).count()
+
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(zones_and_count)
+            raw = union_trip_files(spark, monthly_trip_files(data_dir))
+            zones, count = pending.result()
+        return cls(raw=raw, zones=zones, known_zone_count=count)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -65,6 +76,8 @@ class TripModel:
     def zone_count(self) -> int:
         """Rows of the cleaned zone lookup: one small job, and the size bound
         of every lookup-derived table joined to the trips."""
+        if self.known_zone_count is not None:
+            return self.known_zone_count
         return self.staged_zones.count()
 
     @cached_property
