@@ -26,6 +26,7 @@ row-count check; requests are never shuffled against the trips.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,20 +64,49 @@ def date_ordinals(cube: DataFrame) -> DataFrame:
     return dates.withColumn("ordinal", F.row_number().over(Window.orderBy("trip_date")))
 
 
-def date_calendar(ordinals: DataFrame) -> DataFrame:
-    """``day, ordinal``: for every calendar day from the first to the last date
-    with trips, how many dates with trips fall on or before it.
+def date_calendar(cube: DataFrame) -> DataFrame:
+    """``day, ordinal, is_trip_date``: every calendar day from the first to the
+    last date with trips, with how many dates with trips fall on or before it.
 
-    Each date's ordinal is spread over the days up to the next date with
-    trips, so the table has one row per day of the data's time span.
+    The cube's dates are numbered 1..N (a window over the N dates only) and
+    each ordinal is spread over the days up to the next date with trips, so
+    the table has one row per day of the data's time span.
     """
+    ordinals = date_ordinals(cube)
     following = F.lead("trip_date").over(Window.orderBy("trip_date"))
     spans = ordinals.select(
         "ordinal",
         F.col("trip_date").alias("first_day"),
         F.coalesce(F.date_sub(following, 1), F.col("trip_date")).alias("last_day"),
     )
-    return spans.select(F.explode(F.sequence("first_day", "last_day")).alias("day"), "ordinal")
+    days = spans.select(F.explode(F.sequence("first_day", "last_day")).alias("day"), "ordinal", "first_day")
+    return days.select("day", "ordinal", (F.col("day") == F.col("first_day")).alias("is_trip_date"))
+
+
+@dataclass(frozen=True)
+class Calendar:
+    """The checkpointed calendar of a cube, broadcast-ready, with its span."""
+
+    days: DataFrame
+    dates: int
+    first_day: object
+    last_day: object
+
+    @classmethod
+    def of(cls, cube: DataFrame) -> "Calendar":
+        table = date_calendar(cube).checkpoint()
+        stats = table.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.max("ordinal").alias("dates"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        ).first()
+        return cls(broadcast_within(table, stats.rows, exact=True), stats.dates or 0, stats.first_day, stats.last_day)
+
+    @property
+    def ordinals(self) -> DataFrame:
+        """``trip_date, ordinal`` of the dates with trips."""
+        return self.days.filter("is_trip_date").select(F.col("day").alias("trip_date"), "ordinal")
 
 
 def request_bounds(requests: DataFrame, calendar: DataFrame, first_day, last_day) -> DataFrame:
@@ -152,16 +182,11 @@ def range_totals(requests: DataFrame, cube: DataFrame, dims: Sequence[str] = ())
     their row counts are the proven bounds for broadcasting them.
     """
     keys = ["pickup_zone", *dims]
-    ordinals = date_ordinals(cube).checkpoint()
-    n = ordinals.count()
-    if n == 0:
+    calendar = Calendar.of(cube)
+    if calendar.dates == 0:
         return requests.sparkSession.createDataFrame([], _totals_schema(cube, keys))
-    span = ordinals.agg(F.min("trip_date"), F.max("trip_date")).first()
-    calendar = date_calendar(ordinals).checkpoint()
-    days = broadcast_within(calendar, calendar.count(), exact=True)
-    bounds = request_bounds(requests, days, span[0], span[1])
-    dates = broadcast_within(ordinals, n, exact=True)
-    dense = running_totals(cube, dates, keys, n).checkpoint()
+    bounds = request_bounds(requests, calendar.days, calendar.first_day, calendar.last_day)
+    dense = running_totals(cube, calendar.ordinals, keys, calendar.dates).checkpoint()
     totals = broadcast_within(dense, dense.count(), exact=True)
 
     every_zone = bounds.filter(_no_zone_list(F.col("zones"))).select("filter_id", "lo", "hi")
@@ -247,28 +272,39 @@ def request_payment_counts(zone_rows: DataFrame, requests: DataFrame) -> DataFra
 def request_daily_trend(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
     """``filter_id, trip_date, total_trips, total_revenue`` per request and date.
 
-    The output is per date, so each request is expanded to its dates that
-    have trips (a join against the N dates) and, with a zone list, to its
-    zones; each (request, date, zone) then meets one cube row.
+    The output is per date: each request is expanded to the ordinals of its
+    dates with trips, ``(lo, hi]`` from the calendar, and, with a zone list,
+    to its zones; each (request, date, zone) then meets one cube row in an
+    equi-join against the broadcast cube.
     """
     cube = slice_cube(zone_rows)
-    dates = bounded_broadcast(cube.select("trip_date").distinct())
-    within = (F.col("trip_date") >= F.col("start_date")) & (F.col("trip_date") <= F.col("end_date"))
-    request_dates = requests.join(dates, within)
-    per_date = bounded_broadcast(
-        cube.groupBy("trip_date").agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
+    calendar = Calendar.of(cube)
+    if calendar.dates == 0:
+        return requests.sparkSession.createDataFrame(
+            [], "filter_id bigint, trip_date date, total_trips bigint, total_revenue double"
+        )
+    bounds = request_bounds(requests, calendar.days, calendar.first_day, calendar.last_day)
+    request_dates = bounds.select(
+        "filter_id", "zones", F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("ordinal")
+    )
+    by_ordinal = cube.join(calendar.ordinals, "trip_date")
+    per_date = by_ordinal.groupBy("ordinal", "trip_date").agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")
+    )
+    per_date = broadcast_within(per_date, calendar.dates, exact=True)
+    from_all = (
+        request_dates.filter(_no_zone_list(F.col("zones")))
+        .join(per_date, "ordinal")
+        .select("filter_id", "trip_date", "trips", "revenue")
     )
-    every_zone = request_dates.filter(_no_zone_list(F.col("zones"))).select("filter_id", "trip_date")
-    from_all = every_zone.join(per_date, "trip_date")
     listed = request_dates.filter(~_no_zone_list(F.col("zones"))).select(
-        "filter_id", "trip_date", F.explode(F.array_distinct("zones")).alias("pickup_zone")
+        "filter_id", "ordinal", F.explode(F.array_distinct("zones")).alias("pickup_zone")
     )
-    from_listed = listed.join(bounded_broadcast(cube), ["trip_date", "pickup_zone"]).select(
+    from_listed = listed.join(bounded_broadcast(by_ordinal), ["ordinal", "pickup_zone"]).select(
         "filter_id", "trip_date", "trips", "revenue"
     )
     return (
-        from_all.select("filter_id", "trip_date", "trips", "revenue")
-        .unionByName(from_listed)
+        from_all.unionByName(from_listed)
         .groupBy("filter_id", "trip_date")
         .agg(F.sum("trips").alias("total_trips"), F.sum("revenue").alias("total_revenue"))
     )
