@@ -103,3 +103,12 @@ def test_minutes_crossed_matches_wall_clock_arithmetic(spark, pairs):
     df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
     got = [r[0] for r in df.select(minutes_crossed("a", "b")).collect()]
     assert got == [_minutes(a, b) for a, b in pairs]
+
+
+def test_repeated_rows_same_with_and_without_hash_prefilter(model):
+    from tripmart.operators import quality
+
+    with_prefilter = quality.repeated_rows(model.raw).collect()
+    direct = quality.repeated_rows(model.raw, max_candidates=0).collect()
+    assert_same_rows(with_prefilter, direct)
+    assert all(r.copies > 1 for r in direct)

@@ -97,8 +97,8 @@ def build_marts(spark: SparkSession, raw: DataFrame, zones: DataFrame, warehouse
     staged = staging.clean_trips(raw)
     write_fact(enrich.enrich_trips(staged, staged_zones), f"{warehouse}/fct_trips")
     fact = read_fact(spark, f"{warehouse}/fct_trips")
-    enrich.dim_zones(fact).coalesce(1).write.mode("overwrite").parquet(f"{warehouse}/dim_zones")
-    reports.daily_metrics(fact).coalesce(1).write.mode("overwrite").parquet(f"{warehouse}/agg_daily_stats")
+    write_table(enrich.dim_zones(fact), f"{warehouse}/dim_zones")
+    write_table(reports.daily_metrics(fact), f"{warehouse}/agg_daily_stats")
     dim = spark.read.schema(DIM_SCHEMA).parquet(f"{warehouse}/dim_zones")
     daily = spark.read.schema(DAILY_STATS_SCHEMA).parquet(f"{warehouse}/agg_daily_stats")
     return run_checks(staged_zones, staged, fact, dim, daily)
@@ -156,6 +156,6 @@ def write_distance_anomaly(spark: SparkSession, daily: DataFrame, target: str, t
 
     Returns the written table and whether the check passed (no row).
     """
-    monitors.distance_anomaly(daily, threshold=threshold).coalesce(1).write.mode("overwrite").parquet(target)
+    write_table(monitors.distance_anomaly(daily, threshold=threshold), target)
     written = spark.read.schema(ANOMALY_SCHEMA).parquet(target)
     return written, written.limit(1).count() == 0

@@ -14,6 +14,31 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Settings for large inputs: adaptive execution re-plans joins from real sizes,
+# splits skewed partitions and merges small ones toward the advisory size;
+# file splits of 256 MB keep scan tasks few but bounded.
+SCALE_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Set :data:`SCALE_SETTINGS` on a session. ``shuffle_partitions`` is the
+    initial shuffle width; with adaptive coalescing a generous value (a few
+    per core of the cluster) costs little and bounds each reducer's input."""
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast if it has at most ``max_rows`` rows.
 
