@@ -105,8 +105,10 @@ class Calendar:
 
     @property
     def ordinals(self) -> DataFrame:
-        """``trip_date, ordinal`` of the dates with trips."""
-        return self.days.filter("is_trip_date").select(F.col("day").alias("trip_date"), "ordinal")
+        """``trip_date, ordinal`` of the dates with trips (``dates`` rows,
+        hinted for broadcast: a checkpointed table carries no size estimate)."""
+        dated = self.days.filter("is_trip_date").select(F.col("day").alias("trip_date"), "ordinal")
+        return broadcast_within(dated, self.dates, exact=True)
 
 
 def request_bounds(requests: DataFrame, calendar: DataFrame, first_day, last_day) -> DataFrame:
