@@ -151,3 +151,17 @@ def test_reports_over_written_marts_prune_dates(spark, tmp_path):
     text = sliced._sc._jvm.PythonSQLUtils.explainString(sliced._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(pickup_date" in text
     assert_same_rows(mart.daily.collect(), model.daily.collect())
+
+
+def test_rebuild_replaces_every_date_even_with_dynamic_overwrite(spark, tmp_path):
+    model = TripModel.from_tables(spark, table_dir("sf0.001"))
+    warehouse = str(tmp_path / "warehouse")
+    marts.build_marts(spark, model.raw, model.zones, warehouse)
+    later = model.raw.filter(F.col("tpep_pickup_datetime") >= F.lit("2023-02-01").cast("timestamp_ntz"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        marts.build_marts(spark, later, model.zones, warehouse)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    dates = marts.read_fact(spark, f"{warehouse}/fct_trips").agg(F.min(F.to_date("pickup_datetime"))).first()[0]
+    assert dates >= dt.date(2023, 2, 1)

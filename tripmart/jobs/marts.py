@@ -61,11 +61,14 @@ def write_table(df: DataFrame, target: str, partition_by: str | None = None) ->
 
     A partitioned write is rebalanced on that column first, so a busy value is
     split over several tasks and a quiet one does not make a file per task.
+    The overwrite is static whatever the session sets: a rebuild replaces the
+    whole table, so no partition of an earlier build survives.
     """
-    if partition_by is None:
-        df.write.mode("overwrite").parquet(target)
-        return
-    df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(target)
+    writer = df if partition_by is None else df.hint("rebalance", partition_by)
+    writer = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
 
 
 def write_fact(fact: DataFrame, target: str) -> None:

@@ -110,6 +110,7 @@ def _start(
     checkpoint: str,
     name: str,
     available_now: bool,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         files = _batch_files(batch)
@@ -117,12 +118,17 @@ def _start(
             handle(batch.sparkSession, files)
 
     writer = arrivals.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def stream_raw_trips(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Append every row of every arriving file to the raw trip table ``sink``.
 
@@ -132,7 +138,7 @@ def stream_raw_trips(
     def handle(session: SparkSession, files: dict[str, str]) -> None:
         _write_by_file(_raw_rows(session, files), sink)
 
-    return _start(file_arrivals(spark, landing), handle, checkpoint, "raw_trips", available_now)
+    return _start(file_arrivals(spark, landing, files_per_batch), handle, checkpoint, "raw_trips", available_now)
 
 
 def stream_quarantine(
@@ -142,6 +148,7 @@ def stream_quarantine(
     quarantine_sink: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Split arriving trips into cleaned staged trips and rejected rows with a reason.
 
@@ -154,7 +161,7 @@ def stream_quarantine(
         _write_by_file(staging.clean_trips(raw, keep=[SOURCE_COLUMN]), staged_sink)
         _write_by_file(staging.rejected_trips(raw), quarantine_sink)
 
-    return _start(file_arrivals(spark, landing), handle, checkpoint, "quarantine", available_now)
+    return _start(file_arrivals(spark, landing, files_per_batch), handle, checkpoint, "quarantine", available_now)
 
 
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
@@ -177,6 +184,7 @@ def stream_daily_stats(
     state: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep per-date, per-file partial sums of the trip fact up to date.
 
@@ -190,7 +198,7 @@ def stream_daily_stats(
             fact = enrich.enrich_trips(staging.clean_trips(raw), staging.clean_zones(zones))
             daily_job.merge_file(session, fact, name, state)
 
-    return _start(file_arrivals(spark, landing), handle, checkpoint, "daily_stats", available_now)
+    return _start(file_arrivals(spark, landing, files_per_batch), handle, checkpoint, "daily_stats", available_now)
 
 
 def daily_stats_table(spark: SparkSession, state: str) -> DataFrame:
@@ -215,7 +223,12 @@ def hourly_partials(valid: DataFrame, source_file: str) -> DataFrame:
 
 
 def stream_hourly_zone_pickups(
-    spark: SparkSession, landing: str, state: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Count valid trips per one-hour pickup window and pickup zone id.
 
@@ -227,7 +240,9 @@ def stream_hourly_zone_pickups(
             valid = staging.clean_trips(conform_to_raw(read_trip_file(session, path)))
             partials.merge_partials(session, hourly_partials(valid, name), state, "window_date", [name])
 
-    return _start(file_arrivals(spark, landing), handle, checkpoint, "hourly_zone_pickups", available_now)
+    return _start(
+        file_arrivals(spark, landing, files_per_batch), handle, checkpoint, "hourly_zone_pickups", available_now
+    )
 
 
 def hourly_zone_pickups_table(spark: SparkSession, state: str) -> DataFrame:
