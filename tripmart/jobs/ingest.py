@@ -71,7 +71,8 @@ def ingest(
     raw = union_trip_files(spark, files, source_column=SOURCE_COLUMN).observe(
         observation, *[F.count_if(F.col(SOURCE_COLUMN) == n).alias(f"f{i}") for i, n in enumerate(names)]
     )
-    raw.write.mode(mode).partitionBy(SOURCE_COLUMN).parquet(target)
+    # Overwrite replaces the whole table whatever the session's overwrite mode.
+    raw.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(SOURCE_COLUMN).parquet(target)
     counts = observation.get
     rows, total = [], prior
     for i, name in enumerate(names):
