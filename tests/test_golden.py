@@ -178,3 +178,10 @@ def test_append_table_creates_then_appends(spark, model, tmp_path):
     target = str(tmp_path / "staging")
     assert ingest.append_table(spark, model.raw, target) == 9
     assert ingest.append_table(spark, model.raw, target) == 18
+
+
+def test_strict_build_raises_after_writing(spark, model, tmp_path):
+    warehouse = str(tmp_path / "strict")
+    with pytest.raises(marts.DataCheckFailed, match="relationships"):
+        marts.build_marts(spark, model.raw, model.zones, warehouse, strict=True)
+    assert marts.read_fact(spark, f"{warehouse}/fct_trips").count() == 5

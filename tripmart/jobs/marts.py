@@ -90,11 +90,18 @@ def read_dim(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(DIM_SCHEMA).parquet(target)
 
 
-def build_marts(spark: SparkSession, raw: DataFrame, zones: DataFrame, warehouse: str) -> DataFrame:
+class DataCheckFailed(RuntimeError):
+    """Raised by a strict mart build when a declared check fails."""
+
+
+def build_marts(
+    spark: SparkSession, raw: DataFrame, zones: DataFrame, warehouse: str, strict: bool = False
+) -> DataFrame:
     """Write ``fct_trips``, ``dim_zones`` and ``agg_daily_stats`` below
     ``warehouse`` (replacing earlier versions), then run the 13 declared
     checks. Returns ``model, column, check, failures, passed``; failing
-    checks leave the written tables in place.
+    checks leave the written tables in place. With ``strict`` a failing
+    check raises :class:`DataCheckFailed` after the tables are written.
     """
     staged_zones = staging.clean_zones(zones)
     staged = staging.clean_trips(raw)
@@ -104,7 +111,12 @@ def build_marts(spark: SparkSession, raw: DataFrame, zones: DataFrame, warehouse
     write_table(reports.daily_metrics(fact), f"{warehouse}/agg_daily_stats")
     dim = spark.read.schema(DIM_SCHEMA).parquet(f"{warehouse}/dim_zones")
     daily = spark.read.schema(DAILY_STATS_SCHEMA).parquet(f"{warehouse}/agg_daily_stats")
-    return run_checks(staged_zones, staged, fact, dim, daily)
+    checks = run_checks(staged_zones, staged, fact, dim, daily)
+    if strict:
+        failed = [f"{r.model}.{r.column} {r.check}" for r in checks.filter(~F.col("passed")).collect()]
+        if failed:
+            raise DataCheckFailed("failed checks: " + ", ".join(failed))
+    return checks
 
 
 def run_checks(
