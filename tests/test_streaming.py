@@ -77,3 +77,21 @@ def test_daily_and_hourly_streams_match_batch(spark, tmp_path):
     )
     want = model.staged.groupBy(hour.alias("w"), "pickup_location_id").count()
     assert_same_rows(file_stream.hourly_zone_pickups_table(spark, hourly_state).collect(), want.collect())
+
+
+def test_hourly_stream_replay_keeps_totals(spark, tmp_path):
+    folder = table_dir("sf0.001")
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "hourly"), str(tmp_path / "ckpt")
+    for path in monthly_trip_files(folder).values():
+        land(path, landing)
+    file_stream.stream_hourly_zone_pickups(spark, landing, sink, ckpt).awaitTermination()
+    first = file_stream.hourly_zone_pickups_table(spark, sink).collect()
+    # Forget that the last batch committed, as if the query died after writing.
+    commits = [n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()]
+    last = max(commits, key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    file_stream.stream_hourly_zone_pickups(spark, landing, sink, ckpt).awaitTermination()
+    assert_same_rows(file_stream.hourly_zone_pickups_table(spark, sink).collect(), first)
+    assert sum(r.trips for r in first) == TripModel.from_tables(spark, folder).staged.count()

@@ -61,3 +61,39 @@ def merge_partials(
         .parquet(target)
     )
     return touched
+
+
+def upsert_rows(
+    spark: SparkSession,
+    updates: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    partition_by: str,
+) -> list:
+    """Replace rows of ``target`` whose ``keys`` appear in ``updates`` and add
+    new ones, rewriting only the partitions ``updates`` touches.
+
+    Keys compare NULL-safe. The update rows are complete values (not deltas),
+    so applying the same updates twice gives the same table. Returns the
+    touched partition values.
+    """
+    ensure_checkpoint_dir(spark)
+    fresh = updates.checkpoint()
+    touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
+    if not touched:
+        return []
+    current = read_partials(spark, target, fresh.schema).filter(F.col(partition_by).isin(touched))
+    incoming = fresh.select(*[F.col(k).alias(f"new_{k}") for k in keys])
+    same_key = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"new_{k}"))
+        same_key = cond if same_key is None else same_key & cond
+    kept = current.join(incoming, same_key, "left_anti")
+    merged = kept.unionByName(fresh).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(target)
+    )
+    return touched

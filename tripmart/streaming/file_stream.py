@@ -15,6 +15,10 @@ sink is written keyed by source file: raw and staged rows into partitions
 per-file partial sums merged by partition (:mod:`tripmart.jobs.partials`).
 A replayed batch therefore replaces its own earlier output and nothing is
 lost or doubled, whenever the query was stopped.
+
+The hourly zone pickups need only columns whose types agree across files,
+so that stream is a plain Parquet stream with a declared schema and a
+stateful windowed aggregation whose state lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -50,7 +54,6 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("pickup_location_id", T.IntegerType()),
         T.StructField("trips", T.LongType()),
-        T.StructField(SOURCE_COLUMN, T.StringType()),
         T.StructField("window_date", T.DateType()),
     ]
 )
@@ -206,49 +209,83 @@ def daily_stats_table(spark: SparkSession, state: str) -> DataFrame:
     return daily_job.daily_stats(daily_job.read_partials(spark, state))
 
 
-def hourly_partials(valid: DataFrame, source_file: str) -> DataFrame:
-    """Valid trips per pickup hour window and pickup zone id, for one file."""
-    ts = F.col("pickup_datetime")
-    window_start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    counts = valid.groupBy(window_start.alias("window_start"), "pickup_location_id").agg(
-        F.count(F.lit(1)).alias("trips")
+# Columns the hourly pickup stream reads. Their types agree across the monthly
+# files once int32 zone ids are widened to int64, which the Parquet reader
+# does, so a plain Parquet stream with this declared schema reads every file.
+HOURLY_INPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
+        T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("total_amount", T.DoubleType()),
+        T.StructField("PULocationID", T.LongType()),
+    ]
+)
+HOURLY_KEYS = ("window_start", "pickup_location_id")
+
+
+def hourly_zone_counts(trips: DataFrame) -> DataFrame:
+    """Valid trips per one-hour pickup window and pickup zone id (streaming or
+    batch): ``window_start, pickup_location_id, trips, window_date``."""
+    valid = trips.filter(
+        staging.valid_trip(
+            F.col("trip_distance"),
+            F.col("total_amount"),
+            F.col("tpep_pickup_datetime"),
+            F.col("tpep_dropoff_datetime"),
+        )
     )
+    counts = valid.groupBy(
+        F.window("tpep_pickup_datetime", "1 hour").alias("window"),
+        F.col("PULocationID").cast("int").alias("pickup_location_id"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
     return counts.select(
-        "window_start",
+        F.col("window.start").alias("window_start"),
         "pickup_location_id",
         "trips",
-        F.lit(source_file).alias(SOURCE_COLUMN),
-        trip_date("window_start").alias("window_date"),
+        trip_date("window.start").alias("window_date"),
     )
 
 
 def stream_hourly_zone_pickups(
     spark: SparkSession,
     landing: str,
-    state: str,
+    sink: str,
     checkpoint: str,
     available_now: bool = True,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Count valid trips per one-hour pickup window and pickup zone id.
 
-    Late trips count in their own window, however late they arrive.
+    A stateful windowed aggregation: running counts per (window, zone) live in
+    the state store of ``checkpoint``. There is no watermark, because late
+    trips are never dropped; a late trip updates its own window, however late
+    it arrives, and state grows with windows times zones (the time span, not
+    the trip count). Each micro-batch emits the windows it changed (update
+    mode) and upserts them into ``sink``, partitioned by window date; a
+    replayed batch re-emits the same totals, so the sink ends the same.
     """
+    trips = (
+        spark.readStream.schema(HOURLY_INPUT_SCHEMA)
+        .option("pathGlobFilter", "*.parquet")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing)
+    )
 
-    def handle(session: SparkSession, files: dict[str, str]) -> None:
-        for name, path in files.items():
-            valid = staging.clean_trips(conform_to_raw(read_trip_file(session, path)))
-            partials.merge_partials(session, hourly_partials(valid, name), state, "window_date", [name])
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        partials.upsert_rows(batch.sparkSession, batch, sink, HOURLY_KEYS, "window_date")
 
-    return _start(
-        file_arrivals(spark, landing, files_per_batch), handle, checkpoint, "hourly_zone_pickups", available_now
+    writer = (
+        hourly_zone_counts(trips)
+        .writeStream.queryName("hourly_zone_pickups")
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(upsert)
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def hourly_zone_pickups_table(spark: SparkSession, state: str) -> DataFrame:
-    """``window_start, pickup_location_id, trips`` from the stream's partials."""
-    return (
-        partials.read_partials(spark, state, HOURLY_SCHEMA)
-        .groupBy("window_start", "pickup_location_id")
-        .agg(F.sum("trips").alias("trips"))
-    )
+def hourly_zone_pickups_table(spark: SparkSession, sink: str) -> DataFrame:
+    """``window_start, pickup_location_id, trips`` written by the hourly stream."""
+    return partials.read_partials(spark, sink, HOURLY_SCHEMA).select("window_start", "pickup_location_id", "trips")
