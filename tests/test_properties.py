@@ -112,3 +112,16 @@ def test_repeated_rows_same_with_and_without_hash_prefilter(model):
     direct = quality.repeated_rows(model.raw, max_candidates=0).collect()
     assert_same_rows(with_prefilter, direct)
     assert all(r.copies > 1 for r in direct)
+
+
+def test_hourly_windows_ignore_time_zone(spark, model):
+    from tripmart.streaming.file_stream import hourly_zone_counts
+
+    base = hourly_zone_counts(model.raw).collect()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = hourly_zone_counts(model.raw).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(other, base)
+    assert all(r.window_start.minute == 0 and r.window_start.second == 0 for r in base)
