@@ -91,3 +91,18 @@ def test_stored_requests_cover_every_request(spark):
     backwards = stored.filter(F.col("start_date") > F.col("end_date")).select("filter_id")
     empty = kpis.join(backwards, "filter_id").collect()
     assert all(r.total_trips == 0 and r.total_revenue is None for r in empty)
+
+
+def test_request_zone_matches_flags_raw_spellings(spark, inputs):
+    from tripmart.plans.model import TripModel
+
+    model = TripModel.from_tables(spark, table_dir("sf0.001"))
+    got = {
+        (r.filter_id, r.position): (r.zone, r.matched, r.suggested_zone)
+        for r in ops.request_zone_matches(inputs[1], model.staged_zones, model.zone_count).collect()
+    }
+    assert got[(4, 1)] == ("Central station plaza", True, "Central station plaza")
+    assert got[(4, 2)] == ("Central station plaza", True, "Central station plaza")
+    assert got[(5, 2)] == ("No such zone", False, None)
+    assert got[(7, 1)] == ("CENTRAL STATION PLAZA", False, "Central station plaza")
+    assert not any(fid in (1, 2, 3, 6, 8) for fid, _ in got)

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import EXACT_DECIMAL, payment_label, pickup_hour, round_cents, trip_date
+from tripmart.functions import EXACT_DECIMAL, payment_label, pickup_hour, round_cents, sentence_case, trip_date
 from tripmart.session import bounded_broadcast, broadcast_within, ensure_checkpoint_dir
 
 EXACT_REVENUE = EXACT_DECIMAL
@@ -310,3 +310,31 @@ def request_daily_trend(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("filter_id", "trip_date")
         .agg(F.sum("trips").alias("total_trips"), F.sum("revenue").alias("total_revenue"))
     )
+
+
+def request_zone_matches(requests: DataFrame, zone_names: DataFrame, zone_rows_bound: int) -> DataFrame:
+    """``filter_id, position, zone, matched, suggested_zone`` for every name a
+    stored request lists (1-based position, repeats kept).
+
+    ``matched`` says whether the name equals a cleaned zone name exactly; a
+    name that matches nothing selects no trips, silently. ``suggested_zone``
+    is the cleaned name the listed one becomes after sentence-casing, when
+    such a zone exists (so ``CENTRAL STATION PLAZA`` points to ``Central
+    station plaza``). ``zone_names`` are the lookup's cleaned names, at most
+    ``zone_rows_bound`` rows, joined by broadcast.
+    """
+    names = broadcast_within(
+        zone_names.select(F.col("zone_name").alias("known_name")).distinct(), zone_rows_bound
+    )
+    listed = requests.select("filter_id", F.posexplode("zones").alias("position", "zone"))
+    exact = listed.join(names, F.col("zone") == F.col("known_name"), "left").select(
+        "filter_id", "position", "zone", F.col("known_name").isNotNull().alias("matched")
+    )
+    fixed = names.select(F.col("known_name").alias("suggested_zone"))
+    return exact.join(fixed, sentence_case(F.col("zone")) == F.col("suggested_zone"), "left").select(
+        "filter_id",
+        (F.col("position") + 1).cast("int").alias("position"),
+        "zone",
+        "matched",
+        "suggested_zone",
+    )

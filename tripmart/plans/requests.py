@@ -75,3 +75,23 @@ REQUEST_PAYMENT_COUNTS_SQL = (
     _REQUEST_ROWS_SQL
     + f"SELECT filter_id, {PAYMENT_LABEL_SQL} AS payment_method, count(*) AS total_trips FROM rs GROUP BY 1, 2"
 )
+
+
+def request_zone_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone name the stored requests list, whether it matches a cleaned
+    zone name, and the cleaned name its sentence-cased spelling would match."""
+    model = TripModel.from_tables(spark, data_dir)
+    return ops.request_zone_matches(load_requests(spark, data_dir), model.staged_zones, model.zone_count)
+
+
+REQUEST_ZONE_MATCHES_SQL = (
+    MODEL_SQL
+    + """, names AS (SELECT DISTINCT zone_name FROM zones),
+listed AS (SELECT filter_id, generate_subscripts(zones, 1) AS position, unnest(zones) AS zone
+           FROM dashboard_filters)
+SELECT l.filter_id, CAST(l.position AS INTEGER) AS position, l.zone,
+       EXISTS (SELECT 1 FROM names n WHERE n.zone_name = l.zone) AS matched,
+       (SELECT n.zone_name FROM names n
+        WHERE n.zone_name = upper(substr(trim(l.zone), 1, 1)) || lower(substr(trim(l.zone), 2))) AS suggested_zone
+FROM listed l"""
+)
