@@ -111,14 +111,15 @@ class Calendar:
         return broadcast_within(dated, self.dates, exact=True)
 
 
-def request_bounds(requests: DataFrame, calendar: DataFrame, first_day, last_day) -> DataFrame:
+def request_bounds(requests: DataFrame, calendar: DataFrame, last_day) -> DataFrame:
     """``filter_id, zones, lo, hi``: the request's dates as ordinals ``(lo, hi]``.
 
     ``hi`` counts the dates with trips up to the end date, ``lo`` those before
     the start date; both are found by an equi-join on the day against the
-    broadcast calendar after clamping into ``[first_day, last_day]``. A range
-    with no date with trips (a start after its end included) gets
-    ``hi <= lo`` and is dropped. No request is shuffled.
+    broadcast calendar. Days after ``last_day`` are clamped to it; days before
+    the first date with trips miss the calendar and count 0. A range with no
+    date with trips (a start after its end included) gets ``hi <= lo`` and is
+    dropped. No request is shuffled.
     """
     last = F.lit(last_day)
     hi_day = F.least(F.col("end_date"), last)
@@ -187,7 +188,7 @@ def range_totals(requests: DataFrame, cube: DataFrame, dims: Sequence[str] = ())
     calendar = Calendar.of(cube)
     if calendar.dates == 0:
         return requests.sparkSession.createDataFrame([], _totals_schema(cube, keys))
-    bounds = request_bounds(requests, calendar.days, calendar.first_day, calendar.last_day)
+    bounds = request_bounds(requests, calendar.days, calendar.last_day)
     dense = running_totals(cube, calendar.ordinals, keys, calendar.dates).checkpoint()
     totals = broadcast_within(dense, dense.count(), exact=True)
 
@@ -285,7 +286,7 @@ def request_daily_trend(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
         return requests.sparkSession.createDataFrame(
             [], "filter_id bigint, trip_date date, total_trips bigint, total_revenue double"
         )
-    bounds = request_bounds(requests, calendar.days, calendar.first_day, calendar.last_day)
+    bounds = request_bounds(requests, calendar.days, calendar.last_day)
     request_dates = bounds.select(
         "filter_id", "zones", F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("ordinal")
     )
