@@ -51,6 +51,7 @@ def test_sorted_reports_keep_their_order(spark, duck, folder):
         (reports.payment_method_counts, reports.PAYMENT_METHOD_COUNTS_SQL),
         (reports.top_revenue_zones, reports.TOP_REVENUE_ZONES_SQL),
         (reports.pickup_zone_options, reports.PICKUP_ZONE_OPTIONS_SQL),
+        (reports.filtered_zone_options, reports.FILTERED_ZONE_OPTIONS_SQL),
         (reports.recent_daily_counts, reports.RECENT_DAILY_COUNTS_SQL),
     ]:
         assert_same_rows(query(spark, folder).collect(), duck.execute(sql).fetchall(), ordered=True)

@@ -88,3 +88,11 @@ def filtered_heatmap(zone_rows: DataFrame, start, end, zones=None) -> DataFrame:
 def filtered_payments(zone_rows: DataFrame, start, end, zones=None) -> DataFrame:
     """Trips per payment label of the filtered slice, most used first."""
     return reports.payment_counts(report_slice(zone_rows, start, end, zones))
+
+
+def filtered_zone_options(zone_rows: DataFrame, start, end) -> DataFrame:
+    """Sorted zone names with at least one pickup in the date range, NULL last:
+    the options a filter form can offer without selecting nothing."""
+    from tripmart.operators.enrich import zone_options
+
+    return zone_options(filter_dates(zone_rows, start, end))

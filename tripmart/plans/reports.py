@@ -355,6 +355,18 @@ def filtered_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filtered_payments(_model(spark, data_dir).zone_rows, REPORT_START, REPORT_END, REPORT_ZONES)
 
 
+def filtered_zone_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone names with pickups in the fixed dashboard view's date range."""
+    return filters.filtered_zone_options(_model(spark, data_dir).zone_rows, REPORT_START, REPORT_END)
+
+
+FILTERED_ZONE_OPTIONS_SQL = (
+    MODEL_SQL
+    + """SELECT DISTINCT pickup_zone AS zone FROM zslice
+WHERE trip_date BETWEEN DATE '2023-02-01' AND DATE '2023-02-28' ORDER BY 1 ASC NULLS LAST"""
+)
+
+
 _REPORT_SLICE_SQL = (
     MODEL_SQL
     + """, fslice AS (
