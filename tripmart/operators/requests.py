@@ -223,16 +223,27 @@ def range_totals(requests: DataFrame, cube: DataFrame, dims: Sequence[str] = ())
 
 def request_kpis(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
     """``filter_id, total_trips, total_revenue, avg_fare`` of every request;
-    ``(0, NULL, NULL)`` for an empty slice."""
-    totals = range_totals(requests, slice_cube(zone_rows)).groupBy("filter_id").agg(
+    ``(0, NULL, NULL)`` for an empty slice.
+
+    Every request contributes one zero row next to its per-key totals, and a
+    single aggregation by request (map-side combined, one exchange) gives all
+    requests, empty ones included, with no join back to the request table.
+    """
+    totals = range_totals(requests, slice_cube(zone_rows)).select(
+        "filter_id", F.col("trips").cast("long").alias("trips"), "revenue"
+    )
+    zeros = requests.select(
+        "filter_id", F.lit(0).cast("long").alias("trips"), F.lit(None).cast(EXACT_REVENUE).alias("revenue")
+    )
+    per_request = totals.unionByName(zeros).groupBy("filter_id").agg(
         F.sum("trips").alias("total_trips"), F.sum("revenue").alias("exact_revenue")
     )
     mean = (F.col("exact_revenue") / F.col("total_trips")).cast("double")
-    return requests.select("filter_id").join(totals, "filter_id", "left").select(
+    return per_request.select(
         "filter_id",
-        F.coalesce(F.col("total_trips"), F.lit(0)).cast("long").alias("total_trips"),
+        F.col("total_trips").cast("long").alias("total_trips"),
         F.col("exact_revenue").cast("double").alias("total_revenue"),
-        round_cents(mean).alias("avg_fare"),
+        F.when(F.col("total_trips") > 0, round_cents(mean)).alias("avg_fare"),
     )
 
 
