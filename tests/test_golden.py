@@ -185,3 +185,15 @@ def test_strict_build_raises_after_writing(spark, model, tmp_path):
     with pytest.raises(marts.DataCheckFailed, match="relationships"):
         marts.build_marts(spark, model.raw, model.zones, warehouse, strict=True)
     assert marts.read_fact(spark, f"{warehouse}/fct_trips").count() == 5
+
+
+def test_row_level_checks(model):
+    from tripmart.operators import quality
+
+    orphans = quality.check_relationship(model.fact, "dropoff_location_id", model.dim, "location_id")
+    assert rows(orphans, "pickup_location_id", "dropoff_location_id") == [(99, 5)]
+    assert quality.check_not_null(model.fact, "pickup_zone").count() == 1
+    assert quality.check_unique(model.dim, "location_id").count() == 0
+    assert rows(quality.duplicate_zone_ids(model.zones), "location_id") == []
+    failures = quality.relationship_failures(model.fact, "dropoff_location_id", model.dim, "location_id")
+    assert rows(failures, "key", "rows") == [(5, 1)]
