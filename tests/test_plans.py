@@ -24,6 +24,7 @@ def folder():
         reports.top_revenue_zones,
         reports.pickup_demand_heatmap,
         reports.filtered_kpis,
+        reports.dropoff_zone_revenue,
         checks.zone_volume_drop,
     ],
 )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import exact_mean, payment_label, pickup_hour, round_cents, trip_date
+from tripmart.session import broadcast_within
 
 
 
@@ -74,6 +75,25 @@ def zone_revenue(zone_rows: DataFrame) -> DataFrame:
     )
 
 
+def dropoff_zone_revenue(staged: DataFrame, zones: DataFrame, zone_rows: int) -> DataFrame:
+    """Per cleaned dropoff zone name: ``dropoff_zone, total_revenue, total_trips``.
+
+    Each valid trip with a dropoff id counts once per distinct cleaned
+    ``(borough, zone)`` of that id in the lookup; ids missing from the lookup
+    form the NULL zone. The distinct lookup triples (at most ``zone_rows``)
+    are broadcast, so the trips are not shuffled for the join.
+    """
+    triples = zones.select(
+        F.col("location_id").alias("dropoff_id"), "borough", F.col("zone_name").alias("dropoff_zone")
+    ).distinct()
+    return (
+        staged.filter(F.col("dropoff_location_id").isNotNull())
+        .join(broadcast_within(triples, zone_rows), F.col("dropoff_location_id") == F.col("dropoff_id"), "left")
+        .groupBy("dropoff_zone")
+        .agg(F.sum("total_amount").alias("total_revenue"), _count().alias("total_trips"))
+    )
+
+
 def top_zones(zone_rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` zones with the highest revenue; ties by name, NULL last."""
     return (

@@ -245,6 +245,21 @@ FROM zslice GROUP BY 1"""
 )
 
 
+def dropoff_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and trips per cleaned dropoff zone name."""
+    model = _model(spark, data_dir)
+    return ops.dropoff_zone_revenue(model.staged, model.staged_zones, model.zone_count)
+
+
+DROPOFF_ZONE_REVENUE_SQL = (
+    MODEL_SQL
+    + """, tri AS (SELECT DISTINCT location_id, borough, zone_name FROM zones)
+SELECT t.zone_name AS dropoff_zone, sum(s.total_amount) AS total_revenue, count(*) AS total_trips
+FROM stg s LEFT JOIN tri t ON s.dropoff_location_id = t.location_id
+WHERE s.dropoff_location_id IS NOT NULL GROUP BY 1"""
+)
+
+
 def top_revenue_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pickup zones with the highest revenue."""
     return ops.top_zones(_model(spark, data_dir).zone_rows)
