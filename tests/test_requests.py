@@ -106,3 +106,14 @@ def test_request_zone_matches_flags_raw_spellings(spark, inputs):
     assert got[(5, 2)] == ("No such zone", False, None)
     assert got[(7, 1)] == ("CENTRAL STATION PLAZA", False, "Central station plaza")
     assert not any(fid in (1, 2, 3, 6, 8) for fid, _ in got)
+
+
+def test_requests_over_no_trips(inputs):
+    zone_rows, requests = inputs
+    empty = zone_rows.filter(F.lit(False))
+    kpis = ops.request_kpis(empty, requests).collect()
+    assert sorted((r.filter_id, r.total_trips, r.total_revenue, r.avg_fare) for r in kpis) == [
+        (fid, 0, None, None) for fid, *_ in REQUESTS
+    ]
+    for answer in (ops.request_top_zones, ops.request_heatmap, ops.request_payment_counts, ops.request_daily_trend):
+        assert answer(empty, requests).count() == 0
