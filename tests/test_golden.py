@@ -197,3 +197,13 @@ def test_row_level_checks(model):
     assert rows(quality.duplicate_zone_ids(model.zones), "location_id") == []
     failures = quality.relationship_failures(model.fact, "dropoff_location_id", model.dim, "location_id")
     assert rows(failures, "key", "rows") == [(5, 1)]
+
+
+def test_marts_from_no_trips(spark, model, tmp_path):
+    warehouse = str(tmp_path / "empty")
+    result = marts.build_marts(spark, model.raw.filter(F.lit(False)), model.zones, warehouse).collect()
+    assert len(result) == 13
+    assert all(r.failures == 0 for r in result if r.model in ("fct_trips", "int_trips_enhanced", "agg_daily_stats"))
+    assert marts.read_fact(spark, f"{warehouse}/fct_trips").count() == 0
+    written, passed = marts.write_distance_anomaly(spark, model.daily.filter(F.lit(False)), str(tmp_path / "anomaly"))
+    assert passed and written.count() == 0
