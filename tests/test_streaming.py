@@ -95,3 +95,15 @@ def test_hourly_stream_replay_keeps_totals(spark, tmp_path):
     file_stream.stream_hourly_zone_pickups(spark, landing, sink, ckpt).awaitTermination()
     assert_same_rows(file_stream.hourly_zone_pickups_table(spark, sink).collect(), first)
     assert sum(r.trips for r in first) == TripModel.from_tables(spark, folder).staged.count()
+
+
+def test_streams_before_any_file_arrives(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    raw_sink, staged, quarantine = str(tmp_path / "raw"), str(tmp_path / "staged"), str(tmp_path / "quarantine")
+    file_stream.stream_raw_trips(spark, landing, raw_sink, str(tmp_path / "c1")).awaitTermination()
+    file_stream.stream_quarantine(spark, landing, staged, quarantine, str(tmp_path / "c2")).awaitTermination()
+    assert read_raw_table(spark, raw_sink).count() == 0
+    assert file_stream.read_staged(spark, staged).count() == 0
+    assert file_stream.read_quarantine(spark, quarantine).count() == 0
+    assert file_stream.read_staged(spark, staged).columns[0] == "vendor_id"

@@ -31,8 +31,13 @@ class InvalidTripFiles(ValueError):
 
 
 def read_raw_table(spark: SparkSession, target: str) -> DataFrame:
-    """The raw trip table: 19 raw columns, every file's rows."""
-    return spark.read.schema(_table_schema()).parquet(target).select(*RAW_TRIP_COLUMNS)
+    """The raw trip table: 19 raw columns, every file's rows (none yet if the
+    table has not been written, as for a stream that has seen no file)."""
+    try:
+        table = spark.read.schema(_table_schema()).parquet(target)
+    except AnalysisException:
+        table = spark.createDataFrame([], _table_schema())
+    return table.select(*RAW_TRIP_COLUMNS)
 
 
 def _table_schema() -> T.StructType:

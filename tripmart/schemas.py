@@ -58,6 +58,15 @@ STAGED_TRIP_COLUMNS: tuple[tuple[str, str, str], ...] = (
     ("airport_fee", "airport_fee", "double"),
 )
 STAGED_TRIP_NAMES: tuple[str, ...] = tuple(s for _, s, _ in STAGED_TRIP_COLUMNS)
+_STAGED_TYPES = {
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+STAGED_TRIP_SCHEMA = T.StructType(
+    [T.StructField(staged, _STAGED_TYPES[kind]) for _, staged, kind in STAGED_TRIP_COLUMNS]
+)
 
 # Columns the trip fact adds to the staged trip columns.
 FACT_EXTRA_COLUMNS: tuple[str, ...] = (

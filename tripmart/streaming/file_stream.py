@@ -36,9 +36,12 @@ from tripmart.jobs import daily as daily_job
 from tripmart.jobs import partials
 from tripmart.jobs.ingest import SOURCE_COLUMN
 from tripmart.operators import enrich, staging
-from tripmart.schemas import RAW_TRIP_SCHEMA, STAGED_TRIP_NAMES
+from tripmart.schemas import RAW_TRIP_SCHEMA, STAGED_TRIP_NAMES, STAGED_TRIP_SCHEMA
 from tripmart.sources import conform_to_raw, read_trip_file
 
+# Staged trips as the quarantine stream writes them, keyed by source file.
+STAGED_SINK_SCHEMA = T.StructType([*STAGED_TRIP_SCHEMA.fields, T.StructField(SOURCE_COLUMN, T.StringType())])
+
 # The fixed schema of the binaryFile source; only ``path`` is ever selected.
 ARRIVAL_SCHEMA = T.StructType(
     [
@@ -168,16 +171,17 @@ def stream_quarantine(
 
 
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
-    """Rejected rows: the 19 raw columns and ``reason``."""
+    """Rejected rows: the 19 raw columns and ``reason`` (none before the first file)."""
     schema = T.StructType(
         [*RAW_TRIP_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField(SOURCE_COLUMN, T.StringType())]
     )
-    return spark.read.schema(schema).parquet(sink).drop(SOURCE_COLUMN)
+    return partials.read_partials(spark, sink, schema).drop(SOURCE_COLUMN)
 
 
 def read_staged(spark: SparkSession, sink: str) -> DataFrame:
-    """Cleaned staged trips written by :func:`stream_quarantine`."""
-    return spark.read.parquet(sink).select(*STAGED_TRIP_NAMES)
+    """Cleaned staged trips written by :func:`stream_quarantine` (none before
+    the first file)."""
+    return partials.read_partials(spark, sink, STAGED_SINK_SCHEMA).select(*STAGED_TRIP_NAMES)
 
 
 def stream_daily_stats(
