@@ -28,3 +28,20 @@ def test_report_marts_and_monitor(spark, tmp_path, capsys):
     summary = str(tmp_path / "summary")
     assert main(["monitor", "--warehouse", warehouse, "--as-of", "2023-04-03 00:00:00", "--summary", summary]) == 0
     assert glob.glob(os.path.join(summary, "*.csv"))
+
+
+def test_ingest_command(spark, tmp_path, capsys):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tripmart.jobs.ingest import read_raw_table
+
+    folder = table_dir("sf0.001")
+    target = str(tmp_path / "raw")
+    assert main(["ingest", "--data", folder, "--target", target]) == 0
+    assert "cumulative_rows" in capsys.readouterr().out
+    rows = read_raw_table(spark, target).count()
+    with pytest.raises(AnalysisException):
+        main(["ingest", "--data", folder, "--target", target])
+    assert main(["ingest", "--data", folder, "--target", target, "--mode", "overwrite"]) == 0
+    assert read_raw_table(spark, target).count() == rows
