@@ -61,3 +61,19 @@ def test_requests_read_the_cube_not_the_trips(spark, folder):
     text = plan(requests.request_heatmap(spark, folder))
     assert "yellow_trips" not in text
     assert "BroadcastHashJoin" in text
+
+
+def test_scale_settings(spark):
+    from tripmart.session import SCALE_SETTINGS, apply_scale_settings
+
+    before = {k: spark.conf.get(k, None) for k in [*SCALE_SETTINGS, "spark.sql.shuffle.partitions"]}
+    try:
+        apply_scale_settings(spark, shuffle_partitions=64)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
