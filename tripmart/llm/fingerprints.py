@@ -16,7 +16,7 @@ from tripmart.session import ensure_checkpoint_dir
 
 TABLES = 3
 #: Cells per table of the sketch that is printed as a fingerprint.
-PRINTED_CELLS = 4
+PRINTED_CELLS = 2
 #: Long paragraphs are hashed in pieces of so many characters.
 PIECE_CHARS = 96
 
@@ -58,7 +58,7 @@ def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return total.where("sign != 0 OR digest != 0 OR proof != 0")
 
 
-def peel(sketches: DataFrame, keys: list[str], rounds: int = 4, seed: int = 0) -> DataFrame:
+def peel(sketches: DataFrame, keys: list[str], rounds: int = 2, seed: int = 0) -> DataFrame:
     """Recover the digests that a difference of sketches holds.
 
     Recovered digests come back as rows with ``cell = -1``, the digest in
@@ -93,35 +93,46 @@ def peel(sketches: DataFrame, keys: list[str], rounds: int = 4, seed: int = 0) -
     return sketches
 
 
-def differences(pairs: DataFrame, keys: list[str], room: float = 1.5, retries: int = 6) -> DataFrame:
+def count_differences(pairs: DataFrame, keys: list[str], attempt: int = 0, room: float = 4.0) -> DataFrame:
+    """Sketch ``left`` and ``right`` of each pair, subtract, and count what peels.
+
+    ``differing`` is the number of digests recovered, ``stuck`` that of cells
+    which could not be peeled. A sketch has ``room`` cells for each digest that
+    could differ, and some more, twice as many with each further attempt; empty
+    cells are not stored. Pairs without any difference may be missing.
+    """
+    bound = F.size("left") + F.size("right")
+    cells = F.ceil((bound * room + 48) * 2**attempt / TABLES).cast("int")
+    signed = F.explode(
+        F.concat(
+            F.transform("left", lambda x: F.struct(x.alias("digest"), F.lit(1).cast("long").alias("sign"))),
+            F.transform("right", lambda x: F.struct(x.alias("digest"), F.lit(-1).cast("long").alias("sign"))),
+        )
+    )
+    rows = pairs.select(*keys, cells.alias("cells"), signed.alias("x")).select(*keys, "cells", "x.*")
+    peeled = peel(insert(rows, keys, attempt), keys, seed=attempt)
+    return peeled.groupBy(*keys).agg(
+        F.count_if(F.col("cell") == -1).alias("differing"), F.count_if(F.col("cell") >= 0).alias("stuck")
+    )
+
+
+def differences(pairs: DataFrame, keys: list[str], first: int = 0, retries: int = 5) -> DataFrame:
     """How many paragraphs differ between ``left`` and ``right`` of each pair.
 
-    ``pairs`` has ``keys`` and two arrays of digests. Sketches have ``room``
-    cells for each digest that could differ. Pairs whose sketch does not peel
-    to the end are tried again with twice the room and other hashes; should
-    the last retry fail too, the arrays themselves are compared.
+    Pairs whose sketch does not peel to the end are tried again with twice the
+    room and other hashes; should the last retry fail too, their arrays are
+    compared. ``keys`` must name a pair uniquely.
     """
     done = None
-    for attempt in range(retries):
-        bound = F.size("left") + F.size("right")
-        cells = F.greatest(F.lit(4), F.ceil(bound * room * 2**attempt / TABLES)).cast("int")
-        signed = F.explode(
-            F.concat(
-                F.transform("left", lambda x: F.struct(x.alias("digest"), F.lit(1).cast("long").alias("sign"))),
-                F.transform("right", lambda x: F.struct(x.alias("digest"), F.lit(-1).cast("long").alias("sign"))),
-            )
-        )
-        rows = pairs.select(*keys, cells.alias("cells"), signed.alias("x")).select(*keys, "cells", "x.*")
-        peeled = peel(insert(rows, keys, attempt), keys, seed=attempt)
-        counts = peeled.groupBy(*keys).agg(
-            F.count_if(F.col("cell") == -1).alias("differing"), F.count_if(F.col("cell") >= 0).alias("stuck")
-        ).checkpoint()
-        found = counts.where("stuck = 0").select(*keys, "differing")
+    for attempt in range(first, first + retries):
+        counts = count_differences(pairs, keys, attempt)
+        counts = pairs.join(counts, keys, "left").select(*pairs.columns, F.coalesce("differing", F.lit(0)).alias("differing"), "stuck")
+        counts = counts.checkpoint()
+        found = counts.where("coalesce(stuck, 0) = 0").select(*keys, "differing")
         done = found if done is None else done.union(found)
-        failed = counts.where("stuck > 0").select(*keys)
-        if failed.isEmpty():
+        pairs = counts.where("stuck > 0").select(*pairs.columns)
+        if pairs.isEmpty():
             return done
-        pairs = pairs.join(failed, keys, "left_semi")
     rest = F.size(F.array_except("left", "right")) + F.size(F.array_except("right", "left"))
     return done.union(pairs.select(*keys, rest.cast("long").alias("differing")))
 
@@ -140,7 +151,9 @@ def printed(digests: Column) -> Column:
 def following(docs: DataFrame) -> DataFrame:
     """For each document key its successor in key order; the first follows the last."""
     ensure_checkpoint_dir(docs.sparkSession)
-    keys = docs.groupBy("key_id", "key_text").agg(F.max(F.char_length("text")).alias("chars"))
+    keys = docs.groupBy("key_id", "key_text").agg(
+        F.max(F.char_length("text")).alias("chars"), F.count("*").cast("int").alias("copies")
+    )
     keys = keys.repartitionByRange("key_id", "key_text").withColumn("part", F.spark_partition_id()).checkpoint()
     key = F.struct("key_id", "key_text")
     parts = keys.groupBy("part").agg(F.min(key).alias("first"))
@@ -154,6 +167,7 @@ def following(docs: DataFrame) -> DataFrame:
         F.col("key_id").alias("own_id"),
         F.col("key_text").alias("own_text"),
         "chars",
+        "copies",
         F.coalesce("after", "then").alias("next"),
     )
 
@@ -171,45 +185,60 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(*row_key(), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     order = following(keyed)
-    copy = F.row_number().over(Window.partitionBy("key_id", "key_text").orderBy("key_id"))
-    numbered = keyed.withColumn("copy", copy)
-    succeeding = numbered.where("copy = 1").join(
+    keys = ["key_id", "key_text"]
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("key_id"))
+    single = keyed.withColumn("copy", copy).where("copy = 1").drop("copy")
+    handed = single.join(
         order, (F.col("key_id") == F.col("next.key_id")) & (F.col("key_text") == F.col("next.key_text"))
-    )
-    handed = succeeding.select(
+    ).select(
         F.col("own_id").alias("key_id"),
         F.col("own_text").alias("key_text"),
+        "copies",
         F.col("text").substr(F.lit(1), F.floor(F.col("chars") / 2).cast("int")).alias("tail"),
         paragraph_digests(F.col("text")).alias("next"),
     )
     chars = F.char_length("text")
     edited = F.concat(F.col("text").substr(F.lit(1), (chars - F.floor(chars / 2)).cast("int")), F.col("tail"))
-    rows = numbered.join(handed, ["key_id", "key_text"])
-    keys = ["key_id", "key_text", "copy"]
-    rows = rows.select(*keys, "text", "next", edited.alias("edited")).select(
+    rows = single.join(handed, keys).select(*keys, "copies", "text", "next", edited.alias("changed"))
+    rows = rows.withColumn("own", paragraph_digests(F.col("text"))).withColumn("edited", paragraph_digests(F.col("changed")))
+
+    # Everything up to here and the first attempt is partitioned by document,
+    # so sketches are built, subtracted and peeled without another shuffle.
+    sides = F.array(*(F.struct(F.lit(i).alias("kind"), F.col(c).alias("right")) for i, c in enumerate(("edited", "next"))))
+    pairs = rows.select(*keys, F.col("own").alias("left"), F.inline(sides))
+    counts = count_differences(pairs, [*keys, "kind"]).groupBy(*keys).agg(
+        F.sum("stuck").alias("stuck"),
+        *(F.sum(F.when(F.col("kind") == i, F.col("differing"))).alias(f"d{i}") for i in range(2)),
+    )
+    failed = F.coalesce("stuck", F.lit(0)) > 0
+    compared = rows.join(counts, keys, "left").select(
         *keys,
+        "copies",
         F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"),
-        paragraph_digests(F.col("edited")).alias("edited"),
-        "next",
+        F.sha2(F.col("changed").cast("binary"), 256).alias("edited_sha256"),
+        printed(F.col("own")).alias("fingerprint"),
+        printed(F.col("edited")).alias("edited_fingerprint"),
+        *(F.size(c).alias(f"{c}_size") for c in ("own", "edited", "next")),
+        *(F.when(failed, F.col(c)).alias(c) for c in ("own", "edited", "next")),
+        *(F.coalesce(f"d{i}", F.lit(0)).alias(f"d{i}") for i in range(2)),
+        failed.alias("failed"),
     ).checkpoint()
-    both = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("edited").alias("right")), F.struct(F.lit(1).alias("kind"), F.col("next").alias("right"))))
-    pairs = rows.select(*keys, F.col("own").alias("left"), both.alias("x")).select(*keys, "left", "x.*")
-    differing = differences(pairs, [*keys, "kind"]).groupBy(*keys).agg(
-        *(F.coalesce(F.max(F.when(F.col("kind") == k, F.col("differing"))), F.lit(0)).alias(name) for k, name in ((0, "d_edited"), (1, "d_next")))
+    again = compared.where("failed").select(*keys, F.col("own").alias("left"), F.inline(sides))
+    counts = differences(again, [*keys, "kind"], first=1).groupBy(*keys).agg(
+        *(F.sum(F.when(F.col("kind") == i, F.col("differing"))).alias(f"d{i}") for i in range(2))
     )
+    result = compared.where("NOT failed").unionByName(compared.where("failed").drop("d0", "d1").join(counts, keys))
 
     def likeness(right: str, differing: str) -> Column:
-        total, apart = F.size("own") + F.size(right), F.coalesce(F.col(differing), F.lit(0))
-        return F.when(total + apart == 0, 1.0).otherwise((total - apart) / (total + apart)).cast("double")
+        total = F.col("own_size") + F.col(right)
+        return F.when(total == 0, 1.0).otherwise((total - F.col(differing)) / (total + F.col(differing))).cast("double")
 
-    return rows.join(differing, keys, "left").select(
+    return result.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         id_of().alias("doc_id"),
         "n_chars",
         "edited_sha256",
-        printed(F.col("own")).alias("fingerprint"),
-        printed(F.col("edited")).alias("edited_fingerprint"),
-        likeness("edited", "d_edited").alias("near_edited"),
-        likeness("next", "d_next").alias("near_next"),
+        "fingerprint",
+        "edited_fingerprint",
+        likeness("edited_size", "d0").alias("near_edited"),
+        likeness("next_size", "d1").alias("near_next"),
     )
