@@ -16,12 +16,12 @@ from tripmart.llm.words import WordHashes, blocks, id_of, mixed, row_key, window
 #: Text bytes that a task compares within itself before it shuffles anything.
 BLOCK_BYTES = 16_000_000
 #: Words of the short n-grams that pick out candidate windows.
-ANCHOR = 8
+ANCHOR = 6
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
-ANCHORS = "anchor long, key_id long, key_text long, first int, last int, known boolean"
-EDGES = "edge long, proof long, key_id long, key_text long, start int, stop int, from_id long, from_start int, known boolean"
+STRETCHES = "anchor long, stretch long, key_id long, key_text int, first int, more int, from_id long, from_start int"
+EDGES = "edge long, proof int, key_id long, key_text int, start int, more int, from_id long, from_start int"
 
 
 def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,106 +30,114 @@ def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.append(first[1:], len(breaks)) - 1
 
 
-def anchors_of(hashes: np.ndarray, width: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lowest short n-gram of every window, as (hash, first window, last window).
+def stretches_of(hashes: np.ndarray, width: int, size: int) -> tuple[np.ndarray, ...]:
+    """A document's windows in stretches that share their lowest short n-gram.
 
-    Equal windows have equal anchors, and neighbouring windows mostly share
-    theirs, so a document has far fewer anchors than windows.
+    Gives that anchor, a hash of all words of the stretch, and its first and
+    last window. Equal windows have equal anchors, and a passage that is copied
+    has the same stretches but for its ends.
     """
+    edges = window_hashes(hashes, width, seed=5)
+    if not len(edges):
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     grams = window_hashes(hashes, size, seed=3)
-    span = width - size + 1
-    if len(grams) < span:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    at = np.lib.stride_tricks.sliding_window_view(grams, span).argmin(axis=1) + np.arange(len(grams) - span + 1)
+    at = np.lib.stride_tricks.sliding_window_view(grams, width - size + 1).argmin(axis=1) + np.arange(len(edges))
     first, last = runs(np.append(True, at[1:] != at[:-1]))
-    return grams[at[first]], first, last
+    # The first and the last window overlap, so together they hold every word.
+    words = mixed(edges[first] + mixed(edges[last] + (last - first).astype(np.uint64)))
+    return grams[at[first]], words, first, last
 
 
-def anchor_rows(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[pa.RecordBatch]:
-    """One row per anchor and block; anchors that repeat in the block are ``known``.
+def stretch_rows(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Each distinct stretch of a block once, at its earliest place.
 
-    Windows of known anchors are listed as ranges under keys of their own, so
-    a frequent passage sends one row per block to its anchor's task.
+    Later equal stretches already name their source, and travel under keys of
+    their own: a frequent passage sends one row per block to its anchor's task.
     """
     hashes = WordHashes()
     for table in blocks(batches, BLOCK_BYTES):
-        parts = [anchors_of(hashes.of(text.as_py()), width, size) for text in table["text"]]
+        table = table.sort_by("key_id")
+        parts = [stretches_of(hashes.of(text.as_py()), width, size) for text in table["text"]]
         if not parts:
             continue
-        anchor, first, last = (np.concatenate(x) for x in zip(*parts))
+        anchor, words, first, last = (np.concatenate(x) for x in zip(*parts))
         row = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-        _, own, place, count = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
-        repeated = np.flatnonzero((count > 1)[place])
-        start, stop = first[repeated], last[repeated]
-        new = np.ones(len(repeated), bool)
-        new[1:] = (row[repeated][1:] != row[repeated][:-1]) | (start[1:] != stop[:-1] + 1)
-        a, b = runs(new)
-        rows = np.append(row[own], row[repeated][a])
-        firsts = np.append(first[own], start[a])
-        spread = mixed(rows[len(own) :].astype(np.uint64) << np.uint64(32) ^ firsts[len(own) :].astype(np.uint64))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.append(anchor[own], spread).view(np.int64)),
-                *(pa.array(table[c].to_numpy()[rows]) for c in ("key_id", "key_text")),
-                pa.array(firsts.astype(np.int32)),
-                pa.array(np.append(last[own], stop[b]).astype(np.int32)),
-                pa.array(np.append(count > 1, np.ones(len(a), bool))),
-            ],
-            ["anchor", "key_id", "key_text", "first", "last", "known"],
-        )
+        yield from placed(table, row, first, last - first, anchor, words, ["anchor", "stretch", "first"])
 
 
-def edge_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each candidate window of a block once, at its earliest start in the block.
+def placed(table, row, start, more, group, proof, names) -> Iterator[pa.RecordBatch]:
+    """Rows for the first of equal items, and runs of the later ones with their source.
 
-    Later equal windows are ``known`` to repeat; runs of them whose source
-    advances in step are one row.
+    Items are ordered by document and start. Items of one document and start
+    (rows that share an id) are not later than each other.
     """
+    key = table["key_id"].to_numpy()[row]
+    _, own, place = np.unique(mixed(group) ^ proof, return_index=True, return_inverse=True)
+    source = own[place]
+    later = (key > key[source]) | (key == key[source]) & (start > start[source])
+    later &= (group == group[source]) & (proof == proof[source])
+    single, known = np.flatnonzero(~later), np.flatnonzero(later)
+    to, shift = source[known], start[known] - start[source[known]]
+    new = np.ones(len(known), bool)
+    new[1:] = (
+        (row[known][1:] != row[known][:-1])
+        | (start[known][1:] != start[known][:-1] + more[known][:-1] + 1)
+        | (shift[1:] != shift[:-1])
+        | (key[to][1:] != key[to][:-1])
+    )
+    a, b = runs(new)
+    begin, end = np.append(single, known[a]), np.append(single, known[b])
+    first_known = np.arange(len(begin)) >= len(single)
+    group = np.where(first_known, mixed(begin.astype(np.uint64)), group[begin])
+    proof = np.where(first_known, np.uint64(0), proof[begin])
+    kind = np.int32 if names[1] == "proof" else np.int64
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array(group.view(np.int64)),
+            pa.array(proof.view(np.int64).astype(kind)),
+            pa.array(key[begin]),
+            pa.array(table["key_text"].to_numpy()[row[begin]]),
+            pa.array(start[begin].astype(np.int32)),
+            pa.array((start[end] + more[end] - start[begin]).astype(np.int32)),
+            pa.array(key[source[begin]], mask=~first_known),
+            pa.array(start[source[begin]].astype(np.int32), mask=~first_known),
+        ],
+        [names[0], names[1], "key_id", "key_text", names[2], "more", "from_id", "from_start"],
+    )
+
+
+def edge_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The windows of open ranges one by one, as :func:`placed` gives them; settled ranges as they are."""
     hashes = WordHashes()
     for table in blocks(batches, BLOCK_BYTES):
         table = table.sort_by("key_id")
-        parts = []
+        parts, settled = [], []
         for i, (text, ranges) in enumerate(zip(table["text"], table["ranges"])):
+            first, more, from_id, from_start = ranges.values.flatten()
+            known = from_id.is_valid().to_numpy(zero_copy_only=False)
+            first, more = first.to_numpy(), more.to_numpy()
+            for k in np.flatnonzero(known):
+                settled.append((i, first[k], more[k], from_id[k].as_py(), from_start[k].as_py()))
+            if known.all():
+                continue
             words = hashes.of(text.as_py())
-            edge = window_hashes(words, width, seed=5)
-            wanted = np.zeros(len(edge) + 1, np.int32)
-            ends = ranges.values.flatten()
-            np.add.at(wanted, np.minimum(ends[0].to_numpy(), len(edge)), 1)
-            np.add.at(wanted, np.minimum(ends[1].to_numpy() + 1, len(edge)), -1)
-            start = np.flatnonzero(np.cumsum(wanted)[:-1] > 0)
-            parts.append((edge[start], window_hashes(words, width, seed=6)[start], start, np.full(len(start), i)))
-        if not parts:
-            continue
-        edge, proof, start, row = (np.concatenate(x) for x in zip(*parts))
-        key = table["key_id"].to_numpy()[row]
-        _, own, place = np.unique(edge, return_index=True, return_inverse=True)
-        source = own[place]
-        known = (proof == proof[source]) & ((key > key[source]) | (key == key[source]) & (start > start[source]))
-        single, later = np.flatnonzero(~known), np.flatnonzero(known)
-        shift, to = start[later] - start[source[later]], source[later]
-        new = np.ones(len(later), bool)
-        new[1:] = (
-            (row[later][1:] != row[later][:-1])
-            | (start[later][1:] != start[later][:-1] + 1)
-            | (shift[1:] != shift[:-1])
-            | (key[to][1:] != key[to][:-1])
-        )
-        a, b = runs(new)
-        begin = np.append(single, later[a])
-        rows = row[begin]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.append(edge[single], mixed(begin[len(single) :].astype(np.uint64))).view(np.int64)),
-                pa.array(np.append(proof[single], np.zeros(len(a), np.uint64)).view(np.int64)),
-                *(pa.array(table[c].to_numpy()[rows]) for c in ("key_id", "key_text")),
-                pa.array(start[begin].astype(np.int32)),
-                pa.array((start[np.append(single, later[b])] + 1).astype(np.int32)),
-                pa.array(key[source[begin]]),
-                pa.array(start[source[begin]].astype(np.int32)),
-                pa.array(np.arange(len(begin)) >= len(single)),
-            ],
-            ["edge", "proof", "key_id", "key_text", "start", "stop", "from_id", "from_start", "known"],
-        )
+            edges = window_hashes(words, width, seed=5)
+            steps = np.zeros(len(edges) + 1, np.int32)
+            np.add.at(steps, np.minimum(first[~known], len(edges)), 1)
+            np.add.at(steps, np.minimum(first[~known] + more[~known] + 1, len(edges)), -1)
+            start = np.flatnonzero(np.cumsum(steps)[:-1] > 0)
+            proof = window_hashes(words, width, seed=6)[start] & np.uint64(0x7FFFFFFF)
+            parts.append((edges[start], proof, start, np.full(len(start), i)))
+        if settled:
+            row, first, more, from_id, from_start = (np.array(x) for x in zip(*settled))
+            keys = [table[c].to_numpy()[row] for c in ("key_id", "key_text")]
+            spread = mixed(keys[0].view(np.uint64) ^ mixed(first.astype(np.uint64))).view(np.int64)
+            columns = [spread, np.zeros(len(row), np.int32), *keys, first, more, from_id, from_start.astype(np.int32)]
+            names = ["edge", "proof", "key_id", "key_text", "start", "more", "from_id", "from_start"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+        if parts:
+            edge, proof, start, row = (np.concatenate(x) for x in zip(*parts))
+            yield from placed(table, row, start, np.zeros(len(row), np.int64), edge, proof, ["edge", "proof", "start"])
 
 
 def repeated_paths(texts: DataFrame, width: int = 20) -> DataFrame:
@@ -137,19 +145,32 @@ def repeated_paths(texts: DataFrame, width: int = 20) -> DataFrame:
 
     Seen as a De Bruijn graph, a window of ``width`` words is an edge between
     its first and last ``width - 1`` words. An edge that also starts earlier
-    (in a smaller document, or further up in the same one) repeats. Consecutive
-    repeated edges whose sources are consecutive too form a path without
-    branches and become one row: windows ``start`` to ``stop`` (exclusive) and
-    the source ``from_id``, ``from_start``. Edges meet by one hash, and a
-    second, independent hash at the source's coordinates verifies them.
-
-    Only windows around an anchor that occurs twice are compared at all.
+    (in a smaller document, or further up in the same one) repeats.
+
+    - Neighbouring edges that share an anchor, their lowest short n-gram, are
+      handled as one stretch. If all stretches of an anchor are equal, it does
+      not branch, and all but the earliest repeat as a whole.
+    - Where an anchor branches, its stretches are opened and their edges
+      compared one by one.
+    - Repeated pieces whose sources follow each other too are joined into one
+      path: windows ``start`` to ``stop`` (exclusive) and the source
+      ``from_id``, ``from_start``.
+
+    Pieces meet by one hash, and a second one verifies them at their source.
     """
     size = min(ANCHOR, width)
-    anchors = texts.mapInArrow(lambda batches: anchor_rows(batches, width, size), ANCHORS)
-    seen = F.count("*").over(Window.partitionBy("anchor"))
-    ranges = anchors.withColumn("known", F.col("known") | (seen > 1)).where("known")
-    ranges = ranges.groupBy("key_id", "key_text").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    stretches = texts.mapInArrow(lambda batches: stretch_rows(batches, width, size), STRETCHES)
+    own = F.struct(F.col("key_id").alias("from_id"), F.col("first").alias("from_start"))
+    equal, anchor = Window.partitionBy("anchor", "stretch"), Window.partitionBy("anchor")
+    stretches = stretches.withColumn("source", F.min(own).over(equal))
+    branches = F.min("stretch").over(anchor) != F.max("stretch").over(anchor)
+    settled = F.when(F.col("from_id").isNotNull(), F.struct("from_id", "from_start")).when(F.col("source") < own, F.col("source"))
+    stretches = stretches.withColumn("branches", branches).withColumn("source", settled)
+    ranges = (
+        stretches.where("source IS NOT NULL OR branches")
+        .groupBy("key_id", "key_text")
+        .agg(F.collect_list(F.struct("first", "more", "source.from_id", "source.from_start")).alias("ranges"))
+    )
     edges = (
         texts.join(ranges, ["key_id", "key_text"])
         .select("key_id", "key_text", "text", "ranges")
@@ -157,15 +178,17 @@ def repeated_paths(texts: DataFrame, width: int = 20) -> DataFrame:
     )
     own = F.struct(F.col("key_id").alias("from_id"), F.col("start").alias("from_start"))
     first = F.min(own).over(Window.partitionBy("edge", "proof"))
-    edges = edges.withColumn("source", F.when(F.col("known"), F.struct("from_id", "from_start")).otherwise(first))
-    repeated = edges.where(F.col("known") | (F.col("source") < own))
-    repeated = repeated.select("key_id", "key_text", "start", "stop", "source.*").toDF(
-        "key_id", "key_text", "start", "stop", "from_id", "from_start"
-    )
+    known = F.when(F.col("from_id").isNotNull(), F.struct("from_id", "from_start")).when(first < own, first)
+    repeated = edges.withColumn("source", known).where("source IS NOT NULL")
+    stop = (F.col("start") + F.col("more") + 1).alias("stop")
+    repeated = repeated.select("key_id", "key_text", "start", stop, "source.from_id", "source.from_start")
     order = Window.partitionBy("key_id", "key_text").orderBy("start", "stop")
-    before = {c: F.lag(c).over(order) for c in ("stop", "from_id")}
     shift = F.col("start") - F.col("from_start")
-    goes_on = (F.col("start") == before["stop"]) & (F.col("from_id") == before["from_id"]) & (shift == F.lag(shift).over(order))
+    goes_on = (
+        (F.col("start") == F.lag("stop").over(order))
+        & (F.col("from_id") == F.lag("from_id").over(order))
+        & (shift == F.lag(shift).over(order))
+    )
     paths = repeated.withColumn("opens", F.when(goes_on, 0).otherwise(1)).withColumn("path", F.sum("opens").over(order))
     return paths.groupBy("key_id", "key_text", "path").agg(
         F.min("start").alias("start"),
@@ -206,7 +229,10 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     other columns stay. A null text stays null and has no words.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed", "key_id", "key_text")]
-    keyed = docs.select(*row_key(), F.col("text").cast("string").alias("text"), *others)
+    # Where ids repeat, a hash of the text tells their rows apart; elsewhere it would only take room.
+    repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    key_text = (F.hash("text") if repeated else F.lit(0)).alias("key_text")
+    keyed = docs.select(row_key()[0], key_text, F.col("text").cast("string").alias("text"), *others)
     paths = repeated_paths(keyed.select("key_id", "key_text", "text"), width)
     spans = paths.groupBy("key_id", "key_text").agg(
         F.collect_list("start").alias("starts"), F.collect_list(F.col("stop") + (width - 1)).alias("stops")
