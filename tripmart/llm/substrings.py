@@ -27,7 +27,7 @@ EDGES = "edge long, proof int, key_id long, key_text int, start int, more int, f
 def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last index of each run; ``breaks`` marks where a run starts."""
     first = np.flatnonzero(breaks)
-    return first, np.append(first[1:], len(breaks)) - 1
+    return first, np.append(first, len(breaks))[1:] - 1
 
 
 def stretches_of(hashes: np.ndarray, width: int, size: int) -> tuple[np.ndarray, ...]:
