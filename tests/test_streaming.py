@@ -107,3 +107,19 @@ def test_streams_before_any_file_arrives(spark, tmp_path):
     assert file_stream.read_staged(spark, staged).count() == 0
     assert file_stream.read_quarantine(spark, quarantine).count() == 0
     assert file_stream.read_staged(spark, staged).columns[0] == "vendor_id"
+
+
+def test_a_file_with_an_old_modification_time_still_arrives(spark, tmp_path):
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    hourly, hourly_ckpt = str(tmp_path / "hourly"), str(tmp_path / "hourly-ckpt")
+    (tmp_path / "sources").mkdir()
+    for name, days_old in (("newer", 0), ("older", 30)):
+        land(write_file(tmp_path / "sources" / f"{name}.parquet", _BASE), landing)
+        at = os.path.getmtime(os.path.join(landing, f"{name}.parquet")) - days_old * 86400
+        os.utime(os.path.join(landing, f"{name}.parquet"), (at, at))
+        file_stream.stream_raw_trips(spark, landing, sink, ckpt).awaitTermination()
+        file_stream.stream_hourly_zone_pickups(spark, landing, hourly, hourly_ckpt).awaitTermination()
+        if name == "newer":
+            rows, trips = read_raw_table(spark, sink).count(), spark.read.parquet(hourly).agg({"trips": "sum"}).first()[0]
+    assert read_raw_table(spark, sink).count() == 2 * rows > 0
+    assert spark.read.parquet(hourly).agg({"trips": "sum"}).first()[0] == 2 * trips

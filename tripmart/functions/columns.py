@@ -128,7 +128,8 @@ def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
 
 
 def _time_of_day(ts: Column) -> Column:
-    return F.date_format(ts, "HH:mm:ss.SSSSSS")
+    """Seconds since midnight, from the wall-clock fields, so no time zone matters."""
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
 
 
 def whole_days_between(earlier: Column | str, later: Column | str) -> Column:

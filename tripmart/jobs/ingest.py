@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
+from tripmart.session import is_missing_path
 from tripmart.sources import conform_to_raw, read_trip_file, union_trip_files, validate_trip_files
 
 SOURCE_COLUMN = "source_file"
@@ -35,7 +36,9 @@ def read_raw_table(spark: SparkSession, target: str) -> DataFrame:
     table has not been written, as for a stream that has seen no file)."""
     try:
         table = spark.read.schema(_table_schema()).parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         table = spark.createDataFrame([], _table_schema())
     return table.select(*RAW_TRIP_COLUMNS)
 
@@ -47,7 +50,9 @@ def _table_schema() -> T.StructType:
 def _table_rows(spark: SparkSession, target: str) -> int:
     try:
         return spark.read.schema(_table_schema()).parquet(target).count()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return 0
 
 
@@ -108,7 +113,9 @@ def committed_files(spark: SparkSession, target: str) -> set[str]:
     try:
         ledger = spark.read.schema(_LEDGER_SCHEMA).json(f"{target}/{LEDGER_FOLDER}")
         return {r.file for r in ledger.select("file").distinct().collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return set()
 
 

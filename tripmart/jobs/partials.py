@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.session import ensure_checkpoint_dir
+from tripmart.session import ensure_checkpoint_dir, is_missing_path
 
 OWNER_COLUMN = "source_file"
 
@@ -27,7 +27,9 @@ def read_partials(spark: SparkSession, target: str, schema: T.StructType) -> Dat
     """The stored partials with ``schema``'s columns, empty if absent."""
     try:
         return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -95,11 +95,21 @@ def dropoff_zone_revenue(staged: DataFrame, zones: DataFrame, zone_rows: int) ->
 
 
 def top_zones(zone_rows: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` zones with the highest revenue; ties by name, NULL last."""
+    """The ``k`` zones with the highest revenue; ties by name, NULL last.
+
+    Zones are ordered by exact decimal sums: double sums of equal revenues can
+    differ in their last digits.
+    """
     return (
-        zone_revenue(zone_rows)
-        .orderBy(F.col("total_revenue").desc(), F.col("pickup_zone").asc_nulls_last())
+        zone_rows.groupBy("pickup_zone")
+        .agg(
+            F.sum("total_amount").alias("total_revenue"),
+            _count().alias("total_trips"),
+            F.sum(F.col("total_amount").cast("decimal(28,10)")).alias("exact"),
+        )
+        .orderBy(F.col("exact").desc(), F.col("pickup_zone").asc_nulls_last())
         .limit(k)
+        .drop("exact")
     )
 
 

@@ -48,7 +48,7 @@ def slice_cube(zone_rows: DataFrame, dims: Sequence[tuple[str, Column]] = ()) ->
     keys += [expr.alias(name) for name, expr in dims]
     cube = zone_rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("revenue"),
+        F.sum(F.col("total_amount").cast("decimal(28,10)")).cast("double").alias("revenue"),
     )
     ensure_checkpoint_dir(cube.sparkSession)
     return cube.checkpoint()

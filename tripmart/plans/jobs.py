@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -159,10 +160,12 @@ def run_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_anomaly_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest date's distance anomaly (if any) as the anomaly table;
-    the check passes when the returned table is empty."""
+    the check passes when the returned table is empty, and warns otherwise."""
     model = TripModel.from_tables(spark, data_dir)
     target = f"{new_run_dir(spark, 'anomaly')}/daily_anomaly_check"
-    written, _ = marts_job.write_distance_anomaly(spark, model.daily, target)
+    written, passed = marts_job.write_distance_anomaly(spark, model.daily, target)
+    if not passed:
+        warnings.warn("the latest date's mean trip distance is an anomaly", stacklevel=2)
     return written
 
 

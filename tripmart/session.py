@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,11 @@ def broadcast_within(
     return df if exact else bounded_broadcast(df, max_rows)
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

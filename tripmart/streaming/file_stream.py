@@ -62,6 +62,11 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
+# A file stream skips files that are older than its newest one by more than
+# this. A landed file may keep an old modification time, and none may be lost.
+ANY_FILE_AGE = "36500d"
+
+
 def file_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming frame of ``path`` for each new ``*.parquet`` file in ``landing``.
 
@@ -74,6 +79,7 @@ def file_arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -
         .schema(ARRIVAL_SCHEMA)
         .option("pathGlobFilter", "*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_FILE_AGE)
         .load(landing)
         .select("path")
     )
@@ -273,6 +279,7 @@ def stream_hourly_zone_pickups(
         spark.readStream.schema(HOURLY_INPUT_SCHEMA)
         .option("pathGlobFilter", "*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_FILE_AGE)
         .parquet(landing)
     )
 
