@@ -72,7 +72,7 @@ def fit_toxicity(
     labels: DataFrame,
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     swap_weight: float = 10.0,
-    max_rows: int = 20_000,
+    max_rows: int = 8_000,
     max_words: int = 500,
     min_documents: int = 4,
 ) -> ToxicityModel:
