@@ -93,21 +93,27 @@ def test_upsert_merges_late_trips_and_is_idempotent(spark, tmp_path):
     names = list(facts)
     target = str(tmp_path / "daily")
     daily.build_partials({n: facts[n] for n in names[:2]}, target)
-    untouched_before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(target, "trip_date=2023-01-1*", "*"))}
-    touched = daily.merge_file(spark, facts[names[2]], names[2], target)
-    assert all(d >= dt.date(2023, 1, 1) for d in touched)
+    def files():
+        return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(target, "source_file=*", "*.parquet"))}
+
+    before = files()
+    daily.merge_file(spark, facts[names[2]], names[2], target)
     first = daily.daily_stats(daily.read_partials(spark, target)).collect()
     daily.merge_file(spark, facts[names[2]], names[2], target)
     second = daily.daily_stats(daily.read_partials(spark, target)).collect()
     assert_same_rows(first, second)
-    expected = reports.daily_metrics(TripModel.from_tables(spark, folder).fact).collect()
-    assert_same_rows(first, expected)
-    untouched_dates = {os.path.basename(os.path.dirname(p)) for p in untouched_before}
-    touched_dirs = {f"trip_date={d.isoformat()}" for d in touched}
-    for path, mtime in untouched_before.items():
-        if os.path.basename(os.path.dirname(path)) not in touched_dirs and os.path.exists(path):
-            assert os.path.getmtime(path) == mtime
-    assert untouched_dates
+    assert_same_rows(first, reports.daily_metrics(TripModel.from_tables(spark, folder).fact).collect())
+    assert before and before.items() < files().items()
+
+
+def test_a_corrected_file_leaves_nothing_of_its_earlier_version(spark, tmp_path):
+    facts = _facts(spark, table_dir("sf0.001"))
+    a, b, _ = facts
+    target = str(tmp_path / "daily")
+    daily.build_partials({a: facts[a], b: facts[b]}, target)
+    daily.merge_file(spark, facts[b].filter(F.lit(False)), b, target)
+    left = daily.daily_stats(daily.read_partials(spark, target)).collect()
+    assert_same_rows(left, reports.daily_metrics(facts[a]).collect())
 
 
 def test_marts_rebuild_gives_the_same_tables(spark, tmp_path):

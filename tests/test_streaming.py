@@ -23,6 +23,15 @@ def land(source, landing):
     os.replace(os.path.join(landing, "." + name), os.path.join(landing, name))
 
 
+def forget_last_commit(ckpt):
+    """Leave the checkpoint as if the query died while it wrote its last batch; returns that batch."""
+    last = max((n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+    return last
+
+
 def test_raw_stream_restarts_without_loss_or_duplicates(spark, tmp_path):
     sources = tmp_path / "sources"
     sources.mkdir()
@@ -46,12 +55,7 @@ def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
     for path in monthly_trip_files(folder).values():
         land(path, landing)
     file_stream.stream_quarantine(spark, landing, staged_sink, quarantine, ckpt).awaitTermination()
-    # Forget that the last batch committed, as if the query died after writing.
-    commits = [n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()]
-    last = max(commits, key=int)
-    for name in (last, f".{last}.crc"):
-        if os.path.exists(os.path.join(ckpt, "commits", name)):
-            os.remove(os.path.join(ckpt, "commits", name))
+    forget_last_commit(ckpt)
     file_stream.stream_quarantine(spark, landing, staged_sink, quarantine, ckpt).awaitTermination()
     model = TripModel.from_tables(spark, folder)
     assert_same_rows(file_stream.read_staged(spark, staged_sink).collect(), model.staged.collect())
@@ -86,17 +90,34 @@ def test_hourly_stream_replay_keeps_totals(spark, tmp_path):
         land(path, landing)
     file_stream.stream_hourly_zone_pickups(spark, landing, sink, ckpt).awaitTermination()
     first = file_stream.hourly_zone_pickups_table(spark, sink).collect()
-    # Forget that the last batch committed, as if the query died after writing.
-    commits = [n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()]
-    last = max(commits, key=int)
-    for name in (last, f".{last}.crc"):
-        if os.path.exists(os.path.join(ckpt, "commits", name)):
-            os.remove(os.path.join(ckpt, "commits", name))
+    forget_last_commit(ckpt)
     file_stream.stream_hourly_zone_pickups(spark, landing, sink, ckpt).awaitTermination()
     assert_same_rows(file_stream.hourly_zone_pickups_table(spark, sink).collect(), first)
     assert sum(r.trips for r in first) == TripModel.from_tables(spark, folder).staged.count()
 
 
+def test_aggregates_survive_a_stop_between_removing_old_files_and_adding_new_ones(spark, tmp_path):
+    folder = table_dir("sf0.001")
+    zones = read_zone_table(spark, table_path(folder, "taxi_zones"))
+    landing, daily, hourly = (str(tmp_path / x) for x in ("landing", "daily", "hourly"))
+    c1, c2 = str(tmp_path / "c1"), str(tmp_path / "c2")
+    for path in monthly_trip_files(folder).values():
+        land(path, landing)
+
+    def run():
+        file_stream.stream_daily_stats(spark, landing, zones, daily, c1).awaitTermination()
+        file_stream.stream_hourly_zone_pickups(spark, landing, hourly, c2).awaitTermination()
+        tables = file_stream.daily_stats_table(spark, daily), file_stream.hourly_zone_pickups_table(spark, hourly)
+        return [t.collect() for t in tables]
+
+    before = run()
+    forget_last_commit(c1)
+    shutil.rmtree(os.path.join(daily, "source_file=yellow_trips_2023_03"))
+    shutil.rmtree(os.path.join(hourly, f"batch_id={forget_last_commit(c2)}"))
+    for got, want in zip(run(), before):
+        assert_same_rows(got, want)
+
+
 def test_streams_before_any_file_arrives(spark, tmp_path):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
@@ -120,6 +141,6 @@ def test_a_file_with_an_old_modification_time_still_arrives(spark, tmp_path):
         file_stream.stream_raw_trips(spark, landing, sink, ckpt).awaitTermination()
         file_stream.stream_hourly_zone_pickups(spark, landing, hourly, hourly_ckpt).awaitTermination()
         if name == "newer":
-            rows, trips = read_raw_table(spark, sink).count(), spark.read.parquet(hourly).agg({"trips": "sum"}).first()[0]
+            rows, trips = read_raw_table(spark, sink).count(), file_stream.hourly_zone_pickups_table(spark, hourly).agg({"trips": "sum"}).first()[0]
     assert read_raw_table(spark, sink).count() == 2 * rows > 0
-    assert spark.read.parquet(hourly).agg({"trips": "sum"}).first()[0] == 2 * trips
+    assert file_stream.hourly_zone_pickups_table(spark, hourly).agg({"trips": "sum"}).first()[0] == 2 * trips

@@ -1,11 +1,9 @@
 """Daily statistics kept up to date as monthly files arrive.
 
-The stored table holds mergeable partial sums per (trip date, source file),
-partitioned by trip date. Merging a file recomputes its partials, reads only
-the date partitions it touches, replaces that file's rows there and rewrites
-just those partitions (dynamic partition overwrite). Untouched dates are
-never rewritten, late trips update their own dates, and merging the same file
-again gives the same table. :func:`daily_stats` turns the partials into
+The stored table holds sums per trip date and source file, one partition per
+file. A new file adds its own partition; its late trips count on their own dates
+and no other file's sums are rewritten. Merging a file again replaces all that
+its earlier version brought. :func:`daily_stats` turns the sums into
 ``trip_date, total_trips, avg_distance, avg_fare, avg_passengers, avg_speed``.
 """
 
@@ -66,15 +64,18 @@ def daily_stats(partials: DataFrame) -> DataFrame:
 
 def read_partials(spark: SparkSession, target: str) -> DataFrame:
     """The stored daily partials, or an empty frame when the table does not exist."""
-    return partials.read_partials(spark, target, T.StructType.fromDDL(PARTIALS_SCHEMA))
+    return partials.read_partials(spark, target, T.StructType.fromDDL(PARTIALS_SCHEMA)).filter("total_trips > 0")
 
 
-def merge_file(spark: SparkSession, fact: DataFrame, source_file: str, target: str) -> list:
-    """Merge one file's trips (as fact rows) into the stored partials.
+def merge_file(spark: SparkSession, fact: DataFrame, source_file: str, target: str) -> None:
+    """Store one file's trips (as fact rows), replacing what that file brought before.
 
-    Returns the trip dates whose partitions were rewritten.
+    The file also leaves a row without trips, so that a corrected version
+    without any valid trip still replaces the earlier one.
     """
-    return partials.merge_partials(spark, daily_partials(fact, source_file), target, "trip_date", [source_file])
+    seen = spark.createDataFrame([(source_file, 0)], "source_file string, total_trips bigint")
+    rows = daily_partials(fact, source_file).unionByName(seen, allowMissingColumns=True)
+    partials.replace_own(rows, target, "source_file")
 
 
 def build_partials(fact_by_file: dict[str, DataFrame], target: str) -> None:
@@ -83,4 +84,6 @@ def build_partials(fact_by_file: dict[str, DataFrame], target: str) -> None:
     table = parts[0]
     for part in parts[1:]:
         table = table.unionByName(part)
-    table.write.mode("overwrite").partitionBy("trip_date").parquet(target)
+    # Replaces the whole table whatever the session's overwrite mode.
+    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("source_file").parquet(target)

@@ -1,30 +1,21 @@
-"""Mergeable partial aggregates kept per source file, rewritten by partition.
+"""Tables whose partitions each belong to one writer: a source file or a batch.
 
-A partials table holds additive sums keyed by a group and by the file they
-came from (``source_file``), partitioned by a coarse key such as a date.
-Merging new files' partials reads only the partitions they touch, drops those
-files' earlier rows there, adds the new rows and rewrites just those
-partitions with dynamic partition overwrite. Merging the same file twice
-therefore gives the same table, and untouched partitions are never
-rewritten: the basis for idempotent upserts and replay-safe streams.
+A write replaces its own partition and touches no other. If it is stopped
+halfway, even while old files are being swapped for new ones, only rows that the
+same write brings again are missing. Repeating it gives the full table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.session import ensure_checkpoint_dir, is_missing_path
-
-OWNER_COLUMN = "source_file"
+from tripmart.session import is_missing_path
 
 
 def read_partials(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The stored partials with ``schema``'s columns, empty if absent."""
+    """The stored rows with ``schema``'s columns, empty if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
     except AnalysisException as error:
@@ -33,69 +24,12 @@ def read_partials(spark: SparkSession, target: str, schema: T.StructType) -> Dat
         return spark.createDataFrame([], schema)
 
 
-def merge_partials(
-    spark: SparkSession,
-    fresh: DataFrame,
-    target: str,
-    partition_by: str,
-    owners: Sequence[str],
-) -> list:
-    """Replace the rows of ``owners`` with ``fresh`` in the partitions it touches.
-
-    ``fresh`` must hold ``partition_by`` and ``source_file``. Both the fresh
-    rows and the merged rows are checkpointed: the merged rows are read from
-    the partitions being replaced. Returns the touched partition values (one
-    per date, so bounded by the time span).
-    """
-    ensure_checkpoint_dir(spark)
-    fresh = fresh.checkpoint()
-    touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
-    if not touched:
-        return []
-    kept = read_partials(spark, target, fresh.schema).filter(
-        F.col(partition_by).isin(touched) & ~F.col(OWNER_COLUMN).isin(list(owners))
-    )
-    merged = kept.unionByName(fresh).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(target)
-    )
-    return touched
-
-
-def upsert_rows(
-    spark: SparkSession,
-    updates: DataFrame,
-    target: str,
-    keys: Sequence[str],
-    partition_by: str,
-) -> list:
-    """Replace rows of ``target`` whose ``keys`` appear in ``updates`` and add
-    new ones, rewriting only the partitions ``updates`` touches.
-
-    Keys compare NULL-safe. The update rows are complete values (not deltas),
-    so applying the same updates twice gives the same table. Returns the
-    touched partition values.
-    """
-    ensure_checkpoint_dir(spark)
-    fresh = updates.checkpoint()
-    touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
-    if not touched:
-        return []
-    current = read_partials(spark, target, fresh.schema).filter(F.col(partition_by).isin(touched))
-    incoming = fresh.select(*[F.col(k).alias(f"new_{k}") for k in keys])
-    same_key = None
-    for k in keys:
-        cond = F.col(k).eqNullSafe(F.col(f"new_{k}"))
-        same_key = cond if same_key is None else same_key & cond
-    kept = current.join(incoming, same_key, "left_anti")
-    merged = kept.unionByName(fresh).checkpoint()
+def replace_own(rows: DataFrame, target: str, owner: str) -> None:
+    """Write ``rows``, replacing what the owners they name wrote before."""
     (
-        merged.write.mode("overwrite")
+        rows.hint("rebalance")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy(owner)
         .parquet(target)
     )
-    return touched

@@ -11,8 +11,8 @@ column name into the declared raw schema (:func:`conform_to_raw`).
 Exactly once. The stream checkpoint records which files each batch holds,
 and a restarted query replays an unfinished batch with the same files. Every
 sink is written keyed by source file: raw and staged rows into partitions
-``source_file=<name>`` with dynamic partition overwrite, aggregates as
-per-file partial sums merged by partition (:mod:`tripmart.jobs.partials`).
+``source_file=<name>`` with dynamic partition overwrite, daily statistics as
+sums per file, hourly counts per batch (:mod:`tripmart.jobs.partials`).
 A replayed batch therefore replaces its own earlier output and nothing is
 lost or doubled, whenever the query was stopped.
 
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions import trip_date
 from tripmart.jobs import daily as daily_job
 from tripmart.jobs import partials
 from tripmart.jobs.ingest import SOURCE_COLUMN
@@ -57,7 +56,7 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("pickup_location_id", T.IntegerType()),
         T.StructField("trips", T.LongType()),
-        T.StructField("window_date", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -164,12 +163,12 @@ def stream_quarantine(
 ) -> StreamingQuery:
     """Split arriving trips into cleaned staged trips and rejected rows with a reason.
 
-    Each batch's raw rows are checkpointed once and written to both sinks.
+    Each sink reads the batch's files itself, which costs less than a stored copy.
     :func:`read_quarantine` and :func:`read_staged` read them back.
     """
 
     def handle(session: SparkSession, files: dict[str, str]) -> None:
-        raw = _raw_rows(session, files).checkpoint()
+        raw = _raw_rows(session, files)
         _write_by_file(staging.clean_trips(raw, keep=[SOURCE_COLUMN]), staged_sink)
         _write_by_file(staging.rejected_trips(raw), quarantine_sink)
 
@@ -236,7 +235,7 @@ HOURLY_KEYS = ("window_start", "pickup_location_id")
 
 def hourly_zone_counts(trips: DataFrame) -> DataFrame:
     """Valid trips per one-hour pickup window and pickup zone id (streaming or
-    batch): ``window_start, pickup_location_id, trips, window_date``."""
+    batch): ``window_start, pickup_location_id, trips``."""
     valid = trips.filter(
         staging.valid_trip(
             F.col("trip_distance"),
@@ -253,7 +252,6 @@ def hourly_zone_counts(trips: DataFrame) -> DataFrame:
         F.col("window.start").alias("window_start"),
         "pickup_location_id",
         "trips",
-        trip_date("window.start").alias("window_date"),
     )
 
 
@@ -272,8 +270,9 @@ def stream_hourly_zone_pickups(
     trips are never dropped; a late trip updates its own window, however late
     it arrives, and state grows with windows times zones (the time span, not
     the trip count). Each micro-batch emits the windows it changed (update
-    mode) and upserts them into ``sink``, partitioned by window date; a
-    replayed batch re-emits the same totals, so the sink ends the same.
+    mode), and ``sink`` keeps them in a partition of that batch. A replayed
+    batch re-emits the same totals into its own partition. A sink belongs to
+    one ``checkpoint``; :func:`hourly_zone_pickups_table` reads the newest totals.
     """
     trips = (
         spark.readStream.schema(HOURLY_INPUT_SCHEMA)
@@ -283,15 +282,15 @@ def stream_hourly_zone_pickups(
         .parquet(landing)
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        partials.upsert_rows(batch.sparkSession, batch, sink, HOURLY_KEYS, "window_date")
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        partials.replace_own(batch.withColumn("batch_id", F.lit(batch_id)), sink, "batch_id")
 
     writer = (
         hourly_zone_counts(trips)
         .writeStream.queryName("hourly_zone_pickups")
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+        .foreachBatch(keep)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -299,4 +298,5 @@ def stream_hourly_zone_pickups(
 
 def hourly_zone_pickups_table(spark: SparkSession, sink: str) -> DataFrame:
     """``window_start, pickup_location_id, trips`` written by the hourly stream."""
-    return partials.read_partials(spark, sink, HOURLY_SCHEMA).select("window_start", "pickup_location_id", "trips")
+    totals = partials.read_partials(spark, sink, HOURLY_SCHEMA)
+    return totals.groupBy(*HOURLY_KEYS).agg(F.max_by("trips", "batch_id").alias("trips"))
