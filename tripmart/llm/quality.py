@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.logistic import fit_logistic, sigmoid
-from tripmart.session import bounded_broadcast
+from tripmart.session import bounded_broadcast, ensure_checkpoint_dir
 
 SIGNS = np.isin(np.arange(256), list(b"#$%&*+<=>@[]\\^_{|}~"))
 UPPER = np.isin(np.arange(256), list(range(65, 91)))
@@ -124,28 +124,41 @@ def site_rates(scored: DataFrame, host: str, path: str, strength: float = 50.0)
     )
 
 
+def weigh_with_site(scored: DataFrame, rates: DataFrame, host: str, path: str) -> DataFrame:
+    """Add ``quality``: the odds of ``text_score`` times the site's odds against those of all documents."""
+
+    def odds(p: Column) -> Column:
+        return F.log(F.greatest(p, F.lit(1e-9)) / F.greatest(1 - p, F.lit(1e-9)))
+
+    rates = bounded_broadcast(rates.select("site_host", "site_path", "rate", "path_rate"))
+    same = F.col(host).eqNullSafe(F.col("site_host")) & F.col(path).eqNullSafe(F.col("site_path"))
+    own = odds(F.col("text_score"))
+    total = F.coalesce(own + odds(F.col("path_rate")) - odds(F.col("rate")), own)
+    joined = scored.join(rates, same, "left").withColumn("quality", 1 / (1 + F.exp(-total)))
+    return joined.drop("site_host", "site_path", "rate", "path_rate")
+
+
 def with_quality(docs: DataFrame, model: QualityModel, host: str = "source", path: str = "lang") -> DataFrame:
     """Add ``text_score`` and ``quality`` (both 0 to 1) to every row of ``docs``.
 
-    ``quality`` is the classifier's odds times the odds of the document's site
-    against those of all documents. An input column of either name is replaced.
+    Input columns of these names, or named ``site_host``, ``site_path``,
+    ``rate`` or ``path_rate``, are left out. Texts are measured twice, for the
+    sites' records and for the result, rather than stored in between.
     """
-    docs = docs.drop("text_score", "quality", "site_host", "site_path", "path_rate")
+    docs = docs.drop("text_score", "quality", "site_host", "site_path", "rate", "path_rate")
     score = model.score(F.col("text"))
     rates = site_rates(docs.select(host, path, score.alias("score")), host, path)
-    rates = bounded_broadcast(rates.select("site_host", "site_path", "rate", "path_rate"))
-    same = F.col(host).eqNullSafe(F.col("site_host")) & F.col(path).eqNullSafe(F.col("site_path"))
-    def odds(p: Column) -> Column:
-        return F.log(F.greatest(p, F.lit(1e-9)) / F.greatest(1 - p, F.lit(1e-9)))
+    return weigh_with_site(docs.withColumn("text_score", score), rates, host, path)
 
-    total = odds(F.col("text_score")) + odds(F.col("path_rate")) - odds(F.col("rate"))
-    joined = docs.withColumn("text_score", score).join(rates, same, "left")
-    return joined.withColumn("quality", 1 / (1 + F.exp(-F.coalesce(total, odds(F.col("text_score")))))).drop(
-        "site_host", "site_path", "rate", "path_rate"
-    )
 
+def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+    """``doc_id``, ``text_score``, ``quality`` and ``keep`` for every row of ``docs``.
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_score``, ``quality`` and ``keep`` for every row of ``docs``."""
-    scored = with_quality(docs.select("doc_id", "text", "source", "lang"), fit_quality(docs, labels))
-    return scored.select("doc_id", "text_score", "quality", (F.col("quality") >= 0.5).alias("keep"))
+    Each text is measured once: without texts, the scores are small enough to checkpoint.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    score = fit_quality(docs, labels).score(F.col("text"))
+    scored = docs.select("doc_id", host, path, score.alias("text_score")).checkpoint()
+    rates = site_rates(scored.withColumnRenamed("text_score", "score"), host, path)
+    weighed = weigh_with_site(scored, rates, host, path)
+    return weighed.select("doc_id", "text_score", "quality", (F.col("quality") >= 0.5).alias("keep"))
