@@ -230,8 +230,9 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed", "key_id", "key_text")]
     # Where ids repeat, a hash of the text tells their rows apart; elsewhere it would only take room.
+    # It must not be a constant: Spark drops those from join keys, and then shuffles what is already grouped.
     repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    key_text = (F.hash("text") if repeated else F.lit(0)).alias("key_text")
+    key_text = (F.hash("text") if repeated else F.col("doc_id").isNull().cast("int")).alias("key_text")
     keyed = docs.select(row_key()[0], key_text, F.col("text").cast("string").alias("text"), *others)
     paths = repeated_paths(keyed.select("key_id", "key_text", "text"), width)
     spans = paths.groupBy("key_id", "key_text").agg(
