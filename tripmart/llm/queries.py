@@ -93,7 +93,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def without_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality is at least one half."""
     model = quality.fit_quality(docs, table(spark, data_dir, "labels"))
-    return quality.with_quality(docs, model).where("quality >= 0.5").select(*docs.columns)
+    # Whole rows travel in one column, so that no column of theirs clashes with the scores.
+    rows = docs.select("text", "source", "lang", F.struct("*").alias("document"))
+    return quality.with_quality(rows, model).where("quality >= 0.5").select("document.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
