@@ -20,8 +20,9 @@ ANCHOR = 6
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
-STRETCHES = "anchor long, stretch long, key_id long, key_text int, first int, more int, from_id long, from_start int"
-EDGES = "edge long, proof int, key_id long, key_text int, start int, more int, from_id long, from_start int"
+PLACE = "struct<id: long, start: int>"
+STRETCHES = f"anchor long, stretch long, at {PLACE}, key_text int, more int, source {PLACE}"
+EDGES = f"edge long, proof int, at {PLACE}, key_text int, more int, source {PLACE}"
 
 
 def runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +49,12 @@ def stretches_of(hashes: np.ndarray, width: int, size: int) -> tuple[np.ndarray,
     return grams[at[first]], words, first, last
 
 
+def places(ids: np.ndarray, starts: np.ndarray, missing: np.ndarray | None = None) -> pa.StructArray:
+    """Places in the corpus: a document's key and the number of a window in it."""
+    columns = [pa.array(ids, pa.int64()), pa.array(starts.astype(np.int32))]
+    return pa.StructArray.from_arrays(columns, ["id", "start"], mask=None if missing is None else pa.array(missing))
+
+
 def stretch_rows(batches: Iterator[pa.RecordBatch], width: int, size: int) -> Iterator[pa.RecordBatch]:
     """Each distinct stretch of a block once, at its earliest place.
 
@@ -62,7 +69,7 @@ def stretch_rows(batches: Iterator[pa.RecordBatch], width: int, size: int) -> It
             continue
         anchor, words, first, last = (np.concatenate(x) for x in zip(*parts))
         row = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-        yield from placed(table, row, first, last - first, anchor, words, ["anchor", "stretch", "first"])
+        yield from placed(table, row, first, last - first, anchor, words, ["anchor", "stretch"])
 
 
 def placed(table, row, start, more, group, proof, names) -> Iterator[pa.RecordBatch]:
@@ -95,14 +102,12 @@ def placed(table, row, start, more, group, proof, names) -> Iterator[pa.RecordBa
         [
             pa.array(group.view(np.int64)),
             pa.array(proof.view(np.int64).astype(kind)),
-            pa.array(key[begin]),
+            places(key[begin], start[begin]),
             pa.array(table["key_text"].to_numpy()[row[begin]]),
-            pa.array(start[begin].astype(np.int32)),
             pa.array((start[end] + more[end] - start[begin]).astype(np.int32)),
-            pa.array(key[source[begin]], mask=~first_known),
-            pa.array(start[source[begin]].astype(np.int32), mask=~first_known),
+            places(key[source[begin]], start[source[begin]], ~first_known),
         ],
-        [names[0], names[1], "key_id", "key_text", names[2], "more", "from_id", "from_start"],
+        [*names, "at", "key_text", "more", "source"],
     )
 
 
@@ -130,14 +135,14 @@ def edge_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             parts.append((edges[start], proof, start, np.full(len(start), i)))
         if settled:
             row, first, more, from_id, from_start = (np.array(x) for x in zip(*settled))
-            keys = [table[c].to_numpy()[row] for c in ("key_id", "key_text")]
-            spread = mixed(keys[0].view(np.uint64) ^ mixed(first.astype(np.uint64))).view(np.int64)
-            columns = [spread, np.zeros(len(row), np.int32), *keys, first, more, from_id, from_start.astype(np.int32)]
-            names = ["edge", "proof", "key_id", "key_text", "start", "more", "from_id", "from_start"]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            key, key_text = (table[c].to_numpy()[row] for c in ("key_id", "key_text"))
+            spread = mixed(key.view(np.uint64) ^ mixed(first.astype(np.uint64))).view(np.int64)
+            columns = [pa.array(spread), pa.array(np.zeros(len(row), np.int32)), places(key, first), pa.array(key_text)]
+            columns += [pa.array(more.astype(np.int32)), places(from_id, from_start)]
+            yield pa.RecordBatch.from_arrays(columns, ["edge", "proof", "at", "key_text", "more", "source"])
         if parts:
             edge, proof, start, row = (np.concatenate(x) for x in zip(*parts))
-            yield from placed(table, row, start, np.zeros(len(row), np.int64), edge, proof, ["edge", "proof", "start"])
+            yield from placed(table, row, start, np.zeros(len(row), np.int64), edge, proof, ["edge", "proof"])
 
 
 def repeated_paths(texts: DataFrame, width: int = 20) -> DataFrame:
@@ -160,28 +165,36 @@ def repeated_paths(texts: DataFrame, width: int = 20) -> DataFrame:
     """
     size = min(ANCHOR, width)
     stretches = texts.mapInArrow(lambda batches: stretch_rows(batches, width, size), STRETCHES)
-    own = F.struct(F.col("key_id").alias("from_id"), F.col("first").alias("from_start"))
+    # Windows over plain columns: Spark would shuffle a copy of any expression inside them.
     equal, anchor = Window.partitionBy("anchor", "stretch"), Window.partitionBy("anchor")
-    stretches = stretches.withColumn("source", F.min(own).over(equal))
+    stretches = stretches.withColumn("earliest", F.min("at").over(equal))
     branches = F.min("stretch").over(anchor) != F.max("stretch").over(anchor)
-    settled = F.when(F.col("from_id").isNotNull(), F.struct("from_id", "from_start")).when(F.col("source") < own, F.col("source"))
-    stretches = stretches.withColumn("branches", branches).withColumn("source", settled)
+    source = F.coalesce("source", F.when(F.col("earliest") < F.col("at"), F.col("earliest")))
+    stretches = stretches.withColumn("branches", branches).withColumn("source", source)
+    span = F.struct(
+        F.col("at.start").alias("first"), "more", F.col("source.id").alias("from_id"), F.col("source.start").alias("from_start")
+    )
     ranges = (
         stretches.where("source IS NOT NULL OR branches")
+        .select(F.col("at.id").alias("key_id"), "key_text", span.alias("range"))
         .groupBy("key_id", "key_text")
-        .agg(F.collect_list(F.struct("first", "more", "source.from_id", "source.from_start")).alias("ranges"))
+        .agg(F.collect_list("range").alias("ranges"))
     )
     edges = (
         texts.join(ranges, ["key_id", "key_text"])
         .select("key_id", "key_text", "text", "ranges")
         .mapInArrow(lambda batches: edge_rows(batches, width), EDGES)
     )
-    own = F.struct(F.col("key_id").alias("from_id"), F.col("start").alias("from_start"))
-    first = F.min(own).over(Window.partitionBy("edge", "proof"))
-    known = F.when(F.col("from_id").isNotNull(), F.struct("from_id", "from_start")).when(first < own, first)
-    repeated = edges.withColumn("source", known).where("source IS NOT NULL")
-    stop = (F.col("start") + F.col("more") + 1).alias("stop")
-    repeated = repeated.select("key_id", "key_text", "start", stop, "source.from_id", "source.from_start")
+    edges = edges.withColumn("earliest", F.min("at").over(Window.partitionBy("edge", "proof")))
+    repeated = edges.withColumn("source", source).where("source IS NOT NULL")
+    repeated = repeated.select(
+        F.col("at.id").alias("key_id"),
+        "key_text",
+        F.col("at.start").alias("start"),
+        (F.col("at.start") + F.col("more") + 1).alias("stop"),
+        F.col("source.id").alias("from_id"),
+        F.col("source.start").alias("from_start"),
+    )
     order = Window.partitionBy("key_id", "key_text").orderBy("start", "stop")
     shift = F.col("start") - F.col("from_start")
     goes_on = (
