@@ -7,11 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.words import WordHashes, id_of, mixed, multipliers, row_key, window_hashes
+from tripmart.llm.words import NULL_ID, WordHashes, id_of, mixed, multipliers, row_key, window_hashes
 from tripmart.session import ensure_checkpoint_dir
 
 #: Documents on each side of one comparison.
@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, rec
     answers = answers.select("node", "class_key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return signatures.select("key_id", "key_text", "node").join(answers, "node", "left").select(
         id_of().alias("doc_id"),
-        F.when(F.coalesce("class_key", "key_id") != F.lit(-(2**63)), F.coalesce("class_key", "key_id")).alias("class_id"),
+        F.when(F.coalesce("class_key", "key_id") != F.lit(NULL_ID), F.coalesce("class_key", "key_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         "key_id",
         "key_text",
@@ -195,10 +195,10 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float =
     Texts without words stay, fully repeated rows of them once.
     """
     classes = near_duplicates(docs, width, threshold)
-    own = F.coalesce("class_id", F.lit(-(2**63))) == F.col("key_id")
-    kept = classes.where(own & (F.col("n_links") > 0)).groupBy("key_id").agg(F.min("key_text").alias("key_text"))
-    kept = kept.union(classes.where("n_links = 0").select("key_id", "key_text").distinct())
-    kept = kept.select(F.col("key_id").alias("kept_id"), F.col("key_text").alias("kept_text")).distinct()
-    key_id, key_text = row_key()
-    same = (key_id == F.col("kept_id")) & (key_text == F.col("kept_text"))
-    return docs.join(kept, same).drop("kept_id", "kept_text").dropDuplicates(["doc_id", "text"])
+    own = F.coalesce("class_id", F.lit(NULL_ID)) == F.col("key_id")
+    linked = classes.where(own | (F.col("n_links") == 0)).groupBy("key_id", "key_text").agg(F.max(F.col("n_links") > 0).alias("linked"))
+    first = F.min(F.when(F.col("linked"), F.col("key_text"))).over(Window.partitionBy("key_id"))
+    kept = linked.withColumn("first", first).where("NOT linked OR key_text = first").select("key_id", "key_text")
+    # Whole rows travel in one column, and copies go where the join has put them: texts are shuffled once.
+    rows = docs.select(*row_key(), F.struct("*").alias("document"))
+    return rows.join(kept, ["key_id", "key_text"]).dropDuplicates(["key_id", "key_text"]).select("document.*")
