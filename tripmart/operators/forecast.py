@@ -12,10 +12,13 @@ time span.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import trip_date
+from tripmart.functions import ntz_literal, trip_date
+from tripmart.session import ensure_checkpoint_dir
 
 
 def daily_counts(fact: DataFrame) -> DataFrame:
@@ -50,3 +53,43 @@ def volume_forecast(
         .otherwise("ok")
     )
     return with_history.withColumn("ratio", ratio).withColumn("status", status)
+
+
+def zone_demand_forecast(staged: DataFrame, start: dt.datetime, hours: int = 336, weeks: int = 8) -> DataFrame:
+    """Expected pickups per zone id and hour from ``start`` on, next to the actual ones.
+
+    The forecast is the mean over the ``weeks`` weeks before ``start`` of the
+    same zone, weekday and hour; weeks without such a pickup count as 0. Every
+    zone id with a trip before ``start`` gets ``hours`` rows. Gives
+    ``pickup_location_id, forecast_hour, actual_trips, forecast_trips``.
+    """
+    epoch = dt.datetime(1970, 1, 1)
+    first = int((start - epoch).total_seconds()) // 3600
+    hour = F.unix_date(trip_date("pickup_datetime")).cast("long") * 24 + F.hour("pickup_datetime")
+    ensure_checkpoint_dir(staged.sparkSession)
+    demand = (
+        staged.where("pickup_location_id IS NOT NULL")
+        .groupBy("pickup_location_id", hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .checkpoint()
+    )
+    history = demand.where(F.col("hour") < first)
+    slot = F.pmod("hour", F.lit(7 * 24))
+    usual = (
+        history.where(F.col("hour") >= first - weeks * 7 * 24)
+        .groupBy("pickup_location_id", slot.alias("slot"))
+        .agg((F.sum("trips") / weeks).alias("usual"))
+    )
+    ahead = F.explode(F.sequence(F.lit(first), F.lit(first + hours - 1))).alias("hour")
+    grid = history.select("pickup_location_id").distinct().select("pickup_location_id", ahead)
+    return (
+        grid.withColumn("slot", slot)
+        .join(usual, ["pickup_location_id", "slot"], "left")
+        .join(demand, ["pickup_location_id", "hour"], "left")
+        .select(
+            "pickup_location_id",
+            F.timestamp_add("HOUR", F.col("hour").cast("int"), ntz_literal(epoch)).alias("forecast_hour"),
+            F.coalesce("trips", F.lit(0)).cast("long").alias("actual_trips"),
+            F.coalesce("usual", F.lit(0.0)).alias("forecast_trips"),
+        )
+    )

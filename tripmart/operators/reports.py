@@ -9,10 +9,12 @@ time span, never by the trip count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import exact_mean, payment_label, pickup_hour, round_cents, trip_date
+from tripmart.functions import exact_mean, minutes_crossed, payment_label, pickup_hour, round_cents, speed_mph, trip_date
 from tripmart.session import broadcast_within
 
 
@@ -231,3 +233,61 @@ def hourly_speed_profile(fact: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_hour")
     )
+
+
+def zone_hour_speed_profile(zone_rows: DataFrame) -> DataFrame:
+    """Per zone and pickup hour: trips and the mean of the finite speeds.
+
+    Trips inside one clock minute have no finite speed; they count as trips only.
+    """
+    minutes = minutes_crossed("pickup_datetime", "dropoff_datetime")
+    return zone_rows.groupBy("pickup_zone", pickup_hour("pickup_datetime").alias("pickup_hour")).agg(
+        _count().alias("total_trips"),
+        F.avg(speed_mph("trip_distance", minutes, on_zero="null")).alias("avg_speed_mph"),
+    )
+
+
+def monthly_zone_share(zone_rows: DataFrame) -> DataFrame:
+    """Per calendar month of pickup and zone: trips, revenue and their share of the month in percent."""
+    totals = zone_rows.groupBy(F.trunc(trip_date("pickup_datetime"), "month").alias("trip_month"), "pickup_zone").agg(
+        _count().alias("total_trips"), F.sum("total_amount").alias("total_revenue")
+    )
+    month = Window.partitionBy("trip_month")
+    return totals.withColumns(
+        {
+            "trip_share": F.col("total_trips") * 100 / F.sum("total_trips").over(month),
+            "revenue_share": F.col("total_revenue") * 100 / F.sum("total_revenue").over(month),
+        }
+    )
+
+
+def dashboard(fact_slice: DataFrame) -> DataFrame:
+    """All five dashboard reports over one zone slice, as rows told apart by ``report``.
+
+    Columns: ``report, trip_date, pickup_zone, pickup_hour, payment_method,
+    total_trips, total_revenue, avg_fare``; those a report lacks are NULL.
+    """
+    reports = {
+        "kpis": kpi_summary(fact_slice),
+        "daily_trend": daily_trend(fact_slice, with_avg=False),
+        "top_zones": top_zones(fact_slice),
+        "heatmap": demand_heatmap(fact_slice),
+        "payments": payment_counts(fact_slice),
+    }
+    types = {
+        "trip_date": "date",
+        "pickup_zone": "string",
+        "pickup_hour": "long",
+        "payment_method": "string",
+        "total_trips": "long",
+        "total_revenue": "double",
+        "avg_fare": "double",
+    }
+    parts = [
+        report.select(
+            F.lit(name).alias("report"),
+            *[(F.col(c) if c in report.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()],
+        )
+        for name, report in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -13,12 +13,14 @@ from tripmart.jobs import daily as daily_job
 from tripmart.jobs import ingest as ingest_job
 from tripmart.jobs import marts as marts_job
 from tripmart.jobs import monitoring as monitoring_job
-from tripmart.operators import late_data, staging
+from tripmart.operators import late_data, reports, staging
 from tripmart.operators.enrich import enrich_trips
 from tripmart.plans.checks import BASELINE_SQL, MONITOR_AS_OF
 from tripmart.plans.model import (
     MODEL_SQL,
     MONTHLY_TRIP_TABLES,
+    PAYMENT_LABEL_SQL,
+    MartModel,
     TripModel,
     monthly_trip_files,
     table_path,
@@ -194,3 +196,26 @@ def upsert_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_DAILY_STATS_SQL = MODEL_SQL + "SELECT * FROM daily"
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the marts, then serve the dashboard's opening view from them alone."""
+    model = TripModel.from_tables(spark, data_dir)
+    warehouse = new_run_dir(spark, "dashboard")
+    marts_job.build_marts(spark, model.raw, model.zones, warehouse)
+    return reports.dashboard(MartModel.from_warehouse(spark, warehouse).zone_rows)
+
+
+REFRESH_DASHBOARD_SQL = (
+    MODEL_SQL
+    + f"""SELECT 'kpis' AS report, CAST(NULL AS DATE) AS trip_date, CAST(NULL AS VARCHAR) AS pickup_zone,
+       CAST(NULL AS BIGINT) AS pickup_hour, CAST(NULL AS VARCHAR) AS payment_method, count(*) AS total_trips,
+       sum(total_amount) AS total_revenue,
+       round(avg(CAST(total_amount AS DECIMAL(38,10))) * 100) / 100 AS avg_fare FROM zslice
+UNION ALL SELECT 'daily_trend', trip_date, NULL, NULL, NULL, count(*), sum(total_amount), NULL FROM zslice GROUP BY trip_date
+UNION ALL SELECT * FROM (
+  SELECT 'top_zones', NULL, pickup_zone, NULL, NULL, count(*), sum(total_amount), NULL FROM zslice GROUP BY pickup_zone
+  ORDER BY sum(CAST(total_amount AS DECIMAL(28,10))) DESC, pickup_zone ASC NULLS LAST LIMIT 10)
+UNION ALL SELECT 'heatmap', NULL, pickup_zone, pickup_hour, NULL, count(*), NULL, NULL FROM zslice GROUP BY pickup_zone, pickup_hour
+UNION ALL SELECT 'payments', NULL, NULL, NULL, {PAYMENT_LABEL_SQL}, count(*), NULL, NULL FROM zslice GROUP BY 5"""
+)

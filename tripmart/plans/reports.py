@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import enrich, filters, sketches, staging
+from tripmart.operators import enrich, filters, flows, forecast, sketches, staging
 from tripmart.operators import reports as ops
-from tripmart.plans.model import MODEL_SQL, PAYMENT_LABEL_SQL, TripModel
+from tripmart.plans.model import MODEL_SQL, PAYMENT_LABEL_SQL, TripModel, monthly_trip_files
+from tripmart.sources import union_trip_files
 
 # Date range and zone list of the fixed dashboard view the filtered reports answer.
 REPORT_START = dt.date(2023, 2, 1)
@@ -27,6 +28,11 @@ def _model(spark: SparkSession, data_dir: str) -> TripModel:
     return TripModel.from_tables(spark, data_dir)
 
 
+def _valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips alone, for queries that need no zone lookup."""
+    return staging.clean_trips(union_trip_files(spark, monthly_trip_files(data_dir)))
+
+
 # Staging and marts ---------------------------------------------------------
 
 
@@ -40,7 +46,7 @@ TYPE_RAW_TRIPS_SQL = MODEL_SQL + "SELECT * FROM typed"
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips: typed, renamed, positive distance and total, pickup before dropoff."""
-    return _model(spark, data_dir).staged
+    return _valid_trips(spark, data_dir)
 
 
 STAGE_TRIPS_SQL = MODEL_SQL + "SELECT * FROM stg"
@@ -435,3 +441,87 @@ def approx_daily_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct pickup-dropoff zone pairs per pickup date."""
     return sketches.daily_distinct_routes(_model(spark, data_dir).staged)
+
+
+# Zones over time, and trips between zones ----------------------------------
+
+# First hour of the demand forecast; everything earlier is its history.
+FORECAST_START = dt.datetime(2023, 3, 17)
+
+
+def zone_hour_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean finite speed per pickup zone and hour of day."""
+    return ops.zone_hour_speed_profile(_model(spark, data_dir).zone_rows)
+
+
+ZONE_HOUR_SPEED_PROFILE_SQL = (
+    MODEL_SQL
+    + """SELECT pickup_zone, pickup_hour, count(*) AS total_trips,
+       avg(avg_speed_mph) FILTER (WHERE trip_duration_min > 0) AS avg_speed_mph
+FROM zslice GROUP BY 1, 2"""
+)
+
+
+def monthly_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's share of a calendar month's trips and revenue."""
+    return ops.monthly_zone_share(_model(spark, data_dir).zone_rows)
+
+
+MONTHLY_ZONE_SHARE_SQL = (
+    MODEL_SQL
+    + """SELECT CAST(date_trunc('month', trip_date) AS DATE) AS trip_month, pickup_zone,
+       count(*) AS total_trips, sum(total_amount) AS total_revenue,
+       count(*) * 100.0::DOUBLE / sum(count(*)) OVER m AS trip_share,
+       sum(total_amount) * 100 / sum(sum(total_amount)) OVER m AS revenue_share
+FROM zslice GROUP BY 1, 2 WINDOW m AS (PARTITION BY CAST(date_trunc('month', trip_date) AS DATE))"""
+)
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean distance and median minutes per pickup and dropoff id."""
+    return flows.route_travel_times(_valid_trips(spark, data_dir))
+
+
+ROUTE_TRAVEL_TIMES_SQL = (
+    MODEL_SQL
+    + """SELECT pickup_location_id, dropoff_location_id, count(*) AS total_trips, sum(total_amount) AS total_revenue,
+       avg(trip_distance) AS avg_distance,
+       median(date_diff('minute', pickup_datetime, dropoff_datetime)) AS median_duration_min
+FROM stg GROUP BY 1, 2"""
+)
+
+
+def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and their difference per zone id and hour of day."""
+    return flows.zone_flow_balance(_valid_trips(spark, data_dir))
+
+
+ZONE_FLOW_BALANCE_SQL = (
+    MODEL_SQL
+    + """, ends AS (
+  SELECT pickup_location_id AS location_id, hour(pickup_datetime) AS hour_of_day, 1 AS d, 0 AS a FROM stg
+  UNION ALL SELECT dropoff_location_id, hour(dropoff_datetime), 0, 1 FROM stg)
+SELECT location_id, hour_of_day, sum(d) AS departures, sum(a) AS arrivals, sum(a) - sum(d) AS net_arrivals
+FROM ends GROUP BY 1, 2"""
+)
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once on each pickup date, and when."""
+    return flows.peak_trips_under_way(_valid_trips(spark, data_dir))
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = (
+    MODEL_SQL
+    + """, starts AS (SELECT DISTINCT pickup_datetime AS t FROM stg),
+begun AS (SELECT t, (SELECT count(*) FROM stg WHERE pickup_datetime <= t) AS n FROM starts),
+ended AS (SELECT t, (SELECT count(*) FROM stg WHERE dropoff_datetime <= t) AS n FROM starts),
+way AS (SELECT b.t, b.n - e.n AS n FROM begun b JOIN ended e ON b.t = e.t)
+SELECT CAST(t AS DATE) AS trip_date, max(n) AS peak_trips, arg_max(t, (n, -epoch_us(t))) AS peak_at
+FROM way GROUP BY 1"""
+)
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and actual pickups per zone id and hour for two weeks from 2023-03-17."""
+    return forecast.zone_demand_forecast(_valid_trips(spark, data_dir), FORECAST_START)
