@@ -45,3 +45,35 @@ def test_ingest_command(spark, tmp_path, capsys):
         main(["ingest", "--data", folder, "--target", target])
     assert main(["ingest", "--data", folder, "--target", target, "--mode", "overwrite"]) == 0
     assert read_raw_table(spark, target).count() == rows
+
+
+def test_any_month_reaches_the_marts_through_the_raw_table(spark, tmp_path, capsys):
+    from tests.test_sources import _BASE, drifted, write_file
+    from tripmart.jobs.marts import read_fact
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    write_file(folder / "yellow_trips_2023_01.parquet", _BASE)
+    write_file(folder / "yellow_trips_2023_04.parquet", drifted(_BASE))
+    write_file(folder / "green_trips_2023_01.parquet", {"other": _BASE["extra"]})
+    seed = tmp_path / "zones.csv"
+    seed.write_text('"LocationID","Borough","Zone","service_zone"\r\n140,"East"," HARBOUR gate",N/A\r\n', newline="")
+    raw, marts = str(tmp_path / "raw"), str(tmp_path / "warehouse")
+    assert main(["ingest", "--data", str(folder), "--target", raw]) == 0
+    assert main(["marts", "--raw", raw, "--zones", str(seed), "--warehouse", marts]) == 1
+    zones = [r.pickup_zone for r in read_fact(spark, f"{marts}/fct_trips").collect()]
+    assert sorted(zones, key=str) == ["Harbour gate", "Harbour gate", None, None]
+    capsys.readouterr()
+    assert main(["dashboard", "--warehouse", marts]) == 0
+    assert "Harbour gate" in capsys.readouterr().out
+
+
+def test_queries_open_only_the_tables_they_need(spark, tmp_path):
+    import shutil
+
+    for name in ("taxi_zones", "yellow_trips_2023_01", "yellow_trips_2023_02", "yellow_trips_2023_03"):
+        target = tmp_path / ("zones" if name == "taxi_zones" else "trips")
+        target.mkdir(exist_ok=True)
+        shutil.copy(os.path.join(table_dir("sf0.001"), f"{name}.parquet"), target)
+    assert reports.stage_zones(spark, str(tmp_path / "zones")).count() > 0
+    assert reports.stage_trips(spark, str(tmp_path / "trips")).count() > 0

@@ -4,6 +4,7 @@ session time zone or on the number of shuffle partitions."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, table_dir
 from tripmart.functions import minutes_crossed, sentence_case
-from tripmart.operators import reports
+from tripmart.operators import quality, reports
 from tripmart.plans import checks
 from tripmart.plans import reports as plan_reports
 from tripmart.plans.model import TripModel
@@ -105,13 +106,11 @@ def test_minutes_crossed_matches_wall_clock_arithmetic(spark, pairs):
     assert got == [_minutes(a, b) for a, b in pairs]
 
 
-def test_repeated_rows_same_with_and_without_hash_prefilter(model):
-    from tripmart.operators import quality
+def test_repeated_rows_are_those_a_counter_finds(model):
+    counts = Counter(tuple(row) for row in model.raw.collect())
+    found = {tuple(row)[:-1]: row.copies for row in quality.repeated_rows(model.raw).collect()}
+    assert found and found == {row: n for row, n in counts.items() if n > 1}
 
-    with_prefilter = quality.repeated_rows(model.raw).collect()
-    direct = quality.repeated_rows(model.raw, max_candidates=0).collect()
-    assert_same_rows(with_prefilter, direct)
-    assert all(r.copies > 1 for r in direct)
 
 
 def test_hourly_windows_ignore_time_zone(spark, model):

@@ -2,11 +2,14 @@
 
 Commands:
 
-- ``ingest --data DIR --target PATH [--mode errorifexists|overwrite|append]``:
-  validate the monthly trip files of DIR, load them, print the load report.
-- ``marts --data DIR --warehouse PATH``: build fct_trips, dim_zones and
-  agg_daily_stats below PATH and print the data checks; exits 1 when a check
-  fails (the tables stay written).
+- ``ingest --data DIR --target PATH [--pattern GLOB] [--mode errorifexists|overwrite|append]``:
+  validate every trip file of DIR that fits the pattern, load them, print the
+  load report.
+- ``marts --raw PATH --zones FILE --warehouse PATH``: build fct_trips, dim_zones
+  and agg_daily_stats from the ingested raw table and the zone lookup (CSV seed
+  or Parquet) and print the data checks; exits 1 when a check fails (the tables
+  stay written). ``--data DIR`` reads all trip files and the lookup of DIR instead.
+- ``dashboard --warehouse PATH``: print the dashboard reports from the marts.
 - ``monitor --warehouse PATH --as-of "YYYY-MM-DD HH:MM:SS" --summary PATH``:
   run the monitors on the written fact, write the daily summary CSV and print
   fired alerts; exits 2 on an empty fact.
@@ -24,9 +27,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripmart.jobs import ingest, marts, monitoring
+from tripmart.jobs import ingest, marts, monitoring, warehouse
+from tripmart.operators.reports import dashboard
 from tripmart.plans import checks, jobs, reports, requests
-from tripmart.plans.model import TripModel, monthly_trip_files
+from tripmart.plans.model import ZONE_TABLE, MartModel, table_path
+from tripmart.sources import trip_files_in, union_trip_files
 
 _QUERY_MODULES = (reports, checks, requests, jobs)
 
@@ -46,10 +51,16 @@ def main(argv: list[str] | None = None) -> int:
     load = commands.add_parser("ingest")
     load.add_argument("--data", required=True)
     load.add_argument("--target", required=True)
+    load.add_argument("--pattern", default="yellow_trips_*.parquet")
     load.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
     build = commands.add_parser("marts")
-    build.add_argument("--data", required=True)
+    source = build.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data")
+    source.add_argument("--raw")
+    build.add_argument("--zones")
     build.add_argument("--warehouse", required=True)
+    view = commands.add_parser("dashboard")
+    view.add_argument("--warehouse", required=True)
     watch = commands.add_parser("monitor")
     watch.add_argument("--warehouse", required=True)
     watch.add_argument("--as-of", required=True)
@@ -59,17 +70,23 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--data", required=True)
     report.add_argument("--output")
     args = parser.parse_args(argv)
+    if args.command == "marts" and args.raw and not args.zones:
+        parser.error("--raw needs --zones")
 
     spark = SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()
     if args.command == "ingest":
-        ingest.ingest(spark, monthly_trip_files(args.data), args.target, args.mode).show(truncate=False)
+        ingest.ingest(spark, trip_files_in(spark, args.data, args.pattern), args.target, args.mode).show(truncate=False)
         return 0
     if args.command == "marts":
-        model = TripModel.from_tables(spark, args.data)
-        result = marts.build_marts(spark, model.raw, model.zones, args.warehouse).collect()
+        raw = ingest.read_raw_table(spark, args.raw) if args.raw else union_trip_files(spark, trip_files_in(spark, args.data))
+        zones = warehouse.read_zones(spark, args.zones or table_path(args.data, ZONE_TABLE))
+        result = marts.build_marts(spark, raw, zones, args.warehouse).collect()
         for row in result:
             print(f"{row.model}.{row.column} {row.check}: {row.failures} failing, passed={row.passed}")
         return 0 if all(row.passed for row in result) else 1
+    if args.command == "dashboard":
+        dashboard(MartModel.from_warehouse(spark, args.warehouse).zone_rows).show(10_000, truncate=False)
+        return 0
     if args.command == "monitor":
         fact = marts.read_fact(spark, f"{args.warehouse}/fct_trips")
         try:

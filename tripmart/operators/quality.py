@@ -120,56 +120,13 @@ def orphan_dropoffs(fact: DataFrame) -> DataFrame:
     )
 
 
-def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None, max_candidates: int = 2_000_000) -> DataFrame:
+def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows occurring two or more times, with ``copies``; NULLs compare equal.
 
-    Two phases keep the shuffle small. First only a 64-bit hash of each row is
-    counted, which finds every repeated row (equal rows hash alike) plus
-    rare collisions. If the repeated hashes are few enough to broadcast
-    (checked), the rows carrying them are picked out without a shuffle and
-    grouped exactly by all columns, which drops the collisions. Otherwise the
-    rows are grouped by all columns directly. Either way partial aggregation
-    collapses copies inside each task first, so one row repeated across a
-    third of the table stays cheap.
+    One scan and one shuffle. Copies collapse inside each task first, so a row
+    repeated across a third of the table stays cheap.
     """
-    cols = list(columns or df.columns)
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    repeated_hashes = (
-        df.select(row_hash.alias("row_hash"))
-        .groupBy("row_hash")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select("row_hash")
-    )
-    if repeated_hashes.limit(max_candidates + 1).count() <= max_candidates:
-        candidates = df.withColumn("row_hash", row_hash).join(
-            F.broadcast(repeated_hashes), "row_hash", "left_semi"
-        )
-    else:
-        candidates = df
-    return (
-        candidates.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
-
-
-def check_counts(checks: Sequence[tuple[str, str, str, DataFrame]]) -> DataFrame:
-    """``model, column, check, failures, passed`` from (model, column, check,
-    failing rows) tuples; each failure frame is counted in its own job stage."""
-    parts = [
-        failing.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column"),
-            F.lit(check).alias("check"),
-            "failures",
-        )
-        for model, column, check, failing in checks
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.withColumn("passed", F.col("failures") == 0)
+    return df.groupBy(*(columns or df.columns)).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def not_null_counts(model: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import forecast, monitors, quality
-from tripmart.plans.model import MODEL_SQL, ZONE_TABLE, TripModel, table_path
+from tripmart.operators import forecast, monitors, quality, staging
+from tripmart.plans.model import MODEL_SQL, ZONE_TABLE, TripModel, raw_trips, table_path
 from tripmart.sources import read_zone_table
 
 # Clock time the monitors measure staleness against.
@@ -20,7 +20,7 @@ def _model(spark: SparkSession, data_dir: str) -> TripModel:
 
 def missing_required_trip_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged trips lacking a required time or zone id, one row per missing column."""
-    return quality.missing_required_fields(_model(spark, data_dir).staged)
+    return quality.missing_required_fields(staging.clean_trips(raw_trips(spark, data_dir)))
 
 
 MISSING_REQUIRED_TRIP_FIELDS_SQL = MODEL_SQL + "\nUNION ALL\n".join(
@@ -55,7 +55,7 @@ GROUP BY 1"""
 
 def repeated_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trip records found more than once across the monthly files."""
-    return quality.repeated_rows(_model(spark, data_dir).raw)
+    return quality.repeated_rows(raw_trips(spark, data_dir))
 
 
 REPEATED_TRIP_ROWS_SQL = MODEL_SQL + "SELECT *, count(*) AS copies FROM raw GROUP BY ALL HAVING count(*) > 1"

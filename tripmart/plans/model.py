@@ -38,6 +38,16 @@ def monthly_trip_files(data_dir: str, tables: tuple[str, ...] = MONTHLY_TRIP_TAB
     return {name: table_path(data_dir, name) for name in tables}
 
 
+def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trip files as raw trips, for queries that need no zone lookup."""
+    return union_trip_files(spark, monthly_trip_files(data_dir))
+
+
+def raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup alone."""
+    return read_zone_table(spark, table_path(data_dir, ZONE_TABLE))
+
+
 @dataclass
 class TripModel:
     """Raw trips and zones, and every relation derived from them."""

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import enrich, filters, flows, forecast, sketches, staging
 from tripmart.operators import reports as ops
-from tripmart.plans.model import MODEL_SQL, PAYMENT_LABEL_SQL, TripModel, monthly_trip_files
-from tripmart.sources import union_trip_files
+from tripmart.plans.model import MODEL_SQL, PAYMENT_LABEL_SQL, TripModel, raw_trips, raw_zones
 
 # Date range and zone list of the fixed dashboard view the filtered reports answer.
 REPORT_START = dt.date(2023, 2, 1)
@@ -30,7 +29,7 @@ def _model(spark: SparkSession, data_dir: str) -> TripModel:
 
 def _valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged trips alone, for queries that need no zone lookup."""
-    return staging.clean_trips(union_trip_files(spark, monthly_trip_files(data_dir)))
+    return staging.clean_trips(raw_trips(spark, data_dir))
 
 
 # Staging and marts ---------------------------------------------------------
@@ -38,7 +37,7 @@ def _valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip with staged names and types; nothing dropped."""
-    return staging.type_trips(_model(spark, data_dir).raw)
+    return staging.type_trips(raw_trips(spark, data_dir))
 
 
 TYPE_RAW_TRIPS_SQL = MODEL_SQL + "SELECT * FROM typed"
@@ -54,7 +53,7 @@ STAGE_TRIPS_SQL = MODEL_SQL + "SELECT * FROM stg"
 
 def stage_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone lookup rows with an id, typed, with sentence-case zone names."""
-    return _model(spark, data_dir).staged_zones
+    return staging.clean_zones(raw_zones(spark, data_dir))
 
 
 STAGE_ZONES_SQL = MODEL_SQL + "SELECT * FROM zones"
@@ -86,7 +85,7 @@ BUILD_DAILY_STATS_SQL = MODEL_SQL + "SELECT * FROM daily"
 
 def rejected_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips that cleaning drops, each with the first failing reason."""
-    return staging.rejected_trips(_model(spark, data_dir).raw)
+    return staging.rejected_trips(raw_trips(spark, data_dir))
 
 
 REJECTED_TRIP_ROWS_SQL = (
@@ -440,7 +439,7 @@ def approx_daily_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct pickup-dropoff zone pairs per pickup date."""
-    return sketches.daily_distinct_routes(_model(spark, data_dir).staged)
+    return sketches.daily_distinct_routes(_valid_trips(spark, data_dir))
 
 
 # Zones over time, and trips between zones ----------------------------------

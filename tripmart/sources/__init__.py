@@ -6,6 +6,7 @@ from tripmart.sources.trip_files import (
     file_column_names,
     normalize_columns,
     read_trip_file,
+    trip_files_in,
     union_trip_files,
     validate_trip_files,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "read_requests",
     "read_trip_file",
     "read_zone_table",
+    "trip_files_in",
     "union_trip_files",
     "validate_trip_files",
 ]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,18 @@ def union_trip_files(
     return result
 
 
+def trip_files_in(spark: SparkSession, folder: str, pattern: str = "yellow_trips_*.parquet") -> dict[str, str]:
+    """Name (without ending) to path of every trip file in ``folder`` that fits ``pattern``, by name.
+
+    Spark lists the folder, so it may lie in any store that Spark reads. A table
+    written as a folder of part files counts as one file.
+    """
+    root = folder.rstrip("/")
+    found = spark.read.format("binaryFile").load(f"{root}/{pattern}").select("path").collect()
+    names = {next(part for part in row.path.split("/") if fnmatch(part, pattern)) for row in found}
+    return {name.rsplit(".", 1)[0]: f"{root}/{name}" for name in sorted(names)}
+
+
 def validate_trip_files(
     spark: SparkSession,
     files: Mapping[str, str] | Iterable[str],
