@@ -101,8 +101,10 @@ def test_aggregates_survive_a_stop_between_removing_old_files_and_adding_new_one
     zones = read_zone_table(spark, table_path(folder, "taxi_zones"))
     landing, daily, hourly = (str(tmp_path / x) for x in ("landing", "daily", "hourly"))
     c1, c2 = str(tmp_path / "c1"), str(tmp_path / "c2")
-    for path in monthly_trip_files(folder).values():
+    for hour, path in enumerate(monthly_trip_files(folder).values()):
         land(path, landing)
+        # Distinct times, so that March is surely the last batch.
+        os.utime(os.path.join(landing, os.path.basename(path)), (1_700_000_000 + 3600 * hour,) * 2)
 
     def run():
         file_stream.stream_daily_stats(spark, landing, zones, daily, c1).awaitTermination()
