@@ -22,7 +22,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; returns the packed pieces.
+    """Apply all stages to the documents of ``sf_dir``; returns the packed pieces with their token ids.
 
     Each stage's result is written as Parquet below the session's shared
     folder and read again, so a lost executor never repeats earlier stages.

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -90,6 +91,21 @@ def test_packing_is_gapless_and_near_the_bound(docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids_of_every_text(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoder = packing.byte_pair_encoder(path)
+    unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).repartition(3).localCheckpoint()
+    packed = packing.pack_documents(unique, path, capacity=256).localCheckpoint()
+    rows = packed.orderBy("doc_id", "piece").collect()
+    ids = {}
+    for r in rows:
+        assert len(r.ids) == r.length and r.start == len(ids.setdefault(r.doc_id, []))
+        ids[r.doc_id] += r.ids
+    assert ids == {r.doc_id: [*encoder.encode(r.text or "", allowed_special="all"), 2] for r in unique.collect()}
+    sums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.with_checksums(packed).collect()}
+    assert sums == {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows}
+
+
 def test_fast_encoder_gives_the_vocabulary_files_ids():
     from tokenizers import Tokenizer
 

@@ -11,16 +11,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.session import ensure_checkpoint_dir
+from tripmart.session import bounded_broadcast, ensure_checkpoint_dir, new_run_dir
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids"]
 
 
 def byte_pair_encoder(path: str) -> tiktoken.Encoding:
@@ -44,19 +46,18 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
         encoder = byte_pair_encoder(vocabulary)
         for batch in batches:
             rows: list[tuple] = []
+            tokens = [np.zeros(0, np.int32)]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 text = text.as_py() or ""
-                ids = np.append(np.asarray(encoder.encode(text, allowed_special="all"), "<u4"), np.uint32(end_id))
+                ids = np.append(np.asarray(encoder.encode(text, allowed_special="all"), np.int32), np.int32(end_id))
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                rows += [
-                    (doc_id, i, a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes()))
-                    for i, (a, b) in enumerate(zip(edges, edges[1:]))
-                ]
-            columns = list(zip(*rows)) or [()] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids_crc32"]
-            )
+                rows += [(doc_id, i, a, b - a) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                tokens.append(ids)
+            columns = list(zip(*rows)) or [()] * 4
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+            ends = np.cumsum([0, *columns[3]], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types)), ids], PIECE_COLUMNS)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
@@ -171,14 +172,31 @@ def complete_bins(
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to each piece, using few sequences.
 
-    Only the histogram of lengths (at most ``capacity`` rows) reaches the
-    driver. The pieces of one length are numbered in parallel: they are dealt
-    into buckets, numbered there, and shifted by the sizes of earlier buckets.
+    The pieces are written once, each numbered among those of its length in
+    its task; they are never shuffled. Only the histogram of lengths (at most
+    ``capacity`` rows) reaches the driver. The counts of earlier tasks turn the
+    numbers into places among all pieces of a length.
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
-    pieces = pieces.checkpoint()
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            length = batch["length"].to_numpy()
+            nth = np.zeros(len(length), np.int64)
+            for x in np.unique(length).tolist():
+                rows = np.flatnonzero(length == x)
+                nth[rows] = seen[x] + np.arange(len(rows))
+                seen[x] += len(rows)
+            columns = [*(batch[c] for c in PIECE_COLUMNS), pa.array(np.full(len(length), task, np.int64)), pa.array(nth)]
+            yield pa.RecordBatch.from_arrays(columns, [*PIECE_COLUMNS, "task", "nth"])
+
+    folder = new_run_dir(spark, "pieces")
+    pieces.select(*PIECE_COLUMNS).mapInArrow(numbered, PIECES + ", task long, nth long").write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    sizes = pieces.groupBy("length", "task").count().checkpoint()
+    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     slots: dict[int, list[tuple[int, int, int]]] = {}
     base = 0
     for sequence, times in complete_bins(counts, capacity):
@@ -192,16 +210,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         times, bases, offsets = np.array(own, np.int64).T
         tables[length] = (np.cumsum(times) - times, bases, offsets)
 
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets)))
-    sizes = dealt.groupBy("length", "bucket").count()
-    earlier = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("length", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    order = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "start", "ids_crc32")
-    ranked = dealt.withColumn("place", F.row_number().over(order) - 1).join(sizes, ["length", "bucket"])
-    ranked = ranked.select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("place")).alias("place")
-    )
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    ranked = pieces.join(bounded_broadcast(sizes), ["length", "task"])
+    ranked = ranked.select(*PIECE_COLUMNS, (F.col("before") + F.col("nth")).alias("place"))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,11 +224,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
                 starts, bases, offsets = tables[int(x)]
                 k = np.searchsorted(starts, place[rows], "right") - 1
                 sequence[rows], offset[rows] = bases[k] + place[rows] - starts[k], offsets[k]
-            columns = [batch[c] for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(sequence), pa.array(offset)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
-            )
+            columns = [*(batch[c] for c in PIECE_COLUMNS), pa.array(sequence), pa.array(offset)]
+            yield pa.RecordBatch.from_arrays(columns, [*PIECE_COLUMNS, "sequence_id", "offset"])
 
     return ranked.mapInArrow(placed, PIECES + ", sequence_id long, offset long")
 
@@ -224,6 +233,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` and pack them; one row per piece.
 
-    An empty table gives no rows. Other columns of ``docs`` are ignored.
+    Each row holds its piece's token ``ids``; those of a ``sequence_id``, joined
+    by ``offset``, are one training sequence. An empty table gives no rows.
+    Other columns of ``docs`` are ignored.
     """
     return pack_pieces(tokenized_pieces(docs, vocabulary, capacity, end_id), capacity)
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, of the ids as little-endian 32-bit numbers, in place of ``ids``."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch["ids"].offsets.to_numpy()
+            ids = batch["ids"].values.to_numpy().astype("<u4", copy=False)
+            sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", sums)
+
+    columns = PIECES.replace("ids array<int>", "ids_crc32 long")
+    return packed.mapInArrow(summed, columns + ", sequence_id long, offset long")
