@@ -10,6 +10,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -91,6 +92,24 @@ def test_packing_is_gapless_and_near_the_bound(docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_few_sequences_hold_many_short_pieces():
+    def fewest(sizes, rooms=()):
+        if not sizes:
+            return len(rooms)
+        x, rest = sizes[0], sizes[1:]
+        tried = {r: i for i, r in enumerate(rooms) if r >= x}
+        counts = [fewest(rest, (*rooms[:i], r - x, *rooms[i + 1 :])) for r, i in tried.items()]
+        return min([*counts, fewest(rest, (*rooms, 30 - x))])
+
+    assert sum(n for _, n in packing.complete_bins({220: 600, 190: 600})) == 250
+    draw = random.Random(5)
+    for _ in range(40):
+        sizes = sorted(draw.choices(range(2, 16), k=9), reverse=True)
+        found = packing.complete_bins(Counter(sizes), 30)
+        assert Counter(x for sequence, n in found for x in sequence * n) == Counter(sizes)
+        assert sum(n for _, n in found) == fewest(sizes) and all(sum(sequence) <= 30 for sequence, _ in found)
+
+
 def test_packed_sequences_hold_the_token_ids_of_every_text(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoder = packing.byte_pair_encoder(path)

@@ -7,6 +7,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -90,48 +91,71 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...
     return list(done.items())
 
 
-def completions(counts: np.ndarray, room: int, most: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room`` with up to three lengths, least waste first.
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...] | None]:
+    """Fillings of ``room`` by any number of pieces, least waste and largest pieces first.
 
-    A filling is dominated if swapping some of its pieces for one that is
-    larger still fits; so only the largest last piece is tried for each start,
-    and of fillings that waste the same, those of fewer pieces come first.
+    Of the pieces from each length down, a bit set holds all sums they can
+    make, so every step leads to a filling. A dominated one gives None.
     """
-    lengths = np.flatnonzero(counts[: room + 1])
-    if not len(lengths):
-        return [()]
-    largest = np.maximum.accumulate(np.where(counts[: room + 1] > 0, np.arange(room + 1), 0))
-    found = [(room - int(lengths[-1]), 1, (int(lengths[-1]),))]
-    rest = largest[room - lengths]
-    pairs = np.argsort(room - lengths - rest, kind="stable")[: 4 * most]
-    found += [(int(room - lengths[i] - rest[i]), 2, (int(lengths[i]), int(rest[i]))) for i in pairs if rest[i]]
-    if found[0][0] and min(found)[0]:
-        some = lengths[-256:]
-        both = some[:, None] + lengths[None, -256:]
-        last = np.where(both <= room, largest[np.maximum(room - both, 0)], 0)
-        waste = np.where(last > 0, room - both - last, capacity_waste := room + 1)
-        for k in np.argsort(waste, axis=None)[: 4 * most]:
-            i, j = divmod(int(k), both.shape[1])
-            if waste[i, j] < capacity_waste:
-                found.append((int(waste[i, j]), 3, (int(some[i]), int(lengths[-256:][j]), int(last[i, j]))))
-    kept: dict[tuple[int, ...], None] = {}
-    for _, _, filling in sorted(found):
-        if all(counts[x] >= n for x, n in Counter(filling).items()):
-            kept.setdefault(tuple(sorted(filling, reverse=True)))
-    return list(kept)[:most] or [()]
-
-
-def complete_bins(
-    counts: dict[int, int], capacity: int = 1024, branches: int = 3, node_limit: int = 6000
-) -> list[tuple[tuple[int, ...], int]]:
+    lengths = np.flatnonzero(counts[: room + 1])[::-1].tolist()
+    most = {x: min(int(counts[x]), room // x) for x in lengths}
+    sums = [1]
+    for x in reversed(lengths):
+        made, left, step = sums[-1], most[x], 1
+        while left:
+            step = min(step, left)
+            made |= (made << step * x) & ((2 << room) - 1)
+            left, step = left - step, 2 * step
+        sums.append(made)
+    sums.reverse()
+
+    def filled(i: int, rest: int) -> Iterator[tuple[int, ...]]:
+        if not rest:
+            yield ()
+            return
+        while sums[i] >> rest & 1:
+            x = lengths[i]
+            i += 1
+            for n in range(min(most[x], rest // x), 0, -1):
+                if sums[i] >> rest - n * x & 1:
+                    for smaller in filled(i, rest - n * x):
+                        yield (x,) * n + smaller
+
+    present = sum(1 << x for x in lengths)
+    for total in range(room, -1, -1):
+        if sums[0] >> total & 1:
+            for filling in filled(0, total):
+                used_up = sum(1 << x for x, n in Counter(filling).items() if n == counts[x])
+                yield None if dominated(filling, present ^ used_up, room - total) else filling
+
+
+def dominated(filling: tuple[int, ...], free: int, waste: int) -> bool:
+    """Whether some pieces of ``filling`` can give way to one of the ``free`` lengths, a bit set.
+
+    That one must be larger than a single piece, or at least as large as
+    several together, and fit. The pieces then fit where it was, so no packing
+    needs the filling.
+    """
+    fewer, several = 1, 0
+    for x in filling:
+        several |= (several | fewer ^ 1) << x
+        fewer |= 1 << x
+    larger, reach = (several | fewer) << 1 if waste else 0, 1
+    while reach < waste:
+        step = min(reach, waste - reach)
+        larger, reach = larger | larger << step, reach + step
+    return bool((several | larger) & free)
+
+
+def complete_bins(counts: dict[int, int], capacity: int = 1024, node_limit: int = 6000) -> list[tuple[tuple[int, ...], int]]:
     """Fill sequences from a histogram of lengths by branch and bound.
 
-    Each node takes the largest length left, tries its undominated fillings
-    and repeats the chosen one as often as the histogram allows. Best-fit
-    decreasing gives the first incumbent; a branch ends once its waste shows
-    that it cannot beat the incumbent. The search stops at the volume bound or
-    after ``node_limit`` nodes. Its size depends on ``capacity``, not on how
-    many documents there are.
+    Each node takes the largest length left and branches over its undominated
+    fillings and over how often to repeat them, as often as the histogram
+    allows first. Best-fit decreasing gives the first incumbent; a branch ends
+    once its waste shows that it cannot beat the incumbent. The search stops at
+    the volume bound or after ``node_limit`` nodes. Its size depends on
+    ``capacity``, not on how many documents there are.
     """
     total = sum(length * n for length, n in counts.items())
     bound = -(-total // capacity)
@@ -140,32 +164,49 @@ def complete_bins(
     start = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         start[length] = n
-    stack = [(start, 0, 0, ())]
+
+    def branches(left: np.ndarray, used: int, waste: int, path: tuple) -> Iterator[tuple | None]:
+        first = int(np.flatnonzero(left)[-1])
+        others = left.copy()
+        others[first] -= 1
+        for filling in fillings(others, capacity - first):
+            if filling is None:
+                yield None
+                continue
+            sequence = (first, *filling)
+            gap = capacity - sum(sequence)
+            if -(-(total + waste + gap) // capacity) >= fewest:
+                return
+            each = Counter(sequence)
+            times = min(int(left[x]) // n for x, n in each.items())
+            while times:
+                after = left.copy()
+                for x, n in each.items():
+                    after[x] -= times * n
+                yield after, used + times, waste + times * gap, ((sequence, times), path)
+                times //= 2
+
+    def in_turn(*node) -> Iterator[tuple | None]:
+        # Most nodes are left after one branch, so the tables of sums are built anew for the others.
+        yield from islice(branches(*node), 1)
+        yield from islice(branches(*node), 1, None)
+
+    stack = [in_turn(start, 0, 0, ())]
     nodes = 0
     while stack and fewest > bound and nodes < node_limit:
-        left, used, waste, path = stack.pop()
         nodes += 1
-        if -(-(total + waste) // capacity) >= fewest:
-            continue
-        present = np.flatnonzero(left)
-        if not len(present):
+        node = next(stack[-1], stack)
+        if node is stack:
+            stack.pop()
+        elif node and -(-(total + node[2]) // capacity) < fewest:
+            left, used, _, path = node
+            if left.any():
+                stack.append(in_turn(*node))
+                continue
             fewest, best = used, []
             while path:
                 best.append(path[0])
                 path = path[1]
-            continue
-        first = int(present[-1])
-        left = left.copy()
-        left[first] -= 1
-        options = completions(left, capacity - first, branches if nodes % 16 == 1 else 1)
-        left[first] += 1
-        for filling in reversed(options):
-            sequence = (first, *filling)
-            times = min(int(left[x]) // n for x, n in Counter(sequence).items())
-            after = left.copy()
-            for x in sequence:
-                after[x] -= times
-            stack.append((after, used + times, waste + times * (capacity - sum(sequence)), ((sequence, times), path)))
     return best
 
 
