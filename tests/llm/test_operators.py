@@ -211,6 +211,30 @@ def test_licences_match_whole_texts_and_lines(spark, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_full_licence_texts_are_found(spark):
+    texts = licenses.full_texts()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-1.0", "GPL-2.0", "GPL-3.0"} <= texts.keys()
+    assert {"LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"} <= texts.keys()
+    rows = [(name, text.upper().replace("\n", " \r\n")) for name, text in texts.items()]
+    # Made-up holders and the changes that projects make when they ship a licence.
+    rows += [
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. Person")),
+        ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]),
+        ("GPL-2.0", texts["GPL-2.0"].split("How to Apply")[0]),
+        ("BSD-3-Clause", "Copyright (c) 2020, A. Person\n" + texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Firm nor")),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020\n" + re.sub(r"(?m)^\d\.", "*", texts["BSD-3-Clause"])),
+        (None, texts["GPL-3.0"].replace("free", "costly")),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.license for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+    common = "/usr/share/common-licenses/BSD"
+    if os.path.exists(common):
+        with open(common) as file:
+            docs = spark.createDataFrame([(0, file.read())], "doc_id long, text string")
+        assert licenses.scan_licenses(docs).first().license == "BSD-3-Clause"
+
+
 def test_scores_follow_labels_but_not_group_mentions(spark, nothing):
     draw = random.Random(1)
     rows, labels = [], []

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: SPDX identifiers with licence texts and the notices that stand for them.
+#: SPDX identifiers with short licence texts and the notices that stand for them.
 KNOWN_TEXTS = (
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
@@ -25,6 +28,7 @@ KNOWN_TEXTS = (
     ("ISC", ISC),
     ("ISC", "ISC License\n" + ISC),
     ("ISC", "Licensed under the ISC License."),
+    ("0BSD", ISC.replace(", provided that the above copyright notice and this permission notice appear in all copies", "")),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -34,6 +38,14 @@ KNOWN_TEXTS = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 )
 
+#: The publisher's address in GNU licences, and those that earlier copies have.
+ADDRESS = r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA +02110-1301 +USA"
+EARLIER_ADDRESSES = ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
+
+#: The holder's name in the last condition of BSD licences, in canonical form.
+HOLDER_NAME = r"neither the name of .{1,100}? nor the names of (its|their) contributors"
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+
 #: Spellings that mean the same in a licence, and the common one.
 EQUIVALENTS = (
     ("licence", "license"),
@@ -74,10 +86,49 @@ def digest(canonical: Column) -> Column:
     return F.unhex(F.sha2(canonical.cast("binary"), 256))
 
 
-def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
-    """``license`` and ``digest`` of each known text, one row per digest."""
+def whole_digest(lines: Column) -> Column:
+    """Digest of a text's canonical lines; the holder that a BSD licence names does not matter."""
+    return digest(F.regexp_replace(F.array_join(lines, " "), HOLDER_NAME, ANY_HOLDER))
+
+
+def full_texts() -> dict[str, str]:
+    """The licence texts that come with this package, by SPDX identifier."""
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files if file.name.endswith(".txt")}
+
+
+def usual_forms(license: str, text: str) -> set[str]:
+    """A licence text as projects ship it.
+
+    That is with or without the instructions after its terms, the blank
+    copyright line to fill in, the title and numbers of BSD conditions, and with
+    any address that its publisher had.
+    """
+    forms = {text}
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    forms |= {terms, terms + end}
+    forms |= {form.replace("Copyright [yyyy] [name of copyright owner]", "") for form in forms}
+    forms |= {re.sub(ADDRESS, address, form) for form in forms for address in EARLIER_ADDRESSES}
+    if license.startswith("BSD"):
+        regents = re.sub(r"COPYRIGHT\s+HOLDERS?\s+(AND|OR)", r"REGENTS \1", text)
+        forms |= {re.sub(r"(?m)^ *\d\. ", "", form) for form in forms | {regents}} | {regents}
+        n = license[4]
+        titles = (f"BSD {n}-Clause License", f"The {n}-Clause BSD License", f"BSD-{n}-Clause")
+        forms |= {f"{title}\n{form}" for form in forms for title in titles}
+    return forms
+
+
+def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """``license`` and ``digest`` of each known text, one row per digest.
+
+    Without ``texts``, these are :data:`KNOWN_TEXTS` and :func:`full_texts` in
+    their usual forms.
+    """
+    if texts is None:
+        full = [(license, form) for license, text in sorted(full_texts().items()) for form in sorted(usual_forms(license, text))]
+        texts = (*KNOWN_TEXTS, *full)
     rows = spark.createDataFrame(list(texts), "license string, text string")
-    whole = digest(F.array_join(canonical_lines(F.col("text")), " "))
+    whole = whole_digest(canonical_lines(F.col("text")))
     return rows.groupBy(whole.alias("digest")).agg(F.min("license").alias("license"))
 
 
@@ -87,8 +138,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Gives ``doc_id``, ``license`` (the licence whose text the whole document
     is, else null) and ``notices`` (licences of which a single line is a known
     notice or text in full; sorted, each once). Case, punctuation, line breaks,
-    copyright lines and equivalent spellings do not matter; any other
-    difference does. Null and empty texts have none; repeated rows each get
+    copyright lines, the holder that a BSD licence names and equivalent
+    spellings do not matter; any other difference does. Null and empty texts have none; repeated rows each get
     their row. ``known`` has one row per ``digest``, as from
     :func:`known_licenses`.
 
@@ -98,7 +149,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     known = known_licenses(docs.sparkSession) if known is None else known
     keys = ["key_id", "key_text"]
     lines = docs.select(*row_key(), canonical_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
-    whole = F.struct(F.lit(True).alias("whole"), digest(F.array_join("lines", " ")).alias("digest"))
+    whole = F.struct(F.lit(True).alias("whole"), whole_digest(F.col("lines")).alias("digest"))
     single = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), digest(line).alias("digest")))
     parts = lines.select(*keys, F.inline(F.concat(F.array(whole), single)))
     found = parts.join(bounded_broadcast(known.select("digest", "license")), "digest").groupBy(*keys).agg(
