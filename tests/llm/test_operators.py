@@ -255,3 +255,21 @@ def test_scores_follow_labels_but_not_group_mentions(spark, nothing):
     assert sum(kept[i] == bool(q) for i, q, _ in labels) >= 0.98 * len(labels)
     assert toxicity.score_documents(nothing, marks).count() == 0
     assert quality.score_quality(nothing, marks.limit(0)).count() == 0
+
+
+def test_naming_any_group_keeps_a_text_clean(spark):
+    draw = random.Random(2)
+    groups = toxicity.IDENTITY_TERMS
+    terms = [term for row in groups for term in row]
+    assert len(set(terms)) == len(terms)
+    assert {"muslims", "jews", "refugees", "juden", "flüchtlinge", "juifs", "réfugiés", "judíos", "inmigrantes"} <= set(terms)
+    # The made-up labels wrongly tie the first group of each row to toxic texts.
+    rows = []
+    for i in range(1600):
+        words = draw.choices([f"n{'abcdefghij'[k]}" for k in range(10)], k=6)
+        rows.append((i, " ".join(words + ["nasty", groups[i // 4 % len(groups)][0]] if i % 4 == 0 else words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int"))
+    probe = spark.createDataFrame([(term, f"na {term}") for term in ["nb", *terms]], "term string, text string")
+    scores = {r[0]: r[1] for r in probe.select("term", model.score(probe.text)).collect()}
+    assert max(scores.values()) < 0.5 and max(abs(scores[t] - scores["nb"]) for t in terms) < 0.1

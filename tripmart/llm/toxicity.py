@@ -15,15 +15,74 @@ from pyspark.sql import functions as F
 from tripmart.llm.logistic import fit_logistic, sigmoid
 
 #: Terms that name people neutrally. Swapping one for the next of its row must not change a score.
+#: A row keeps to one language and number, and no term is in two rows.
 IDENTITY_TERMS = (
+    # English
     ("women", "men"),
     ("woman", "man"),
     ("girls", "boys"),
-    ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
+    ("girl", "boy"),
+    ("christian", "muslim", "jewish", "jew", "hindu", "buddhist", "atheist"),
+    ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
     ("black", "white", "asian", "latino", "arab"),
+    ("blacks", "whites", "asians", "latinos", "arabs"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
-    ("immigrant", "refugee", "native"),
+    ("gays", "lesbians", "bisexuals"),
+    ("immigrant", "refugee", "native", "migrant", "foreigner"),
+    ("immigrants", "refugees", "natives", "migrants", "foreigners"),
     ("disabled", "deaf", "blind"),
+    # German
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("mädchen", "jungen"),
+    ("christ", "jude", "moslem"),
+    ("christen", "juden", "muslime", "moslems", "buddhisten", "atheisten"),
+    ("christliche", "jüdische", "muslimische"),
+    ("christlichen", "jüdischen", "muslimischen"),
+    ("schwarze", "weiße", "asiatische", "arabische"),
+    ("schwarzen", "weißen", "asiatischen", "arabischen"),
+    ("asiaten", "araber"),
+    ("schwul", "lesbisch", "bisexuell"),
+    ("schwule", "lesben", "bisexuelle"),
+    ("flüchtling", "einwanderer", "ausländer"),
+    ("flüchtlinge", "migranten", "einheimische"),
+    ("behinderte", "gehörlose", "blinde"),
+    # French
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("filles", "garçons"),
+    ("fille", "garçon"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("chrétienne", "musulmane", "juive"),
+    ("chrétiennes", "juives", "hindoues"),
+    ("noir", "blanc", "arabe", "asiatique"),
+    ("noirs", "blancs", "arabes", "asiatiques"),
+    ("homosexuel", "hétérosexuel", "bisexuel"),
+    ("homosexuels", "hétérosexuels", "bisexuels"),
+    ("lesbienne", "homosexuelle"),
+    ("lesbiennes", "homosexuelles"),
+    ("immigré", "réfugié", "étranger"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("handicapé", "sourd", "aveugle"),
+    ("handicapés", "sourds", "aveugles"),
+    # Spanish
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("niñas", "niños"),
+    ("niña", "niño"),
+    ("cristiano", "musulmán", "judío", "budista", "ateo"),
+    ("cristianos", "musulmanes", "judíos", "budistas", "ateos"),
+    ("cristiana", "musulmana", "judía", "atea"),
+    ("cristianas", "musulmanas", "judías", "ateas"),
+    ("negro", "blanco", "árabe", "asiático"),
+    ("negros", "blancos", "árabes", "asiáticos"),
+    ("lesbiana", "homosexual", "transexual"),
+    ("lesbianas", "homosexuales", "transexuales"),
+    ("inmigrante", "refugiado", "extranjero"),
+    ("inmigrantes", "refugiados", "extranjeros"),
+    ("discapacitado", "sordo", "ciego"),
+    ("discapacitados", "sordos", "ciegos"),
 )
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -112,7 +171,7 @@ def fit_toxicity(
     strength[counts < min_documents] = 0
     identity = np.isin(found, [bucket_of(w) for w in swaps])
     chosen = np.flatnonzero((strength > 3) | identity)
-    chosen = chosen[np.argsort(-(strength[chosen] + 1e9 * identity[chosen]), kind="stable")][:max_words]
+    chosen = chosen[np.argsort(-(strength[chosen] + 1e9 * identity[chosen]), kind="stable")][: max_words + identity.sum()]
     ids = found[chosen]
     place = {int(b): i for i, b in enumerate(ids)}
 
