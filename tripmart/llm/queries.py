@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import (
     embeddings,
+    exact,
+    fill_middle,
     fingerprints,
     licenses,
     ngram_join,
@@ -85,6 +87,16 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(table(spark, data_dir, "documents"))
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are equal but for white space, and which of them stays."""
+    return exact.exact_duplicates(spark, f"{data_dir}/documents.parquet")
+
+
+def middles_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: where it was cut, and digests of the text and of what it restores to."""
+    return fill_middle.with_digests(fill_middle.fill_in_middle(table(spark, data_dir, "documents")))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels"))
