@@ -26,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Each open store holds some megabytes of its executor's disk, whatever it contains.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
