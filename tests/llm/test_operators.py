@@ -61,7 +61,7 @@ def test_passages_are_cut_like_brute_force(docs, nothing):
         want.append((i, len(words), sum(cut), hashlib.sha256(kept.encode()).hexdigest()))
     got = [(-1 if r[0] is None else r[0], *r[1:]) for r in substrings.kept_digests(docs).collect()]
     assert sorted(got) == sorted(want)
-    assert substrings.without_repeats(docs).columns[: len(docs.columns) - 1] == docs.columns[:-1]
+    assert substrings.without_repeats(docs).columns == [*docs.columns, "n_words", "n_removed"]
     assert substrings.kept_digests(nothing).count() == 0
 
 
@@ -83,7 +83,7 @@ def test_links_are_those_of_the_full_sets(docs, nothing):
 
 
 def test_packing_is_gapless_and_near_the_bound(docs, nothing):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, capacity=256).toPandas()
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert list(own.offset) == list(own.length.cumsum() - own.length)
@@ -111,16 +111,17 @@ def test_few_sequences_hold_many_short_pieces():
 
 
 def test_packed_sequences_hold_the_token_ids_of_every_text(docs):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoder = packing.byte_pair_encoder(path)
-    unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).repartition(3).localCheckpoint()
-    packed = packing.pack_documents(unique, path, capacity=256).localCheckpoint()
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        encoder = packing.TextEncoder(file.read())
+    unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).repartition(3).checkpoint()
+    packed = packing.pack_documents(unique, path, capacity=256).checkpoint()
     rows = packed.orderBy("doc_id", "piece").collect()
     ids = {}
     for r in rows:
         assert len(r.ids) == r.length and r.start == len(ids.setdefault(r.doc_id, []))
         ids[r.doc_id] += r.ids
-    assert ids == {r.doc_id: [*encoder.encode(r.text or "", allowed_special="all"), 2] for r in unique.collect()}
+    assert ids == {r.doc_id: [*encoder.encode(r.text or ""), 2] for r in unique.collect()}
     sums = {(r.doc_id, r.piece): r.ids_crc32 for r in packing.with_checksums(packed).collect()}
     assert sums == {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows}
 
@@ -128,11 +129,12 @@ def test_packed_sequences_hold_the_token_ids_of_every_text(docs):
 def test_fast_encoder_gives_the_vocabulary_files_ids():
     from tokenizers import Tokenizer
 
-    folder = os.environ["TOKENIZER_DIR"]
-    own = packing.byte_pair_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    for text in ("It's  two\n\n lines", "año 漢字 𝄞", "a <|endoftext|> b", ""):
-        assert own.encode(text, allowed_special="all") == other.encode(text, add_special_tokens=False).ids
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        own = packing.TextEncoder(file.read())
+    other = Tokenizer.from_file(path)
+    for text in ("It's  two\n\n lines", "año 漢字 𝄞", "a <|endoftext|> b", "", "a" + " " * 1_000_000 + "b", " " * 300_000):
+        assert own.encode(text) == other.encode(text, add_special_tokens=False).ids
 
 
 def test_sketches_tell_the_share_of_common_paragraphs(docs, nothing):
@@ -223,6 +225,7 @@ def test_full_licence_texts_are_found(spark):
         ("GPL-2.0", texts["GPL-2.0"].split("How to Apply")[0]),
         ("BSD-3-Clause", "Copyright (c) 2020, A. Person\n" + texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Firm nor")),
         ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020\n" + re.sub(r"(?m)^\d\.", "*", texts["BSD-3-Clause"])),
+        ("BSD-3-Clause", texts["BSD-3-Clause"].replace("the copyright holder nor", "A Firm " * 40 + "nor")),
         (None, texts["GPL-3.0"].replace("free", "costly")),
     ]
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")

@@ -43,7 +43,7 @@ ADDRESS = r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA +02110-1301 +USA"
 EARLIER_ADDRESSES = ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
 
 #: The holder's name in the last condition of BSD licences, in canonical form.
-HOLDER_NAME = r"neither the name of .{1,100}? nor the names of (its|their) contributors"
+HOLDER_NAME = r"neither the name of .+? nor the names of (its|their) contributors"
 ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 
 #: Spellings that mean the same in a licence, and the common one.

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import base64
-import os
+import json
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -15,24 +14,45 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripmart.session import bounded_broadcast, ensure_checkpoint_dir, new_run_dir
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids"]
 
 
-def byte_pair_encoder(path: str) -> tiktoken.Encoding:
-    """The encoder of a vocabulary file of base64 tokens and ranks."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(
-        os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
-    )
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte, and that byte.
+
+    Visible Latin-1 characters stand for themselves, the others for 256 and up.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TextEncoder:
+    """Token ids of a byte-level vocabulary, from the content of its JSON file."""
+
+    def __init__(self, content: bytes):
+        self.content = content
+        self.whole: Tokenizer | None = None
+        vocabulary, letters = json.loads(content), byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items()}
+        special = {token["content"]: token["id"] for token in vocabulary["added_tokens"]}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            # The fast splitter gives up on very long runs of white space.
+            self.whole = self.whole or Tokenizer.from_buffer(self.content)
+            return self.whole.encode(text, add_special_tokens=False).ids
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -41,16 +61,19 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
     Only longer documents are cut, and only their first piece may be shorter.
     A null text counts as empty: its one piece holds ``end_id`` alone. Every
     input row gives its own pieces, repeated rows and null ids included.
+    ``vocabulary`` is a tokenizer's JSON file; only the driver reads it.
     """
+    with open(vocabulary, "rb") as file:
+        content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pair_encoder(vocabulary)
+        encoder = TextEncoder(content.value)
         for batch in batches:
             rows: list[tuple] = []
             tokens = [np.zeros(0, np.int32)]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 text = text.as_py() or ""
-                ids = np.append(np.asarray(encoder.encode(text, allowed_special="all"), np.int32), np.int32(end_id))
+                ids = np.append(np.asarray(encoder.encode(text), np.int32), np.int32(end_id))
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc_id, i, a, b - a) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
                 tokens.append(ids)

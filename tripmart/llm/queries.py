@@ -43,7 +43,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's token pieces lie in sequences of 1024 tokens, with checksums of their ids."""
     docs = table(spark, data_dir, "documents")
-    return packing.with_checksums(packing.pack_documents(docs, vocabulary_file("byte_bpe_50k.tiktoken")))
+    return packing.with_checksums(packing.pack_documents(docs, vocabulary_file("byte_bpe_50k.json")))
 
 
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +124,4 @@ def without_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The remaining documents as packed training sequences, with their token ids."""
-    return packing.pack_documents(docs, vocabulary_file("byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(docs, vocabulary_file("byte_bpe_50k.json"))

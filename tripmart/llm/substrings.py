@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.words import WordHashes, blocks, id_of, mixed, row_key, window_hashes
 
 #: Text bytes that a task compares within itself before it shuffles anything.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 #: Words of the short n-grams that pick out candidate windows.
 ANCHOR = 6
 
@@ -241,12 +241,14 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     ``n_words`` and ``n_removed`` (replacing input columns of these names); all
     other columns stay. A null text stays null and has no words.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed", "key_id", "key_text")]
     # Where ids repeat, a hash of the text tells their rows apart; elsewhere it would only take room.
     # It must not be a constant: Spark drops those from join keys, and then shuffles what is already grouped.
     repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     key_text = (F.hash("text") if repeated else F.col("doc_id").isNull().cast("int")).alias("key_text")
-    keyed = docs.select(row_key()[0], key_text, F.col("text").cast("string").alias("text"), *others)
+    # Other columns travel in one, so that none of them clashes with the keys.
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    carried = [F.struct(*(F.col(f"`{c}`") for c in others)).alias("others")] if others else []
+    keyed = docs.select(row_key()[0], key_text, F.col("text").cast("string").alias("text"), *carried)
     paths = repeated_paths(keyed.select("key_id", "key_text", "text"), width)
     spans = paths.groupBy("key_id", "key_text").agg(
         F.collect_list("start").alias("starts"), F.collect_list(F.col("stop") + (width - 1)).alias("stops")
@@ -259,7 +261,8 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     joined = keyed.join(spans, ["key_id", "key_text"], "left").withColumn("cut", cut("text", "starts", "stops"))
-    columns = [id_of().alias("doc_id") if c == "doc_id" else F.col("cut.text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_words", "n_removed", "key_id", "key_text")]
+    own = {"doc_id": id_of().alias("doc_id"), "text": F.col("cut.text")}
+    columns = [own[c] if c in own else F.col(f"others.`{c}`") for c in docs.columns if c not in ("n_words", "n_removed")]
     return joined.select(*columns, "cut.n_words", "cut.n_removed")
 
 
