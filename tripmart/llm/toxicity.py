@@ -143,6 +143,10 @@ def fit_toxicity(
     taken with its identity terms swapped, and the fit penalises any change of
     its log-odds by ``swap_weight``, so that naming a group by itself moves no
     score. Without labels of both kinds every text gets the same score.
+
+    Besides the identity terms, only the ``max_words`` words whose documents
+    differ most from the average in toxicity get a weight. The limit keeps the
+    fit within the driver's memory; held-out accuracy is the same without it.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
