@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -23,6 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids"]
+NUMBERED = PIECES + ", task long, nth long"
 
 
 def byte_letters() -> dict[str, int]:
@@ -55,16 +56,10 @@ class TextEncoder:
             return self.whole.encode(text, add_special_tokens=False).ids
 
 
-def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Each document's token ids plus ``end_id``, cut into pieces of ``capacity``.
-
-    Only longer documents are cut, and only their first piece may be shorter.
-    A null text counts as empty: its one piece holds ``end_id`` alone. Every
-    input row gives its own pieces, repeated rows and null ids included.
-    ``vocabulary`` is a tokenizer's JSON file; only the driver reads it.
-    """
+def piece_cutter(spark: SparkSession, vocabulary: str, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What turns batches of documents into batches of pieces inside a task."""
     with open(vocabulary, "rb") as file:
-        content = docs.sparkSession.sparkContext.broadcast(file.read())
+        content = spark.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(content.value)
@@ -83,7 +78,22 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
             yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types)), ids], PIECE_COLUMNS)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return cut
+
+
+def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+    """Each document's token ids plus ``end_id``, cut into pieces of ``capacity``.
+
+    Only longer documents are cut, and only their first piece may be shorter.
+    A null text counts as empty: its one piece holds ``end_id`` alone. Every
+    input row gives its own pieces, repeated rows and null ids included.
+    ``vocabulary`` is a tokenizer's JSON file; only the driver reads it.
+    """
+    return texts_of(docs).mapInArrow(piece_cutter(docs.sparkSession, vocabulary, capacity, end_id), PIECES)
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -233,31 +243,36 @@ def complete_bins(counts: dict[int, int], capacity: int = 1024, node_limit: int
     return best
 
 
+def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces with the number of their task, and their own among those of their length in it."""
+    task, seen = TaskContext.get().partitionId(), Counter()
+    for batch in batches:
+        length = batch["length"].to_numpy()
+        nth = np.zeros(len(length), np.int64)
+        for x in np.unique(length).tolist():
+            rows = np.flatnonzero(length == x)
+            nth[rows] = seen[x] + np.arange(len(rows))
+            seen[x] += len(rows)
+        columns = [*(batch[c] for c in PIECE_COLUMNS), pa.array(np.full(len(length), task, np.int64)), pa.array(nth)]
+        yield pa.RecordBatch.from_arrays(columns, [*PIECE_COLUMNS, "task", "nth"])
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to each piece, using few sequences.
+    """Add ``sequence_id`` and ``offset`` to each piece, using few sequences."""
+    return place_pieces(pieces.select(*PIECE_COLUMNS).mapInArrow(numbered, NUMBERED), capacity)
+
 
-    The pieces are written once, each numbered among those of its length in
-    its task; they are never shuffled. Only the histogram of lengths (at most
-    ``capacity`` rows) reaches the driver. The counts of earlier tasks turn the
-    numbers into places among all pieces of a length.
+def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Give each of the :func:`numbered` pieces its ``sequence_id`` and ``offset``.
+
+    The pieces are written once and never shuffled. Only the histogram of
+    lengths (at most ``capacity`` rows) reaches the driver. The counts of
+    earlier tasks turn the numbers into places among all pieces of a length.
     """
     spark = pieces.sparkSession
     ensure_checkpoint_dir(spark)
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            length = batch["length"].to_numpy()
-            nth = np.zeros(len(length), np.int64)
-            for x in np.unique(length).tolist():
-                rows = np.flatnonzero(length == x)
-                nth[rows] = seen[x] + np.arange(len(rows))
-                seen[x] += len(rows)
-            columns = [*(batch[c] for c in PIECE_COLUMNS), pa.array(np.full(len(length), task, np.int64)), pa.array(nth)]
-            yield pa.RecordBatch.from_arrays(columns, [*PIECE_COLUMNS, "task", "nth"])
-
     folder = new_run_dir(spark, "pieces")
-    pieces.select(*PIECE_COLUMNS).mapInArrow(numbered, PIECES + ", task long, nth long").write.parquet(folder)
+    pieces.write.parquet(folder)
     pieces = spark.read.parquet(folder)
     sizes = pieces.groupBy("length", "task").count().checkpoint()
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
@@ -301,7 +316,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
     by ``offset``, are one training sequence. An empty table gives no rows.
     Other columns of ``docs`` are ignored.
     """
-    return pack_pieces(tokenized_pieces(docs, vocabulary, capacity, end_id), capacity)
+    cut = piece_cutter(docs.sparkSession, vocabulary, capacity, end_id)
+    # One Python process per task does both steps.
+    return place_pieces(texts_of(docs).mapInArrow(lambda batches: numbered(cut(batches)), NUMBERED), capacity)
 
 
 def with_checksums(packed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +73,14 @@ def id_of(key: str = "key_id") -> Column:
     return F.when(F.col(key) != NULL_ID, F.col(key))
 
 
+def give_back_memory() -> None:
+    """Return unused memory to the system. Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Join Arrow batches into tables of about ``size`` bytes, one at a time."""
     held: list[pa.RecordBatch] = []
@@ -82,3 +91,5 @@ def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
             held = []
     if held:
         yield pa.Table.from_batches(held)
+    held.clear()
+    give_back_memory()
