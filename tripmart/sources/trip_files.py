@@ -33,13 +33,13 @@ def normalize_columns(df: DataFrame, aliases: Mapping[str, str] = COLUMN_ALIASES
     return df.withColumnsRenamed(present) if present else df
 
 
-def conform_to_raw(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
-    """Select the raw columns by name, cast to the raw types, in raw order.
+def conform_to_raw(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA, keep: Iterable[str] = ()) -> DataFrame:
+    """Select the raw columns by name, cast to the raw types, in raw order, then those in ``keep``.
 
     A column the frame lacks raises an analysis error: validate first.
     """
     df = normalize_columns(df)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep)
 
 
 def _as_named_paths(files: Mapping[str, str] | Iterable[str]) -> dict[str, str]:
