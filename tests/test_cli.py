@@ -66,6 +66,12 @@ def test_any_month_reaches_the_marts_through_the_raw_table(spark, tmp_path, caps
     capsys.readouterr()
     assert main(["dashboard", "--warehouse", marts]) == 0
     assert "Harbour gate" in capsys.readouterr().out
+    output = str(tmp_path / "view")
+    chosen = ["--start", "2023-01-01", "--end", "2023-01-01", "--zone", "Harbour gate"]
+    assert main(["dashboard", "--warehouse", marts, *chosen, "--output", output]) == 0
+    view = spark.read.parquet(output)
+    assert {r.pickup_zone for r in view.where("report = 'heatmap'").collect()} == {"Harbour gate"}
+    assert view.where("report = 'daily_trend' AND trip_date != '2023-01-01'").isEmpty()
 
 
 def test_queries_open_only_the_tables_they_need(spark, tmp_path):

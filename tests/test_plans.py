@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import table_dir
-from tripmart.plans import checks, reports, requests
+from tripmart.operators import reports as operators
+from tripmart.plans import checks, model, reports, requests
 
 
 def plan(df) -> str:
@@ -57,6 +58,14 @@ def test_orphan_check_scans_the_trips_once(spark, folder):
     assert "LeftAnti" not in text
 
 
+def test_dashboard_scans_the_fact_once_and_counts_nothing_without_trips(spark, folder):
+    rows = model.TripModel.from_tables(spark, folder).zone_rows
+    view = operators.dashboard(rows)
+    text = view._sc._jvm.PythonSQLUtils.explainString(view._jdf.queryExecution(), "formatted")
+    assert text.count("yellow_trips_2023_02.parquet") == 1
+    assert [tuple(r) for r in operators.dashboard(rows.limit(0)).collect()] == [("kpis", None, None, None, None, 0, None, None)]
+
+
 def test_requests_read_the_cube_not_the_trips(spark, folder):
     text = plan(requests.request_heatmap(spark, folder))
     assert "yellow_trips" not in text

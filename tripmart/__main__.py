@@ -9,7 +9,8 @@ Commands:
   and agg_daily_stats from the ingested raw table and the zone lookup (CSV seed
   or Parquet) and print the data checks; exits 1 when a check fails (the tables
   stay written). ``--data DIR`` reads all trip files and the lookup of DIR instead.
-- ``dashboard --warehouse PATH``: print the dashboard reports from the marts.
+- ``dashboard --warehouse PATH [--start DATE] [--end DATE] [--zone NAME]... [--output PATH]``:
+  print or write the dashboard reports from the marts.
 - ``monitor --warehouse PATH --as-of "YYYY-MM-DD HH:MM:SS" --summary PATH``:
   run the monitors on the written fact, write the daily summary CSV and print
   fired alerts; exits 2 on an empty fact.
@@ -28,6 +29,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripmart.jobs import ingest, marts, monitoring, warehouse
+from tripmart.operators.filters import report_slice
 from tripmart.operators.reports import dashboard
 from tripmart.plans import checks, jobs, reports, requests
 from tripmart.plans.model import ZONE_TABLE, MartModel, table_path
@@ -61,6 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--warehouse", required=True)
     view = commands.add_parser("dashboard")
     view.add_argument("--warehouse", required=True)
+    view.add_argument("--start", default="1000-01-01")
+    view.add_argument("--end", default="9000-12-31")
+    view.add_argument("--zone", action="append")
+    view.add_argument("--output")
     watch = commands.add_parser("monitor")
     watch.add_argument("--warehouse", required=True)
     watch.add_argument("--as-of", required=True)
@@ -85,7 +91,12 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{row.model}.{row.column} {row.check}: {row.failures} failing, passed={row.passed}")
         return 0 if all(row.passed for row in result) else 1
     if args.command == "dashboard":
-        dashboard(MartModel.from_warehouse(spark, args.warehouse).zone_rows).show(10_000, truncate=False)
+        rows = MartModel.from_warehouse(spark, args.warehouse).zone_rows
+        view = dashboard(report_slice(rows, args.start, args.end, args.zone))
+        if args.output:
+            view.write.mode("errorifexists").parquet(args.output)
+        else:
+            view.show(view.count(), truncate=False)
         return 0
     if args.command == "monitor":
         fact = marts.read_fact(spark, f"{args.warehouse}/fct_trips")

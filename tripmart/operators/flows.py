@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import minutes_crossed, pickup_hour, trip_date
+from tripmart.session import broadcast_within, ensure_checkpoint_dir
+
+#: More than any chain of routes has legs.
+LEGS = 1 << 20
 
 
 def route_travel_times(staged: DataFrame) -> DataFrame:
@@ -26,6 +30,41 @@ def route_travel_times(staged: DataFrame) -> DataFrame:
     )
 
 
+def travel_matrix(routes: DataFrame) -> DataFrame:
+    """Expected minutes between all zones: ``from_location_id, to_location_id, legs, travel_min``.
+
+    ``routes`` are those of :func:`route_travel_times`. A pair with trips of its
+    own takes their median time. Any other takes the quickest chain of routes,
+    of equally quick ones that with fewest legs; pairs that no chain connects
+    have no row. Each step joins the known chains with each other, so chains of
+    any length are found in a few steps. The table has at most one row per pair
+    of zones, however many trips there are.
+    """
+    ensure_checkpoint_dir(routes.sparkSession)
+    # A way is one number, half minutes before legs: ways are added and compared as a whole.
+    way = F.round(F.col("median_duration_min") * 2).cast("long") * LEGS + 1
+    ends = [F.col("pickup_location_id").alias("start"), F.col("dropoff_location_id").alias("stop")]
+    direct = routes.where("pickup_location_id != dropoff_location_id").select(*ends, way.alias("way")).checkpoint()
+    ways, before = direct, None
+    while True:
+        state = ways.agg(F.count("*"), F.sum("way")).first()
+        if state == before:
+            break
+        before = state
+        onward = ways.select(F.col("start").alias("stop"), F.col("stop").alias("end"), F.col("way").alias("rest"))
+        chains = ways.join(broadcast_within(onward, state[0], exact=True), "stop").where("start != end")
+        chains = chains.select("start", F.col("end").alias("stop"), F.col("way") + F.col("rest"))
+        ways = ways.union(chains).groupBy("start", "stop").agg(F.min("way").alias("way")).checkpoint()
+    own = direct.withColumnRenamed("way", "own")
+    way = F.coalesce("own", "way")
+    return ways.join(own, ["start", "stop"], "left").select(
+        F.col("start").alias("from_location_id"),
+        F.col("stop").alias("to_location_id"),
+        (way % LEGS).cast("int").alias("legs"),
+        (F.floor(way / LEGS) / 2).alias("travel_min"),
+    )
+
+
 def zone_flow_balance(staged: DataFrame) -> DataFrame:
     """Per zone id and hour of day: ``departures, arrivals, net_arrivals``.
 

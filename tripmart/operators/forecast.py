@@ -17,8 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import ntz_literal, trip_date
-from tripmart.session import ensure_checkpoint_dir
+from tripmart.functions import minutes_crossed, ntz_literal, trip_date
+from tripmart.session import bounded_broadcast, ensure_checkpoint_dir
 
 
 def daily_counts(fact: DataFrame) -> DataFrame:
@@ -75,6 +75,10 @@ def zone_demand_forecast(staged: DataFrame, start: dt.datetime, hours: int = 336
     )
     history = demand.where(F.col("hour") < first)
     slot = F.pmod("hour", F.lit(7 * 24))
+    oldest = history.agg(F.min("hour")).first()[0]
+    if oldest is not None:
+        # A short history is averaged over the weeks that it covers.
+        weeks = min(weeks, -(-(first - oldest) // (7 * 24)))
     usual = (
         history.where(F.col("hour") >= first - weeks * 7 * 24)
         .groupBy("pickup_location_id", slot.alias("slot"))
@@ -93,3 +97,43 @@ def zone_demand_forecast(staged: DataFrame, start: dt.datetime, hours: int = 336
             F.coalesce("usual", F.lit(0.0)).alias("forecast_trips"),
         )
     )
+
+
+def trip_minutes(staged: DataFrame, start: dt.datetime, min_trips: int = 20) -> DataFrame:
+    """Expected minutes of every trip picked up from ``start`` on, learned from trips that ended before it.
+
+    Gives ``pickup_datetime, pickup_location_id, dropoff_location_id,
+    trip_distance, actual_min, expected_min``. A trip takes its planned distance
+    times the usual minutes per mile of earlier trips of about that length: in
+    the same hour of day and between the same zones if there are ``min_trips`` of
+    them, else in the same hour, else at any time. Lengths that hardly occurred
+    take the median minutes of all trips, and 0 if there is no history.
+
+    Each of the small tables of usual paces is joined by broadcast behind a
+    count of its rows.
+    """
+    trips = staged.withColumns(
+        {
+            "actual_min": minutes_crossed("pickup_datetime", "dropoff_datetime"),
+            "hour": F.hour("pickup_datetime"),
+            # Lengths in one step differ by at most a fifth.
+            "length_step": F.floor(F.log2("trip_distance") * 4),
+        }
+    )
+    history = trips.where(F.col("dropoff_datetime") < ntz_literal(start))
+    pace = F.col("actual_min") / F.col("trip_distance")
+    levels = [["hour", "length_step", "pickup_location_id", "dropoff_location_id"], ["hour", "length_step"], ["length_step"]]
+    ahead = trips.where(F.col("pickup_datetime") >= ntz_literal(start))
+    for i, keys in enumerate(levels):
+        usual = history.groupBy(*keys).agg(F.median(pace).alias(f"pace_{i}"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_trips)
+        ahead = ahead.join(bounded_broadcast(usual.drop("n")), keys, "left")
+    overall = history.agg(F.median("actual_min")).first()[0]
+    expected = F.coalesce(*(F.col(f"pace_{i}") for i in range(len(levels)))) * F.col("trip_distance")
+    return ahead.select(
+        "pickup_datetime",
+        "pickup_location_id",
+        "dropoff_location_id",
+        "trip_distance",
+        "actual_min",
+        F.coalesce(expected, F.lit(float(overall or 0))).alias("expected_min"),
+    )

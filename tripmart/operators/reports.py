@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import exact_mean, minutes_crossed, payment_label, pickup_hour, round_cents, speed_mph, trip_date
+from tripmart.functions import EXACT_DECIMAL, exact_mean, minutes_crossed, payment_label, pickup_hour, round_cents, speed_mph, trip_date
 from tripmart.session import broadcast_within
 
 
@@ -261,33 +261,55 @@ def monthly_zone_share(zone_rows: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(fact_slice: DataFrame) -> DataFrame:
+#: Dashboard reports by the columns that each is grouped by.
+DASHBOARD_KEYS = {
+    "kpis": (),
+    "daily_trend": ("trip_date",),
+    "top_zones": ("pickup_zone",),
+    "heatmap": ("pickup_zone", "pickup_hour"),
+    "payments": ("payment_method",),
+}
+
+
+def dashboard(fact_slice: DataFrame, k: int = 10) -> DataFrame:
     """All five dashboard reports over one zone slice, as rows told apart by ``report``.
 
     Columns: ``report, trip_date, pickup_zone, pickup_hour, payment_method,
     total_trips, total_revenue, avg_fare``; those a report lacks are NULL.
+    Grouping sets give all of them in one scan. An empty slice has only its
+    ``kpis`` row.
     """
-    reports = {
-        "kpis": kpi_summary(fact_slice),
-        "daily_trend": daily_trend(fact_slice, with_avg=False),
-        "top_zones": top_zones(fact_slice),
-        "heatmap": demand_heatmap(fact_slice),
-        "payments": payment_counts(fact_slice),
-    }
-    types = {
-        "trip_date": "date",
-        "pickup_zone": "string",
-        "pickup_hour": "long",
-        "payment_method": "string",
-        "total_trips": "long",
-        "total_revenue": "double",
-        "avg_fare": "double",
-    }
-    parts = [
-        report.select(
-            F.lit(name).alias("report"),
-            *[(F.col(c) if c in report.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()],
+    columns = ("trip_date", "pickup_zone", "pickup_hour", "payment_method")
+    trips = fact_slice.select(
+        trip_date("pickup_datetime").alias("trip_date"),
+        "pickup_zone",
+        pickup_hour("pickup_datetime").alias("pickup_hour"),
+        payment_label("payment_type").alias("payment_method"),
+        "total_amount",
+        F.lit(1).alias("trips"),
+    )
+    # A row that counts nothing, so that there is a total even without trips.
+    none = fact_slice.sparkSession.range(1).select(F.lit(0).alias("trips"))
+    sums = (
+        trips.unionByName(none, allowMissingColumns=True)
+        .groupingSets([[F.col(c) for c in keys] for keys in DASHBOARD_KEYS.values()], *columns)
+        .agg(
+            F.grouping_id().alias("set"),
+            F.sum("trips").alias("total_trips"),
+            F.sum("total_amount").alias("revenue"),
+            F.sum(F.col("total_amount").cast(EXACT_DECIMAL)).alias("exact"),
         )
-        for name, report in reports.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    )
+    # Each bit of the grouping id, the first column's highest, says that a column is not among the keys.
+    sets = {name: sum(1 << 3 - i for i, c in enumerate(columns) if c not in keys) for name, keys in DASHBOARD_KEYS.items()}
+    report = reduce(lambda e, item: F.when(F.col("set") == item[1], item[0]).otherwise(e), sets.items(), F.lit(None))
+    rank = F.row_number().over(Window.partitionBy("report").orderBy(F.col("exact").desc(), F.col("pickup_zone").asc_nulls_last()))
+    named = sums.withColumn("report", report).where("total_trips > 0 OR report = 'kpis'").withColumn("rank", rank)
+    mean = round_cents((F.col("exact") / F.col("total_trips")).cast("double"))
+    return named.where((F.col("report") != "top_zones") | (F.col("rank") <= k)).select(
+        "report",
+        *columns,
+        "total_trips",
+        F.when(F.col("report").isin("kpis", "daily_trend", "top_zones"), F.col("revenue")).alias("total_revenue"),
+        F.when((F.col("report") == "kpis") & (F.col("total_trips") > 0), mean).alias("avg_fare"),
+    )

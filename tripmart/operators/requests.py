@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,16 @@ from tripmart.session import bounded_broadcast, broadcast_within, ensure_checkpo
 EXACT_REVENUE = EXACT_DECIMAL
 
 
+def by_hour() -> tuple[str, Column]:
+    """What the heatmap is grouped by, besides the zone."""
+    return "pickup_hour", pickup_hour("pickup_datetime")
+
+
+def by_payment() -> tuple[str, Column]:
+    """What the payment report is grouped by, besides the zone."""
+    return "payment_method", payment_label("payment_type")
+
+
 def slice_cube(zone_rows: DataFrame, dims: Sequence[tuple[str, Column]] = ()) -> DataFrame:
     """``trip_date, pickup_zone, *dims, trips, revenue`` of the zone slice.
 
@@ -177,6 +188,25 @@ def _no_zone_list(zones: Column) -> Column:
     return zones.isNull() | (F.size(zones) == 0)
 
 
+def over_zones(cube: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
+    """The cube with all zones taken together, under the zone NULL."""
+    return cube.groupBy("trip_date", *dims).agg(
+        F.lit(None).cast("string").alias("pickup_zone"),
+        F.sum("trips").alias("trips"),
+        F.sum(F.col("revenue").cast(EXACT_REVENUE)).cast("double").alias("revenue"),
+    )
+
+
+def split_totals(requests: DataFrame, cube: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
+    """:func:`range_totals` whose zones are to be summed anyway.
+
+    A request without a zone list meets one row per ``dims``, not one per zone.
+    """
+    listed = ~_no_zone_list(F.col("zones"))
+    every_zone = range_totals(requests.where(~listed), over_zones(cube, dims).checkpoint(), dims)
+    return every_zone.unionByName(range_totals(requests.where(listed), cube, dims))
+
+
 def range_totals(requests: DataFrame, cube: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
     """``filter_id, pickup_zone, *dims, trips, revenue`` over each request's
     slice, for every key with at least one slice row (revenue as decimal).
@@ -221,7 +251,7 @@ def range_totals(requests: DataFrame, cube: DataFrame, dims: Sequence[str] = ())
     )
 
 
-def request_kpis(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
+def request_kpis(zone_rows: DataFrame, requests: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """``filter_id, total_trips, total_revenue, avg_fare`` of every request;
     ``(0, NULL, NULL)`` for an empty slice.
 
@@ -229,7 +259,7 @@ def request_kpis(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
     single aggregation by request (map-side combined, one exchange) gives all
     requests, empty ones included, with no join back to the request table.
     """
-    totals = range_totals(requests, slice_cube(zone_rows)).select(
+    totals = split_totals(requests, cube or slice_cube(zone_rows)).select(
         "filter_id", F.col("trips").cast("long").alias("trips"), "revenue"
     )
     zeros = requests.select(
@@ -247,10 +277,10 @@ def request_kpis(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def request_top_zones(zone_rows: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+def request_top_zones(zone_rows: DataFrame, requests: DataFrame, k: int = 10, cube: DataFrame | None = None) -> DataFrame:
     """``filter_id, rank, pickup_zone, total_revenue, total_trips``: each
     request's ``k`` highest-revenue zones; ties by zone name, NULL last."""
-    zones = range_totals(requests, slice_cube(zone_rows))
+    zones = range_totals(requests, cube or slice_cube(zone_rows))
     order = Window.partitionBy("filter_id").orderBy(F.col("revenue").desc(), F.col("pickup_zone").asc_nulls_last())
     return (
         zones.withColumn("rank", F.row_number().over(order))
@@ -265,25 +295,25 @@ def request_top_zones(zone_rows: DataFrame, requests: DataFrame, k: int = 10) ->
     )
 
 
-def request_heatmap(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
+def request_heatmap(zone_rows: DataFrame, requests: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """``filter_id, pickup_zone, pickup_hour, total_trips``; empty cells absent."""
-    cube = slice_cube(zone_rows, [("pickup_hour", pickup_hour("pickup_datetime"))])
+    cube = cube or slice_cube(zone_rows, [by_hour()])
     return range_totals(requests, cube, ["pickup_hour"]).select(
         "filter_id", "pickup_zone", "pickup_hour", F.col("trips").alias("total_trips")
     )
 
 
-def request_payment_counts(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
+def request_payment_counts(zone_rows: DataFrame, requests: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """``filter_id, payment_method, total_trips`` of every request."""
-    cube = slice_cube(zone_rows, [("payment_method", payment_label("payment_type"))])
+    cube = cube or slice_cube(zone_rows, [by_payment()])
     return (
-        range_totals(requests, cube, ["payment_method"])
+        split_totals(requests, cube, ["payment_method"])
         .groupBy("filter_id", "payment_method")
         .agg(F.sum("trips").alias("total_trips"))
     )
 
 
-def request_daily_trend(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
+def request_daily_trend(zone_rows: DataFrame, requests: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """``filter_id, trip_date, total_trips, total_revenue`` per request and date.
 
     The output is per date: each request is expanded to the ordinals of its
@@ -291,7 +321,7 @@ def request_daily_trend(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
     to its zones; each (request, date, zone) then meets one cube row in an
     equi-join against the broadcast cube.
     """
-    cube = slice_cube(zone_rows)
+    cube = cube or slice_cube(zone_rows)
     calendar = Calendar.of(cube)
     if calendar.dates == 0:
         return requests.sparkSession.createDataFrame(
@@ -324,6 +354,47 @@ def request_daily_trend(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def all_reports(zone_rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """All five dashboard reports of every request, told apart by ``report``.
+
+    Columns: ``filter_id, report, trip_date, pickup_zone, pickup_hour,
+    payment_method, total_trips, total_revenue, avg_fare``; those a report lacks
+    are NULL. The trips are read once, into a cube that all reports share.
+    """
+    finest = slice_cube(zone_rows, [by_hour(), by_payment()])
+
+    def cube(*dims: str) -> DataFrame:
+        exact = F.sum(F.col("revenue").cast(EXACT_REVENUE)).cast("double")
+        return finest.groupBy("trip_date", "pickup_zone", *dims).agg(F.sum("trips").alias("trips"), exact.alias("revenue")).checkpoint()
+
+    plain = cube()
+    reports = {
+        "kpis": request_kpis(zone_rows, requests, plain),
+        "daily_trend": request_daily_trend(zone_rows, requests, plain),
+        "top_zones": request_top_zones(zone_rows, requests, cube=plain).drop("rank"),
+        "heatmap": request_heatmap(zone_rows, requests, cube("pickup_hour")),
+        "payments": request_payment_counts(zone_rows, requests, cube("payment_method")),
+    }
+    types = {
+        "trip_date": "date",
+        "pickup_zone": "string",
+        "pickup_hour": "long",
+        "payment_method": "string",
+        "total_trips": "long",
+        "total_revenue": "double",
+        "avg_fare": "double",
+    }
+    parts = [
+        report.select(
+            "filter_id",
+            F.lit(name).alias("report"),
+            *[(F.col(c) if c in report.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()],
+        )
+        for name, report in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def request_zone_matches(requests: DataFrame, zone_names: DataFrame, zone_rows_bound: int) -> DataFrame:
     """``filter_id, position, zone, matched, suggested_zone`` for every name a
     stored request lists (1-based position, repeats kept).

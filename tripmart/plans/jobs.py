@@ -15,6 +15,7 @@ from tripmart.jobs import marts as marts_job
 from tripmart.jobs import monitoring as monitoring_job
 from tripmart.operators import late_data, reports, staging
 from tripmart.operators.enrich import enrich_trips
+from tripmart.operators.requests import all_reports
 from tripmart.plans.checks import BASELINE_SQL, MONITOR_AS_OF
 from tripmart.plans.model import (
     MODEL_SQL,
@@ -22,6 +23,7 @@ from tripmart.plans.model import (
     PAYMENT_LABEL_SQL,
     MartModel,
     TripModel,
+    load_requests,
     monthly_trip_files,
     table_path,
 )
@@ -219,3 +221,32 @@ UNION ALL SELECT * FROM (
 UNION ALL SELECT 'heatmap', NULL, pickup_zone, pickup_hour, NULL, count(*), NULL, NULL FROM zslice GROUP BY pickup_zone, pickup_hour
 UNION ALL SELECT 'payments', NULL, NULL, NULL, {PAYMENT_LABEL_SQL}, count(*), NULL, NULL FROM zslice GROUP BY 5"""
 )
+
+
+def serve_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the marts, then answer every stored request with all reports from them alone."""
+    model = TripModel.from_tables(spark, data_dir)
+    warehouse = new_run_dir(spark, "requests")
+    marts_job.build_marts(spark, model.raw, model.zones, warehouse)
+    return all_reports(MartModel.from_warehouse(spark, warehouse).zone_rows, load_requests(spark, data_dir))
+
+
+SERVE_DASHBOARD_REQUESTS_SQL = (
+    MODEL_SQL
+    + f""", rs AS (
+  SELECT r.filter_id, z.*, {PAYMENT_LABEL_SQL} AS payment_method FROM dashboard_filters r JOIN zslice z
+    ON z.trip_date BETWEEN r.start_date AND r.end_date
+   AND (r.zones IS NULL OR len(r.zones) = 0 OR list_contains(r.zones, z.pickup_zone))
+), ranked AS (
+  SELECT filter_id, pickup_zone, count(*) AS n, sum(total_amount) AS revenue,
+         row_number() OVER (PARTITION BY filter_id ORDER BY sum(CAST(total_amount AS DECIMAL(28,10))) DESC,
+                            pickup_zone ASC NULLS LAST) AS nth FROM rs GROUP BY 1, 2)
+SELECT r.filter_id, 'kpis' AS report, CAST(NULL AS DATE) AS trip_date, CAST(NULL AS VARCHAR) AS pickup_zone,
+       CAST(NULL AS BIGINT) AS pickup_hour, CAST(NULL AS VARCHAR) AS payment_method, count(rs.filter_id) AS total_trips,
+       sum(total_amount) AS total_revenue, round(avg(CAST(total_amount AS DECIMAL(38,10))) * 100) / 100 AS avg_fare
+FROM dashboard_filters r LEFT JOIN rs USING (filter_id) GROUP BY r.filter_id
+UNION ALL SELECT filter_id, 'daily_trend', trip_date, NULL, NULL, NULL, count(*), sum(total_amount), NULL FROM rs GROUP BY 1, 3
+UNION ALL SELECT filter_id, 'top_zones', NULL, pickup_zone, NULL, NULL, n, revenue, NULL FROM ranked WHERE nth <= 10
+UNION ALL SELECT filter_id, 'heatmap', NULL, pickup_zone, pickup_hour, NULL, count(*), NULL, NULL FROM rs GROUP BY 1, 4, 5
+UNION ALL SELECT filter_id, 'payments', NULL, NULL, NULL, payment_method, count(*), NULL, NULL FROM rs GROUP BY 1, 6"""
+)

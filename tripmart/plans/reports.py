@@ -490,6 +490,16 @@ FROM stg GROUP BY 1, 2"""
 )
 
 
+def forecast_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes that each trip from 17 March 2023 on should take, told before it starts."""
+    return forecast.trip_minutes(_valid_trips(spark, data_dir), dt.datetime(2023, 3, 17))
+
+
+def zone_travel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected travel time between all zones, by chains of routes where no trip went directly."""
+    return flows.travel_matrix(route_travel_times(spark, data_dir))
+
+
 def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, arrivals and their difference per zone id and hour of day."""
     return flows.zone_flow_balance(_valid_trips(spark, data_dir))
