@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 from tests.conftest import table_dir
 from tripmart.functions import trip_date
 from tripmart.operators import sketches
-from tripmart.plans.model import TripModel
+from tripmart.plans.model import TripModel, load_requests
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,32 @@ def test_distinct_routes_within_five_percent(model):
         assert r.trips == trips[r.trip_date]
         want = len(exact[r.trip_date])
         assert abs(r.routes_estimate - want) <= 0.05 * want
+
+
+def test_stored_summaries_answer_any_request(spark):
+    folder = table_dir("sf0.001")
+    rows = TripModel.from_tables(spark, folder).zone_rows.toPandas()
+    days = rows.pickup_datetime.dt.date
+    asked = load_requests(spark, folder)
+    # Made-up requests: no list, an empty one, one of nothing, a range without a day.
+    odd = [(-1, dt.date(1990, 1, 1), dt.date(2090, 1, 1), None), (-2, dt.date(2023, 1, 5), dt.date(2023, 1, 9), [])]
+    odd += [(-3, dt.date(2023, 1, 1), dt.date(2023, 3, 9), [None]), (-4, dt.date(2023, 2, 1), dt.date(2023, 1, 1), None)]
+    asked = asked.select("filter_id", "start_date", "end_date", "zones").union(spark.createDataFrame(odd, asked.select("filter_id", "start_date", "end_date", "zones").schema))
+    summaries = sketches.zone_day_summaries(TripModel.from_tables(spark, folder).zone_rows).checkpoint()
+    got = {r.filter_id: r for r in sketches.estimate_requests(summaries, asked).collect()}
+    for r in asked.collect():
+        kept = rows[(days >= r.start_date) & (days <= r.end_date)]
+        if r.zones:
+            kept = kept[kept.pickup_zone.isin([z for z in r.zones if z is not None])]
+        routes = kept[["pickup_location_id", "dropoff_location_id"]].dropna().drop_duplicates()
+        found = got[r.filter_id]
+        assert found.total_trips == len(kept) and abs(found.routes_estimate - len(routes)) <= 0.05 * len(routes)
+        totals = sorted(kept.total_amount)
+        for q, value in ((0.5, found.median_total), (0.9, found.p90_total)):
+            if not totals:
+                assert value is None
+                continue
+            low, high = totals.index(value) + 1, len(totals) - totals[::-1].index(value)
+            off = max(low - math.ceil(q * len(totals)), math.ceil(q * len(totals)) - high, 0)
+            assert off <= 1 + 0.01 * len(totals)
+    assert len(got) == asked.count()

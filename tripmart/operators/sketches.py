@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip_date
+from tripmart.session import bounded_broadcast
 
 # Rank accuracy of the quantile sketch: estimates are within n / accuracy
 # ranks of the exact quantile.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Size of the stored quantile sketches: ranks are off by about a third of a percent.
+KLL_SIZE = 800
+# Logarithm of the registers of the stored distinct-count sketches: about 0.8% off.
+HLL_LOG_SIZE = 14
 
 
 def daily_fare_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -40,3 +45,59 @@ def daily_distinct_routes(staged: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
         F.count(F.lit(1)).alias("trips"),
         F.approx_count_distinct(route, rsd).cast("double").alias("routes_estimate"),
     )
+
+
+def zone_day_summaries(zone_rows: DataFrame) -> DataFrame:
+    """``trip_date, pickup_zone, trips, routes, totals``: what each zone's day adds to any report.
+
+    ``routes`` is a sketch of the distinct (pickup id, dropoff id) pairs and
+    ``totals`` one of the charged totals. Both can be merged over any dates and
+    zones, so stored summaries answer later questions without the trips.
+    """
+    route = F.shiftleft(F.col("pickup_location_id").cast("long"), 32) + F.col("dropoff_location_id")
+    return zone_rows.groupBy(trip_date("pickup_datetime").alias("trip_date"), "pickup_zone").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.hll_sketch_agg(route, HLL_LOG_SIZE).alias("routes"),
+        F.kll_sketch_agg_double("total_amount", KLL_SIZE).alias("totals"),
+    )
+
+
+def estimate_requests(summaries: DataFrame, requests: DataFrame) -> DataFrame:
+    """``filter_id, total_trips, routes_estimate, median_total, p90_total`` of every request.
+
+    Reads only :func:`zone_day_summaries`, best stored. Trips are counted
+    exactly. A request without a zone list merges one summary per day, any other
+    one per day and listed zone; equal requests are answered once. Without trips
+    the answer is ``0, 0, NULL, NULL``.
+    """
+    merged = [
+        F.sum("trips").alias("trips"),
+        F.hll_union_agg("routes").alias("routes"),
+        F.kll_merge_agg_double("totals").alias("totals"),
+    ]
+    first, last = summaries.agg(F.min("trip_date"), F.max("trip_date")).first()
+    names = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("zones", F.array().cast("array<string>")))))
+    asked = requests.select(
+        "filter_id", "start_date", "end_date", (F.coalesce(F.size("zones"), F.lit(0)) > 0).alias("listed"), names.alias("names")
+    )
+    ask = ["start_date", "end_date", "listed", "names"]
+    start, end = F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last))
+    days = asked.select(*ask).distinct().where(start <= end).withColumn("trip_date", F.explode(F.sequence(start, end)))
+    whole = days.where("NOT listed").join(summaries.groupBy("trip_date").agg(*merged), "trip_date")
+    zones = days.where("listed").withColumn("pickup_zone", F.explode("names")).join(summaries, ["trip_date", "pickup_zone"])
+    parts = [part.select(*ask, "trips", "routes", "totals") for part in (whole, zones)]
+    answers = parts[0].union(parts[1]).groupBy(*ask).agg(*merged)
+    answers = answers.select(
+        *ask,
+        "trips",
+        F.hll_sketch_estimate("routes").cast("double").alias("routes"),
+        F.kll_sketch_get_quantile_double("totals", F.lit(0.5)).alias("median_total"),
+        F.kll_sketch_get_quantile_double("totals", F.lit(0.9)).alias("p90_total"),
+    )
+    return asked.join(bounded_broadcast(answers), ask, "left").select(
+        "filter_id",
+        F.coalesce("trips", F.lit(0)).cast("long").alias("total_trips"),
+        F.coalesce("routes", F.lit(0.0)).alias("routes_estimate"),
+        "median_total",
+        "p90_total",
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import requests as ops
+from tripmart.operators import sketches
 from tripmart.plans.model import MODEL_SQL, PAYMENT_LABEL_SQL, TripModel, load_requests
+from tripmart.session import new_run_dir
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,6 +39,15 @@ def request_payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.request_payment_counts(*_inputs(spark, data_dir))
 
 
+def estimate_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a summary of each zone's day, then estimate every stored request's
+    distinct routes and usual charges from the summaries alone."""
+    zone_rows, asked = _inputs(spark, data_dir)
+    summaries = f"{new_run_dir(spark, 'summaries')}/zone_days"
+    sketches.zone_day_summaries(zone_rows).write.parquet(summaries)
+    return sketches.estimate_requests(spark.read.parquet(summaries), asked)
+
+
 # Each request joined straight to the slice rows it selects.
 _REQUEST_ROWS_SQL = (
     MODEL_SQL
