@@ -165,11 +165,12 @@ def fit_toxicity(
     rows = texts.join(F.broadcast(sample), "doc_id").select("toxic", buckets("text").alias("b"))
     rows = rows.select("toxic", "b.own", "b.swapped").toPandas()
     y = rows["toxic"].to_numpy(float)
-    own = [np.unique(np.asarray(x, np.int64)) for x in rows["own"]]
+    own = [np.unique(np.asarray(x, np.int32)) for x in rows["own"]]
     owner = np.repeat(np.arange(len(own)), [len(x) for x in own])
-    bucket = np.concatenate(own) if own else np.empty(0, np.int64)
+    bucket = np.concatenate(own) if own else np.empty(0, np.int32)
     found, column, counts = np.unique(bucket, return_inverse=True, return_counts=True)
     toxic = np.bincount(column, y[owner], len(found)) if len(found) else np.empty(0)
+    del owner, bucket, column  # as large as the sample's texts, and no longer needed
     rate = y.mean() if len(y) else 0.0
     strength = np.abs(toxic - counts * rate) / np.sqrt(counts * max(rate * (1 - rate), 1e-9) + 1)
     strength[counts < min_documents] = 0
