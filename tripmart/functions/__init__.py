@@ -12,6 +12,7 @@ from tripmart.functions.columns import (
     speed_mph,
     to_int_half_even,
     trip_date,
+    wall_clock_micros,
     whole_days_between,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "speed_mph",
     "to_int_half_even",
     "trip_date",
+    "wall_clock_micros",
     "whole_days_between",
 ]

@@ -141,3 +141,10 @@ def whole_days_between(earlier: Column | str, later: Column | str) -> Column:
     a, b = _col(earlier), _col(later)
     days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
     return days - F.when(_time_of_day(b) < _time_of_day(a), 1).otherwise(0)
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from the start of 1970 to ``ts`` on a clock that is never put forward or back."""
+    ts = _col(ts)
+    seconds = F.unix_date(F.to_date(ts)).cast("long") * 86_400 + _time_of_day(ts)
+    return (seconds * 1_000_000).cast("long")

@@ -277,3 +277,49 @@ def alerts_from_daily(
 def alerts(fact: DataFrame, as_of: dt.datetime | str, **kwargs) -> DataFrame:
     """:func:`alerts_from_daily` straight from the fact."""
     return alerts_from_daily(daily_monitor_inputs(fact), as_of, **kwargs)
+
+
+def alert_periods(days: DataFrame, max_lag_days: int = 1, days_back: int = 7, threshold: float = 0.8) -> DataFrame:
+    """When each monitor started and stopped firing: ``check, opened_on, closed_on``.
+
+    ``days`` are :func:`daily_monitor_inputs` rows; a date may have several, one
+    per file that brought trips of it. Every date from the first to the last is
+    judged as :func:`alerts_from_daily` would at the midnight after it, from the
+    trips picked up until then. ``closed_on`` is the first date without the
+    alert, NULL while it still fires on the last date. Windows run over one row
+    per date.
+    """
+    dates = days.groupBy("trip_date").agg(
+        F.sum("trips").alias("trips"),
+        F.max("latest_pickup").alias("latest_pickup"),
+        F.sum("invalid_fares").alias("invalid_fares"),
+    )
+    by_date = Window.orderBy("trip_date")
+    recent = by_date.rowsBetween(1 - days_back, 0)
+    others = F.count("*").over(recent) - 1
+    historical = F.when(others > 0, (F.sum("trips").over(recent) - F.col("trips")) / others)
+    known = dates.select(
+        "trip_date",
+        "latest_pickup",
+        (F.sum("invalid_fares").over(by_date.rowsBetween(Window.unboundedPreceding, 0)) > 0).alias("invalid_fares"),
+        (_volume_verdict(F.col("trips"), historical, others + 1, threshold)[1] == "alert").alias("volume_drop"),
+        F.date_sub(F.lead("trip_date").over(by_date), 1).alias("until"),
+    )
+    # What was known on a date with trips holds until the next such date.
+    day = F.explode(F.sequence("trip_date", F.coalesce("until", "trip_date"))).alias("day")
+    known = known.select("latest_pickup", "invalid_fares", "volume_drop", F.col("until").isNull().alias("newest"), day)
+    midnight = F.date_add("day", 1).cast("timestamp_ntz")
+    known = known.withColumn("freshness", whole_days_between("latest_pickup", midnight) > max_lag_days)
+    checks = F.array(*(F.when(F.col(c), F.lit(c)) for c in ("freshness", "invalid_fares", "volume_drop")))
+    firing = known.select("day", "newest", F.explode(checks).alias("check")).where("check IS NOT NULL")
+    # Dates in a row keep their distance from their number among the check's dates.
+    number = F.row_number().over(Window.partitionBy("check").orderBy("day"))
+    return (
+        firing.withColumn("series", F.date_sub("day", number))
+        .groupBy("check", "series")
+        .agg(
+            F.min("day").alias("opened_on"),
+            F.when(~F.bool_or("newest"), F.date_add(F.max("day"), 1)).alias("closed_on"),
+        )
+        .drop("series")
+    )

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import enrich, filters, flows, forecast, sketches, staging
+from tripmart.operators import enrich, filters, flows, forecast, sketches, staging, waiting
 from tripmart.operators import reports as ops
 from tripmart.plans.model import MODEL_SQL, PAYMENT_LABEL_SQL, TripModel, raw_trips, raw_zones
 
@@ -515,6 +515,11 @@ FROM ends GROUP BY 1, 2"""
 )
 
 
+def zone_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups, pickups served by a waiting car, and the cars' mean wait, per zone id and hour."""
+    return waiting.zone_waiting_times(_valid_trips(spark, data_dir))
+
+
 def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once on each pickup date, and when."""
     return flows.peak_trips_under_way(_valid_trips(spark, data_dir))

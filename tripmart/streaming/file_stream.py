@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.jobs import daily as daily_job
 from tripmart.jobs import partials
 from tripmart.jobs.ingest import SOURCE_COLUMN
-from tripmart.operators import enrich, staging
+from tripmart.operators import enrich, monitors, staging
 from tripmart.schemas import RAW_TRIP_SCHEMA, STAGED_TRIP_NAMES, STAGED_TRIP_SCHEMA
 from tripmart.sources import conform_to_raw, read_trip_file
 
@@ -218,6 +218,54 @@ def daily_stats_table(spark: SparkSession, state: str) -> DataFrame:
     return daily_job.daily_stats(daily_job.read_partials(spark, state))
 
 
+MONITOR_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("trip_date", T.DateType()),
+        T.StructField("trips", T.LongType()),
+        T.StructField("latest_pickup", T.TimestampNTZType()),
+        T.StructField("invalid_fares", T.LongType()),
+        T.StructField(SOURCE_COLUMN, T.StringType()),
+    ]
+)
+
+
+def stream_monitor_inputs(
+    spark: SparkSession,
+    landing: str,
+    zones: DataFrame,
+    state: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    """Keep what the monitors need of every arriving file: one row per pickup date.
+
+    Late trips change the record of their own dates, so :func:`monitor_alerts_table`
+    also corrects alerts of the past.
+    """
+
+    def handle(session: SparkSession, files: dict[str, str]) -> None:
+        staged = staging.clean_trips(_raw_rows(session, files), keep=[SOURCE_COLUMN])
+        days = [
+            monitors.daily_monitor_inputs(
+                enrich.enrich_trips(staged.where(F.col(SOURCE_COLUMN) == name).drop(SOURCE_COLUMN), staging.clean_zones(zones))
+            ).withColumn(SOURCE_COLUMN, F.lit(name))
+            for name in files
+        ]
+        # A file without valid trips leaves a row too, which replaces its earlier version.
+        rows = session.createDataFrame([(name, 0) for name in files], f"{SOURCE_COLUMN} string, trips bigint")
+        for part in days:
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        partials.replace_own(rows.select(*MONITOR_STATE_SCHEMA.fieldNames()), state, SOURCE_COLUMN)
+
+    return _start(file_arrivals(spark, landing, files_per_batch), handle, checkpoint, "monitor_inputs", available_now)
+
+
+def monitor_alerts_table(spark: SparkSession, state: str) -> DataFrame:
+    """``check, opened_on, closed_on`` of every alert, as of the files taken so far."""
+    return monitors.alert_periods(partials.read_partials(spark, state, MONITOR_STATE_SCHEMA).where("trips > 0"))
+
+
 # Columns the hourly pickup stream reads. Their types agree across the monthly
 # files once int32 zone ids are widened to int64, which the Parquet reader
 # does, so a plain Parquet stream with this declared schema reads every file.
