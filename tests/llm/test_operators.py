@@ -43,7 +43,8 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_passages_are_cut_like_brute_force(docs, nothing):
+def check_passages(docs):
+    """Cut the passages of 20 words that occur earlier, by a plain table of all windows, and compare."""
     rows = [(-1 if r.doc_id is None else r.doc_id, r.text or "") for r in docs.collect()]
     split = [(i, re.findall(r"[^\x20\x09-\x0D]+", t)) for i, t in rows]
     first = {}
@@ -61,10 +62,28 @@ def test_passages_are_cut_like_brute_force(docs, nothing):
         want.append((i, len(words), sum(cut), hashlib.sha256(kept.encode()).hexdigest()))
     got = [(-1 if r[0] is None else r[0], *r[1:]) for r in substrings.kept_digests(docs).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_passages_are_cut_like_brute_force(docs, nothing):
+    check_passages(docs)
     assert substrings.without_repeats(docs).columns == [*docs.columns, "n_words", "n_removed"]
     assert substrings.kept_digests(nothing).count() == 0
 
 
+def test_a_phrase_in_every_text_is_no_large_group(spark):
+    draw = random.Random(13)
+    phrase = " ".join(f"p{i}" for i in range(15))
+    # Made-up texts that share a phrase too short to be cut; some also repeat longer passages around it.
+    texts = [" ".join([*(f"w{draw.randrange(9000)}" for _ in range(30)), phrase, *(f"w{draw.randrange(9000)}" for _ in range(30))]) for _ in range(500)]
+    texts += [" ".join(t.split()[20:60]) for t in texts[::9]] + [f"{a} {b}" for a, b in zip(texts[::50], texts[1::50])]
+    draw.shuffle(texts)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4, "doc_id")
+    check_passages(frame)
+    keyed = frame.selectExpr("doc_id AS key_id", "hash(text) AS key_text", "text")
+    rows = keyed.mapInArrow(lambda batches: substrings.stretch_rows(batches, 20, substrings.ANCHOR), substrings.STRETCHES)
+    assert rows.groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 2 * 4
+
+
 def test_links_are_those_of_the_full_sets(docs, nothing):
     rows = docs.collect()
     sets = []

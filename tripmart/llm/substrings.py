@@ -49,6 +49,22 @@ def stretches_of(hashes: np.ndarray, width: int, size: int) -> tuple[np.ndarray,
     return grams[at[first]], words, first, last
 
 
+def spread(anchor: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take most stretches of a branching anchor out of its group.
+
+    Two different stretches tell everyone who shares the anchor that it branches.
+    Any further ones get a key of their own, which is both anchor and stretch, so
+    a phrase common to many texts sends two rows per block to its anchor's task.
+    """
+    order = np.lexsort((words, anchor))
+    a, w = anchor[order], words[order]
+    first = np.append(True, a[1:] != a[:-1])[: len(a)]
+    number = np.cumsum(first | np.append(True, w[1:] != w[:-1])[: len(a)])
+    far = order[number - number[first][np.cumsum(first) - 1] >= 2]
+    anchor[far] = words[far] = mixed(anchor[far] ^ mixed(words[far]))
+    return anchor, words
+
+
 def places(ids: np.ndarray, starts: np.ndarray, missing: np.ndarray | None = None) -> pa.StructArray:
     """Places in the corpus: a document's key and the number of a window in it."""
     columns = [pa.array(ids, pa.int64()), pa.array(starts.astype(np.int32))]
@@ -69,7 +85,7 @@ def stretch_rows(batches: Iterator[pa.RecordBatch], width: int, size: int) -> It
             continue
         anchor, words, first, last = (np.concatenate(x) for x in zip(*parts))
         row = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-        yield from placed(table, row, first, last - first, anchor, words, ["anchor", "stretch"])
+        yield from placed(table, row, first, last - first, *spread(anchor, words), ["anchor", "stretch"])
 
 
 def placed(table, row, start, more, group, proof, names) -> Iterator[pa.RecordBatch]:
@@ -168,7 +184,7 @@ def repeated_paths(texts: DataFrame, width: int = 20) -> DataFrame:
     # Windows over plain columns: Spark would shuffle a copy of any expression inside them.
     equal, anchor = Window.partitionBy("anchor", "stretch"), Window.partitionBy("anchor")
     stretches = stretches.withColumn("earliest", F.min("at").over(equal))
-    branches = F.min("stretch").over(anchor) != F.max("stretch").over(anchor)
+    branches = (F.min("stretch").over(anchor) != F.max("stretch").over(anchor)) | (F.col("anchor") == F.col("stretch"))
     source = F.coalesce("source", F.when(F.col("earliest") < F.col("at"), F.col("earliest")))
     stretches = stretches.withColumn("branches", branches).withColumn("source", source)
     span = F.struct(
