@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, table_dir
 from tests.test_sources import _BASE, drifted, write_file
 from tripmart.jobs.ingest import read_raw_table
-from tripmart.operators import staging
+from tripmart.operators import monitors, staging
 from tripmart.plans.model import TripModel, monthly_trip_files, table_path
 from tripmart.sources import read_zone_table, union_trip_files
 from tripmart.streaming import file_stream
@@ -146,3 +146,16 @@ def test_a_file_with_an_old_modification_time_still_arrives(spark, tmp_path):
             rows, trips = read_raw_table(spark, sink).count(), file_stream.hourly_zone_pickups_table(spark, hourly).agg({"trips": "sum"}).first()[0]
     assert read_raw_table(spark, sink).count() == 2 * rows > 0
     assert file_stream.hourly_zone_pickups_table(spark, hourly).agg({"trips": "sum"}).first()[0] == 2 * trips
+
+
+def test_alerts_from_the_stream_survive_a_replayed_batch(spark, tmp_path):
+    folder = table_dir("sf0.001")
+    zones = read_zone_table(spark, table_path(folder, "taxi_zones"))
+    landing, state, ckpt = (str(tmp_path / name) for name in ("landing", "state", "ckpt"))
+    for path in monthly_trip_files(folder).values():
+        land(path, landing)
+    file_stream.stream_monitor_inputs(spark, landing, zones, state, ckpt).awaitTermination()
+    forget_last_commit(ckpt)
+    file_stream.stream_monitor_inputs(spark, landing, zones, state, ckpt).awaitTermination()
+    want = monitors.alert_periods(monitors.daily_monitor_inputs(TripModel.from_tables(spark, folder).fact))
+    assert_same_rows(file_stream.monitor_alerts_table(spark, state).collect(), want.collect())
