@@ -29,16 +29,19 @@ _MEASURES = (
 )
 
 
-def daily_partials(fact: DataFrame, source_file: str) -> DataFrame:
-    """Per trip date: row count and, per measure, sum and non-NULL count."""
+def daily_partials(fact: DataFrame, source_file: str | None = None) -> DataFrame:
+    """Per trip date: row count and, per measure, sum and non-NULL count.
+
+    Without ``source_file`` the fact tells in a column of that name where each row is from.
+    """
+    if source_file is not None:
+        fact = fact.withColumn("source_file", F.lit(source_file))
     aggs = [F.count(F.lit(1)).alias("total_trips")]
     for name, column in _MEASURES:
         aggs.append(F.sum(F.col(column).cast("double")).alias(f"{name}_sum"))
         aggs.append(F.count(column).alias(f"{name}_n"))
-    sums = fact.groupBy(trip_date("pickup_datetime").alias("trip_date")).agg(*aggs)
-    return sums.withColumn("source_file", F.lit(source_file)).select(
-        *[f.split(" ")[0] for f in PARTIALS_SCHEMA.split(", ")]
-    )
+    sums = fact.groupBy("source_file", trip_date("pickup_datetime").alias("trip_date")).agg(*aggs)
+    return sums.select(*[f.split(" ")[0] for f in PARTIALS_SCHEMA.split(", ")])
 
 
 def _mean(total: Column, count: Column) -> Column:
@@ -68,13 +71,18 @@ def read_partials(spark: SparkSession, target: str) -> DataFrame:
 
 
 def merge_file(spark: SparkSession, fact: DataFrame, source_file: str, target: str) -> None:
-    """Store one file's trips (as fact rows), replacing what that file brought before.
+    """Store one file's trips (as fact rows), replacing what that file brought before."""
+    merge_files(spark, fact.withColumn("source_file", F.lit(source_file)), [source_file], target)
+
+
+def merge_files(spark: SparkSession, fact: DataFrame, names: list[str], target: str) -> None:
+    """Store the trips of the files ``names``, told apart by ``source_file``, in one write.
 
-    The file also leaves a row without trips, so that a corrected version
+    Each file also leaves a row without trips, so that a corrected version
     without any valid trip still replaces the earlier one.
     """
-    seen = spark.createDataFrame([(source_file, 0)], "source_file string, total_trips bigint")
-    rows = daily_partials(fact, source_file).unionByName(seen, allowMissingColumns=True)
+    seen = spark.createDataFrame([(name, 0) for name in names], "source_file string, total_trips bigint")
+    rows = daily_partials(fact).unionByName(seen, allowMissingColumns=True)
     partials.replace_own(rows, target, "source_file")
 
 

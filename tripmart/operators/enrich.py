@@ -16,6 +16,8 @@ the trips to build the dimension before the join.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,18 @@ from tripmart.session import bounded_broadcast, broadcast_within
 
 
 def enrich_trips(
-    staged: DataFrame, zones: DataFrame, on_zero: str = "inf", zone_rows: int | None = None
+    staged: DataFrame,
+    zones: DataFrame,
+    on_zero: str = "inf",
+    zone_rows: int | None = None,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
     """The trip fact: staged trips left-joined to the cleaned zones on pickup id.
 
     Adds ``pickup_borough``, ``pickup_zone``, ``trip_duration_min`` (minute
     boundaries crossed) and ``avg_speed_mph``. Unknown ids get NULL names; a
     lookup id listed twice yields the trip twice. Dropoffs are not looked up.
+    The columns in ``keep`` follow.
     """
     lookup = zones.select(
         F.col("location_id").alias("zone_location_id"),
@@ -51,6 +58,7 @@ def enrich_trips(
         "pickup_zone",
         minutes.alias("trip_duration_min"),
         speed_mph("trip_distance", minutes, on_zero).alias("avg_speed_mph"),
+        *keep,
     )
 
 

@@ -36,7 +36,7 @@ from tripmart.jobs import partials
 from tripmart.jobs.ingest import SOURCE_COLUMN
 from tripmart.operators import enrich, monitors, staging
 from tripmart.schemas import RAW_TRIP_SCHEMA, STAGED_TRIP_NAMES, STAGED_TRIP_SCHEMA
-from tripmart.sources import conform_to_raw, read_trip_file
+from tripmart.sources import union_trip_files
 
 # Staged trips as the quarantine stream writes them, keyed by source file.
 STAGED_SINK_SCHEMA = T.StructType([*STAGED_TRIP_SCHEMA.fields, T.StructField(SOURCE_COLUMN, T.StringType())])
@@ -96,14 +96,7 @@ def _batch_files(batch: DataFrame) -> dict[str, str]:
 
 
 def _raw_rows(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    parts = [
-        conform_to_raw(read_trip_file(spark, path)).withColumn(SOURCE_COLUMN, F.lit(name))
-        for name, path in files.items()
-    ]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows
+    return union_trip_files(spark, files, source_column=SOURCE_COLUMN)
 
 
 def _write_by_file(rows: DataFrame, target: str) -> None:
@@ -205,10 +198,9 @@ def stream_daily_stats(
     """
 
     def handle(session: SparkSession, files: dict[str, str]) -> None:
-        for name, path in files.items():
-            raw = conform_to_raw(read_trip_file(session, path))
-            fact = enrich.enrich_trips(staging.clean_trips(raw), staging.clean_zones(zones))
-            daily_job.merge_file(session, fact, name, state)
+        staged = staging.clean_trips(_raw_rows(session, files), keep=[SOURCE_COLUMN])
+        fact = enrich.enrich_trips(staged, staging.clean_zones(zones), keep=[SOURCE_COLUMN])
+        daily_job.merge_files(session, fact, list(files), state)
 
     return _start(file_arrivals(spark, landing, files_per_batch), handle, checkpoint, "daily_stats", available_now)
 
