@@ -17,14 +17,14 @@ from tripmart.functions import ntz_literal, trip_date, whole_days_between
 
 
 
-def daily_monitor_inputs(fact: DataFrame) -> DataFrame:
-    """Per pickup date: ``trips, revenue, latest_pickup, invalid_fares``.
+def daily_monitor_inputs(fact: DataFrame, *keys: str) -> DataFrame:
+    """Per pickup date, and ``keys`` if any: ``trips, revenue, latest_pickup, invalid_fares``.
 
     The one aggregate every monitor and the daily summary read. It has one
     row per date, so a monitoring run scans the fact once and can persist
     this small table for all of its checks.
     """
-    return fact.groupBy(trip_date("pickup_datetime").alias("trip_date")).agg(
+    return fact.groupBy(trip_date("pickup_datetime").alias("trip_date"), *keys).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.max("pickup_datetime").alias("latest_pickup"),

@@ -238,16 +238,10 @@ def stream_monitor_inputs(
 
     def handle(session: SparkSession, files: dict[str, str]) -> None:
         staged = staging.clean_trips(_raw_rows(session, files), keep=[SOURCE_COLUMN])
-        days = [
-            monitors.daily_monitor_inputs(
-                enrich.enrich_trips(staged.where(F.col(SOURCE_COLUMN) == name).drop(SOURCE_COLUMN), staging.clean_zones(zones))
-            ).withColumn(SOURCE_COLUMN, F.lit(name))
-            for name in files
-        ]
+        fact = enrich.enrich_trips(staged, staging.clean_zones(zones), keep=[SOURCE_COLUMN])
         # A file without valid trips leaves a row too, which replaces its earlier version.
-        rows = session.createDataFrame([(name, 0) for name in files], f"{SOURCE_COLUMN} string, trips bigint")
-        for part in days:
-            rows = rows.unionByName(part, allowMissingColumns=True)
+        seen = session.createDataFrame([(name, 0) for name in files], f"{SOURCE_COLUMN} string, trips bigint")
+        rows = monitors.daily_monitor_inputs(fact, SOURCE_COLUMN).unionByName(seen, allowMissingColumns=True)
         partials.replace_own(rows.select(*MONITOR_STATE_SCHEMA.fieldNames()), state, SOURCE_COLUMN)
 
     return _start(file_arrivals(spark, landing, files_per_batch), handle, checkpoint, "monitor_inputs", available_now)
