@@ -76,3 +76,12 @@ def test_stored_summaries_answer_any_request(spark):
             off = max(low - math.ceil(q * len(totals)), math.ceil(q * len(totals)) - high, 0)
             assert off <= 1 + 0.01 * len(totals)
     assert len(got) == asked.count()
+
+
+def test_summaries_are_merged_before_they_are_shuffled(spark):
+    folder = table_dir("sf0.001")
+    summaries = sketches.zone_day_summaries(TripModel.from_tables(spark, folder).zone_rows).checkpoint()
+    plan = sketches.estimate_requests(summaries, load_requests(spark, folder))._jdf.queryExecution().optimizedPlan().toString()
+    # A request is spread over the years it touches, not over its days, each with a summary of its own.
+    spreads = [line for line in plan.splitlines() if "Generate explode(sequence(" in line]
+    assert spreads and all("explode(sequence(year(" in line for line in spreads)

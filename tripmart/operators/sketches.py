@@ -7,7 +7,7 @@ however many trips a date (or a hot zone) holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip_date
@@ -62,18 +62,43 @@ def zone_day_summaries(zone_rows: DataFrame) -> DataFrame:
     )
 
 
+def days_by_year(summaries: DataFrame, *keys: str) -> DataFrame:
+    """``*keys, year, days``: the summaries of a year's days in one row, at most 366 of them."""
+    day = F.struct("trip_date", "trips", "routes", "totals")
+    return summaries.groupBy(*keys, F.year("trip_date").alias("year")).agg(F.collect_list(day).alias("days"))
+
+
+def merged_days() -> Column:
+    """One summary of those ``days`` that lie between ``first_day`` and ``last_day``; NULL if none does.
+
+    It merges the sketches within the row, so that only the merged one goes on.
+    """
+
+    def merge(one: Column, other: Column) -> Column:
+        return F.struct(
+            (one.trips + other.trips).alias("trips"),
+            F.hll_union(one.routes, other.routes).alias("routes"),
+            F.kll_sketch_merge_double(one.totals, other.totals).alias("totals"),
+        )
+
+    picked = F.filter("days", lambda day: day.trip_date.between(F.col("first_day"), F.col("last_day")))
+    parts = F.transform(picked, lambda day: F.struct(day.trips.alias("trips"), day.routes.alias("routes"), day.totals.alias("totals")))
+    return F.when(F.size(parts) > 0, F.reduce(F.slice(parts, 2, F.size(parts)), F.get(parts, F.lit(0)), merge))
+
+
 def estimate_requests(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     """``filter_id, total_trips, routes_estimate, median_total, p90_total`` of every request.
 
     Reads only :func:`zone_day_summaries`, best stored. Trips are counted
-    exactly. A request without a zone list merges one summary per day, any other
-    one per day and listed zone; equal requests are answered once. Without trips
-    the answer is ``0, 0, NULL, NULL``.
+    exactly. The days of a request are merged where their summaries lie, so one
+    summary per request and listed zone is shuffled, however many days it spans.
+    Equal requests are answered once, and so are equal dates of a zone. Without
+    trips the answer is ``0, 0, NULL, NULL``.
     """
     merged = [
-        F.sum("trips").alias("trips"),
-        F.hll_union_agg("routes").alias("routes"),
-        F.kll_merge_agg_double("totals").alias("totals"),
+        F.sum("part.trips").alias("trips"),
+        F.hll_union_agg("part.routes").alias("routes"),
+        F.kll_merge_agg_double("part.totals").alias("totals"),
     ]
     first, last = summaries.agg(F.min("trip_date"), F.max("trip_date")).first()
     names = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("zones", F.array().cast("array<string>")))))
@@ -82,11 +107,22 @@ def estimate_requests(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     )
     ask = ["start_date", "end_date", "listed", "names"]
     start, end = F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last))
-    days = asked.select(*ask).distinct().where(start <= end).withColumn("trip_date", F.explode(F.sequence(start, end)))
-    whole = days.where("NOT listed").join(summaries.groupBy("trip_date").agg(*merged), "trip_date")
-    zones = days.where("listed").withColumn("pickup_zone", F.explode("names")).join(summaries, ["trip_date", "pickup_zone"])
-    parts = [part.select(*ask, "trips", "routes", "totals") for part in (whole, zones)]
-    answers = parts[0].union(parts[1]).groupBy(*ask).agg(*merged)
+    dated = asked.select(*ask, start.alias("first_day"), end.alias("last_day")).distinct().where("first_day <= last_day")
+    years = dated.withColumn("year", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))))
+    # Merging takes time, not space: a fixed number of tasks keeps few large ones from doing it all.
+    tasks = 4 * requests.sparkSession.sparkContext.defaultParallelism
+
+    per_day = summaries.select("trip_date", F.struct("trips", "routes", "totals").alias("part")).groupBy("trip_date").agg(*merged)
+    whole = years.where("NOT listed").repartition(tasks).join(F.broadcast(days_by_year(per_day)), "year")
+
+    place = ["pickup_zone", "year"]
+    spans = years.where("listed").withColumn("pickup_zone", F.explode("names"))
+    spans = spans.groupBy(*place, "first_day", "last_day").agg(F.collect_list(F.struct(*ask)).alias("asks"))
+    zones = spans.repartition(tasks, *place).join(days_by_year(summaries, "pickup_zone").repartition(tasks, *place), place)
+    zones = zones.select("asks", merged_days().alias("part")).select(F.explode("asks").alias("ask"), "part").select("ask.*", "part")
+
+    parts = whole.select(*ask, merged_days().alias("part")).union(zones).where("part IS NOT NULL")
+    answers = parts.groupBy(*ask).agg(*merged)
     answers = answers.select(
         *ask,
         "trips",
