@@ -9,12 +9,12 @@ from collections import defaultdict, deque
 from tests.conftest import assert_same_rows
 from tests.test_by_hand import trips_of
 from tripmart.operators import monitors
-from tripmart.operators.waiting import zone_waiting_times
+from tripmart.operators.waiting import moments_by_zone, squeezed, zone_waiting_times
 
 HOUR = dt.timedelta(hours=1)
 
 
-def simulated(trips):
+def simulated(trips, patience=HOUR):
     """Serve each zone's pickups in order, each by the car that has waited longest."""
     events = defaultdict(list)
     for pickup, dropoff, start, stop in trips:
@@ -27,7 +27,7 @@ def simulated(trips):
             if not is_pickup:
                 cars.append(at)
                 continue
-            while cars and at - cars[0] > HOUR:
+            while cars and at - cars[0] > patience:
                 cars.popleft()
             row = found[zone, at.hour]
             row[0] += 1
@@ -53,6 +53,22 @@ def test_cars_are_taken_as_in_a_simulated_queue(spark):
     assert zone_waiting_times(trips.limit(0)).count() == 0
 
 
+def test_cars_may_wait_for_weeks_and_come_or_go_together(spark):
+    draw = random.Random(3)
+    # Made-up trips that often start or end at one moment, some repeated, with a week in which few cars come.
+    rows = [(draw.choice((1, 2, 8, 21, 22)), 60 * draw.randrange(8, 12), 60, draw.choice((1, 1, 2)), draw.choice((1, 2, 2)), 1.0, 1.0, 1.0) for _ in range(300)]
+    trips = trips_of(spark, rows + rows[:50])
+    plain = [tuple(r)[:4] for r in trips.collect()]
+    for minutes in (60, 10 * 24 * 60):
+        assert_same_rows(zone_waiting_times(trips, minutes).collect(), simulated(plain, dt.timedelta(minutes=minutes)))
+
+
+def test_queues_are_shuffled_once(spark):
+    moments = moments_by_zone(trips_of(spark, [(7, 600, 10, 1, 2, 1.0, 1.0, 1.0)]), 60)
+    steps = squeezed(moments.withColumns({"low": moments.left, "high": moments.arrived}), "location_id", "week")
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_alert_periods_match_a_run_on_every_date(spark):
     draw = random.Random(5)
     # Made-up trips with two gaps, changing volume and free rides from 14 March on.

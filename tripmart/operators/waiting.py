zone_waiting_times: one shuffle for the queues, one for the cars taken

Symptom: Zone waiting times wrote 755 MB of shuffle data for 0.09 GB of trips and read every trip twice.
Evidence: Pickups, arriving cars and leaving cars were shuffled by zone and moment, twice, since the weekly totals recomputed them. They were then shuffled again by week for the totals, the queue steps and the states, and once more per car.
Fix: Pickups and cars go to their zone and week once. A car that may still wait in the next week is listed there too, so each week is counted on its own and needs no totals of other weeks first. Leaving cars are counted by a window instead of rows of their own, and a car meets its pickup in an aggregate that mostly merges before its shuffle.
Effect: at 1 GB of input CPU 2135 -> 1249 s, shuffle 7.51 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.78 GB, longest task 45 -> 64 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 10154 -> 6583 s, shuffle 41.21 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 4.70 GB, longest task 48 -> 58 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 2041 -> 1297 s, shuffle 7.24 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.78 GB, longest task 45 -> 65 s, peak JVM execution memory of a task 772 -> 604 MB.

@@ -3,13 +3,15 @@
 Every dropoff leaves a free car in its zone. A pickup takes the car that has
 waited longest; a car that nobody takes within the hour leaves. Cars are
 numbered in order of arrival, so the state of a zone's queue is one number: how
-many cars have gone, taken or not. A moment with ``k`` pickups turns it from
-``gone`` into ``min(max(gone, left) + k, arrived)``, where ``left`` cars arrived
-too long ago and ``arrived`` cars have come so far.
+many cars have gone, taken or not. A pickup turns it from ``gone`` into
+``min(max(gone, left) + 1, arrived)``, where ``left`` cars arrived too long ago
+and ``arrived`` cars have come so far.
 
 Such steps combine into one step of the same kind. Each zone's time is therefore
 cut into weeks that are solved side by side for any start, and a busy zone is the
 work of many tasks. One row per zone and week then tells each week its start.
+Cars still free when a week ends are listed in the next one too, so all that
+belongs together lies in one partition after a single shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions import wall_clock_micros
-from tripmart.session import ensure_checkpoint_dir
+from tripmart.session import bounded_broadcast, ensure_checkpoint_dir
 
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
@@ -32,70 +34,68 @@ WEEK = 7 * 24 * HOUR
 ANY = 1 << 60
 
 
+def week_of(at: Column) -> Column:
+    """Number of the week that a time in microseconds lies in."""
+    return F.floor(at / WEEK)
+
+
 def squeezed(steps: DataFrame, *keys: str) -> DataFrame:
-    """Add the range ``least`` to ``most`` to which all steps of the same keys until this one squeeze any start.
+    """Add the range ``least`` to ``most`` to which all earlier steps of the same keys squeeze any start.
 
     A step moves a number up to ``low`` if it is lower, then down to ``high``.
-    Rows pass through Python in order, so no group has to fit into memory.
+    ``steps`` must come straight from a window over ``keys``: that leaves the rows
+    of a group together and in order, so they need no shuffle or sort here.
+    Rows pass through Python one after another, so no group has to fit into memory.
     """
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, least, most = None, -ANY, ANY
         for rows in batches:
             ranges = []
-            for *own, low, high in rows[[*keys, "low", "high"]].itertuples(index=False, name=None):
+            for low, high, *own in zip(*(rows[c].tolist() for c in ("low", "high", *keys))):
                 if own != current:
                     current, least, most = own, -ANY, ANY
-                least, most = min(max(least, low), high), min(max(most, low), high)
                 ranges.append((least, most))
+                least, most = min(max(least, low), high), min(max(most, low), high)
             yield rows.assign(least=[r[0] for r in ranges], most=[r[1] for r in ranges])
 
     schema = T.StructType([*steps.schema.fields, T.StructField("least", T.LongType()), T.StructField("most", T.LongType())])
-    return steps.repartition(*keys).sortWithinPartitions(*keys, "at").mapInPandas(walk, schema)
+    return steps.mapInPandas(walk, schema)
 
 
 def moments_by_zone(staged: DataFrame, patience_min: int) -> DataFrame:
-    """Per zone and clock time: pickups and cars there, and totals up to then.
+    """Each pickup (``pickups`` is 1) and each car that comes (0), by zone and week, with counts up to then.
 
-    ``arrived`` counts the cars that came until then, ``left`` those that came
-    over ``patience_min`` before, ``before`` the earlier pickups. Running totals
-    are built inside each week and start from the sum of the zone's earlier weeks.
+    A car is also listed in later weeks in which it may still wait, so each week
+    is counted on its own. ``before`` and ``number`` count the earlier pickups and
+    cars, ``arrived`` the cars that have come by then, and ``left`` those that came
+    over ``patience_min`` before.
     """
 
-    def event(zone: str, at: Column, **counts: int) -> Column:
-        kinds = [F.lit(counts.get(kind, 0)).alias(kind) for kind in ("pickups", "cars", "leaving")]
-        return F.struct(F.col(zone).alias("location_id"), at.alias("at"), *kinds)
+    def moment(zone: str, at: Column, until: Column, pickups: int) -> Column:
+        weeks = F.sequence(week_of(at), week_of(until)).alias("weeks")
+        return F.struct(F.col(zone).alias("location_id"), at.alias("at"), F.lit(pickups).alias("pickups"), weeks)
 
+    patience = patience_min * MINUTE
     pickup, dropoff = wall_clock_micros("pickup_datetime"), wall_clock_micros("dropoff_datetime")
-    events = F.array(
-        event("pickup_location_id", pickup, pickups=1),
-        event("dropoff_location_id", dropoff, cars=1),
-        event("dropoff_location_id", dropoff + patience_min * MINUTE, leaving=1),
+    moments = F.array(
+        moment("pickup_location_id", pickup, pickup, 1),
+        moment("dropoff_location_id", dropoff, dropoff + patience, 0),
     )
-    kinds = ("pickups", "cars", "leaving")
-    moments = (
-        staged.select(F.inline(events))
+    in_order = Window.partitionBy("location_id", "week").orderBy("at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    cars = F.sum(1 - F.col("pickups"))
+    return (
+        staged.select(F.inline(moments))
         .where("location_id IS NOT NULL")
-        .groupBy("location_id", "at")
-        .agg(*(F.sum(kind).alias(kind) for kind in kinds))
-        .withColumn("week", F.floor(F.col("at") / WEEK))
-    )
-    earlier = Window.partitionBy("location_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    weeks = moments.groupBy("location_id", "week").agg(*(F.sum(kind).alias(kind) for kind in kinds))
-    weeks = weeks.select(
-        "location_id", "week", *(F.coalesce(F.sum(kind).over(earlier), F.lit(0)).alias(f"{kind}_carried") for kind in kinds)
-    )
-    until = Window.partitionBy("location_id", "week").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    total = {kind: F.col(f"{kind}_carried") + F.sum(kind).over(until) for kind in kinds}
-    return moments.join(weeks, ["location_id", "week"]).select(
-        "location_id",
-        "week",
-        "at",
-        "pickups",
-        "cars",
-        total["cars"].alias("arrived"),
-        (total["leaving"] - F.col("leaving")).alias("left"),
-        (total["pickups"] - F.col("pickups")).alias("before"),
+        .select("location_id", F.explode("weeks").alias("week"), "at", "pickups")
+        .select(
+            "*",
+            F.coalesce(F.sum("pickups").over(earlier), F.lit(0)).alias("before"),
+            F.coalesce(cars.over(earlier), F.lit(0)).alias("number"),
+            cars.over(in_order.rangeBetween(Window.unboundedPreceding, 0)).alias("arrived"),
+            F.coalesce(cars.over(in_order.rangeBetween(Window.unboundedPreceding, -patience - 1)), F.lit(0)).alias("left"),
+        )
     )
 
 
@@ -107,55 +107,61 @@ def zone_waiting_times(staged: DataFrame, patience_min: int = 60) -> DataFrame:
     after midnight. Ends of trips without a zone id count for no zone.
     """
     ensure_checkpoint_dir(staged.sparkSession)
-    moments = moments_by_zone(staged, patience_min).checkpoint()
+    is_pickup = F.col("pickups") == 1
 
-    # Counted from the pickups so far, a step has fixed bounds and adds nothing.
-    low, high = F.col("left") - F.col("before"), F.col("arrived") - F.col("before") - F.col("pickups")
-    steps = moments.where("pickups > 0").select(
-        "location_id", "week", "at", "pickups", "before", low.alias("low"), high.alias("high")
+    # Counted from the pickups so far, a step has fixed bounds and adds nothing. A car that comes is no step.
+    low = F.when(is_pickup, F.col("left") - F.col("before")).otherwise(-ANY)
+    high = F.when(is_pickup, F.col("arrived") - F.col("before") - 1).otherwise(ANY)
+    steps = moments_by_zone(staged, patience_min).select(
+        "location_id", "week", "at", "pickups", "before", "number", low.alias("low"), high.alias("high")
     )
     steps = squeezed(steps, "location_id", "week").checkpoint()
-    weeks = steps.groupBy("location_id", F.col("week").alias("at")).agg(
-        F.max_by("least", "at").alias("low"), F.max_by("most", "at").alias("high")
-    )
-    weeks = squeezed(weeks, "location_id")
 
-    def within(start: Column | int) -> Column:
-        return F.least(F.greatest(F.lit(start), "least"), "most")
+    # What each week does to any start, and how its own count differs from one over all weeks.
+    def stepped(bound: str) -> Column:
+        return F.max_by(F.least(F.greatest(bound, "low"), "high"), F.col("before") + F.col("number"))
 
-    starts = weeks.select(
-        "location_id",
-        F.col("at").alias("week"),
-        F.coalesce(F.lag(within(0)).over(Window.partitionBy("location_id").orderBy("at")), F.lit(0)).alias("start"),
+    is_new = week_of(F.col("at")) == F.col("week")
+    weeks = steps.groupBy("location_id", "week").agg(
+        stepped("least").alias("low"),
+        stepped("most").alias("high"),
+        F.sum(F.when(is_pickup, -1).when(is_new, 1).otherwise(0)).alias("added"),
+        F.count_if(~is_new).alias("carried"),
     )
-    in_order = Window.partitionBy("location_id", "week").orderBy("at")
-    states = steps.join(starts, ["location_id", "week"]).withColumn("state", within(F.col("start")))
-    first = F.greatest(F.coalesce(F.lag("state").over(in_order), "start"), "low")
-    served = states.select(
-        "location_id",
-        "at",
-        "pickups",
-        (first + F.col("before")).alias("first"),
-        (F.col("state") + F.col("pickups") - first).alias("served"),
-    ).checkpoint()
-
-    # Cars and the pickups that took them meet by the car's number in its zone.
-    taken = served.where("served > 0").select(
-        "location_id", F.col("at").alias("taken"), F.explode(F.expr("sequence(first, first + served - 1)")).alias("car")
+    earlier = Window.partitionBy("location_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = weeks.withColumn("shift", F.coalesce(F.sum("added").over(earlier), F.lit(0)) - F.col("carried")).select(
+        "location_id", "week", "shift", (F.col("low") + F.col("shift")).alias("low"), (F.col("high") + F.col("shift")).alias("high")
     )
-    cars = moments.where("cars > 0").select(
-        "location_id", F.col("at").alias("came"), F.explode(F.expr("sequence(arrived - cars, arrived - 1)")).alias("car")
+
+    def within(start: Column) -> Column:
+        return F.least(F.greatest(start, "least"), "most")
+
+    starts = squeezed(weeks, "location_id").select("location_id", "week", (within(F.lit(0)) - F.col("shift")).alias("start"))
+    first = F.greatest(within(F.col("start")), "low")
+
+    # Cars and the pickups that took them meet by the car's number in its zone and week.
+    car = F.when(~is_pickup, F.col("number")).when(first <= F.col("high"), first + F.col("before"))
+    waits = (
+        steps.join(bounded_broadcast(starts.checkpoint()), ["location_id", "week"])
+        .select(
+            "location_id",
+            "week",
+            car.alias("car"),
+            F.when(is_pickup, F.col("at")).alias("taken"),
+            F.when(~is_pickup, F.col("at")).alias("came"),
+        )
+        .where("car IS NOT NULL")
+        .groupBy("location_id", "week", "car")
+        .agg(F.max("taken").alias("at"), F.max("came").alias("came"))
+        .where("at IS NOT NULL")
     )
     hour = F.pmod(F.floor(F.col("at") / HOUR), F.lit(24)).alias("hour_of_day")
-    waits = taken.join(cars, ["location_id", "car"]).select(
-        "location_id", F.col("taken").alias("at"), (F.col("taken") - F.col("came")).alias("wait")
-    )
-    both = served.select("location_id", hour, "pickups", "served").unionByName(
-        waits.select("location_id", hour, "wait"), allowMissingColumns=True
+    both = steps.where(is_pickup).select("location_id", hour, "pickups").unionByName(
+        waits.select("location_id", hour, (F.col("at") - F.col("came")).alias("wait")), allowMissingColumns=True
     )
     return (
         both.groupBy("location_id", "hour_of_day")
-        .agg(F.sum("pickups").alias("pickups"), F.sum("served").alias("served_pickups"), F.sum("wait").alias("wait"))
+        .agg(F.sum("pickups").alias("pickups"), F.count("wait").alias("served_pickups"), F.sum("wait").alias("wait"))
         .select(
             "location_id",
             "hour_of_day",
