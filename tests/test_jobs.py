@@ -15,6 +15,7 @@ from tests.test_sources import _BASE, drifted, write_file
 from tripmart.jobs import daily, ingest, marts, monitoring
 from tripmart.operators import enrich, reports, staging
 from tripmart.plans.model import TripModel, monthly_trip_files, table_path
+from tripmart.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, ZONE_SEED_SCHEMA
 from tripmart.sources import conform_to_raw, read_trip_file, read_zone_table
 
 
@@ -128,6 +129,22 @@ def test_marts_rebuild_gives_the_same_tables(spark, tmp_path):
     assert len(first) == 13
 
 
+def test_checks_count_trips_without_reading_them_again(spark, tmp_path):
+    # Made-up trips: two to a zone without pickups, one without a dropoff zone, one from a zone listed twice.
+    trips = [(1, 2), (1, 2), (1, None), (3, 1), (None, 3)]
+    raw = conform_to_raw(spark.createDataFrame([{**dict.fromkeys(RAW_TRIP_COLUMNS), "PULocationID": a, "DOLocationID": b} for a, b in trips], RAW_TRIP_SCHEMA))
+    start, stop = (F.lit(f"2023-01-02 10:{m}:00").cast("timestamp_ntz") for m in (10, 20))
+    raw = raw.withColumns({"tpep_pickup_datetime": start, "tpep_dropoff_datetime": stop, "trip_distance": F.lit(1.0), "total_amount": F.lit(5.0)})
+    zones = spark.createDataFrame([(1, "A", "One", "x"), (3, "A", "Three", "x"), (3, "A", "Third", "x")], ZONE_SEED_SCHEMA)
+    checks = marts.build_marts(spark, raw, zones, str(tmp_path / "warehouse"))
+    got = {(r.model, r.column, r.check): r.failures for r in checks.collect()}
+    assert got["fct_trips", "dropoff_location_id", "relationships"] == 2
+    assert got["stg_taxi_trips", "dropoff_location_id", "not_null"] == 1
+    assert got["dim_zones", "location_id", "unique"] == 1
+    assert got["int_trips_enhanced", "avg_speed_mph", "not_null"] == 0
+    assert not any("fct_trips" in path for path in checks.inputFiles())
+
+
 def test_monitoring_writes_summary_and_fails_on_empty_fact(spark, tmp_path):
     model = TripModel.from_tables(spark, table_dir("sf0.001"))
     summary = str(tmp_path / "summary")

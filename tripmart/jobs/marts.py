@@ -3,9 +3,11 @@
 ``fct_trips`` is written once, partitioned by pickup date (a storage column,
 not part of the fact's 23 columns) so date filters prune whole folders;
 ``dim_zones`` and ``agg_daily_stats`` are then derived from the written fact,
-not recomputed from raw trips. Before the partitioned write the fact is
-rebalanced by date: adaptive execution splits busy dates and merges quiet
-ones, so no date becomes one giant task and no task writes a file per date.
+not recomputed from raw trips. The zone dimension and the checks of the fact
+share one scan, whose counts are kept in a hidden folder beside the marts.
+Before the partitioned write the fact is rebalanced by date: adaptive execution
+splits busy dates and merges quiet ones, so no date becomes one giant task and
+no task writes a file per date.
 """
 
 from __future__ import annotations
@@ -53,6 +55,9 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 DIM_SCHEMA = "location_id int, borough string, zone string"
+COUNTS_FOLDER = "_zone_counts"
+COUNTS_SCHEMA = """pickup_location_id int, pickup_borough string, pickup_zone string, dropoff_location_id int,
+is_pickup boolean, trips bigint, without_speed bigint"""
 ANOMALY_SCHEMA = "trip_date date, avg_distance double, avg_30_day_distance double, distance_ratio_change double"
 
 
@@ -107,11 +112,13 @@ def build_marts(
     staged = staging.clean_trips(raw)
     write_fact(enrich.enrich_trips(staged, staged_zones), f"{warehouse}/fct_trips")
     fact = read_fact(spark, f"{warehouse}/fct_trips")
-    write_table(enrich.dim_zones(fact), f"{warehouse}/dim_zones")
+    write_table(enrich.zone_counts(fact), f"{warehouse}/{COUNTS_FOLDER}")
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{warehouse}/{COUNTS_FOLDER}")
+    write_table(enrich.dim_zones(counts.where("is_pickup")), f"{warehouse}/dim_zones")
     write_table(reports.daily_metrics(fact), f"{warehouse}/agg_daily_stats")
     dim = spark.read.schema(DIM_SCHEMA).parquet(f"{warehouse}/dim_zones")
     daily = spark.read.schema(DAILY_STATS_SCHEMA).parquet(f"{warehouse}/agg_daily_stats")
-    checks = run_checks(staged_zones, staged, fact, dim, daily)
+    checks = run_checks(staged_zones, staged, counts, dim, daily)
     if strict:
         failed = [f"{r.model}.{r.column} {r.check}" for r in checks.filter(~F.col("passed")).collect()]
         if failed:
@@ -122,14 +129,16 @@ def build_marts(
 def run_checks(
     staged_zones: DataFrame,
     staged: DataFrame,
-    fact: DataFrame,
+    counts: DataFrame,
     dim: DataFrame,
     daily: DataFrame,
 ) -> DataFrame:
     """The declared checks, one ``model, column, check, failures, passed`` row each.
 
-    NULL checks of one table share a single aggregate over it.
+    NULL checks of one table share a single aggregate over it. The fact is
+    checked by its counts per zone (:func:`enrich.zone_counts`).
     """
+    by_pickup = counts.where("is_pickup")
     parts = [
         quality.not_null_counts("stg_taxi_zones", staged_zones, ["location_id", "zone_name"]),
         _count_rows("stg_taxi_zones", "location_id", "unique", quality.check_unique(staged_zones, "location_id")),
@@ -138,12 +147,12 @@ def run_checks(
             staged,
             list(quality.REQUIRED_TRIP_COLUMNS),
         ),
-        quality.not_null_counts("int_trips_enhanced", fact, ["avg_speed_mph"]),
+        _sum_rows("int_trips_enhanced", "avg_speed_mph", "not_null", by_pickup.select(F.col("without_speed").alias("rows"))),
         _sum_rows(
             "fct_trips",
             "dropoff_location_id",
             "relationships",
-            quality.relationship_failures(fact, "dropoff_location_id", dim, "location_id"),
+            quality.relationship_failures(counts.where("NOT is_pickup"), "dropoff_location_id", dim, "location_id", rows="trips"),
         ),
         _count_rows("dim_zones", "location_id", "unique", quality.check_unique(dim, "location_id")),
         quality.not_null_counts("agg_daily_stats", daily, ["trip_date", "total_trips", "avg_fare"]),

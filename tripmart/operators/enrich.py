@@ -76,6 +76,21 @@ def dim_zones(fact: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def zone_counts(fact: DataFrame) -> DataFrame:
+    """Trips of the fact per pickup zone (id and names), and again per dropoff id.
+
+    ``is_pickup`` tells the two kinds of rows apart. ``trips`` counts a row's trips and
+    ``without_speed`` those with a NULL speed. The size follows the zones, not the
+    trips, so whatever needs no more than this reads it instead of the fact.
+    """
+    pickup, dropoff = ["pickup_location_id", "pickup_borough", "pickup_zone"], "dropoff_location_id"
+    return fact.groupingSets([pickup, [dropoff]], *pickup, dropoff).agg(
+        (F.grouping(dropoff) == 1).alias("is_pickup"),
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("avg_speed_mph").isNull()).alias("without_speed"),
+    )
+
+
 def slice_pairs(zones: DataFrame) -> DataFrame:
     """``location_id, slice_borough, slice_zone``: one row per lookup row of an
     id and distinct cleaned ``(borough, zone)`` of that id."""

@@ -42,9 +42,10 @@ def check_relationship(child: DataFrame, fk: str, parent: DataFrame, pk: str) ->
     return child.filter(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("parent_key"), "left_anti")
 
 
-def relationship_failures(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+def relationship_failures(child: DataFrame, fk: str, parent: DataFrame, pk: str, rows: str | None = None) -> DataFrame:
     """``key, rows``: child keys (non-NULL) missing from the parent, with the
-    number of child rows holding each.
+    number of child rows holding each. If the child is already counted, its
+    column ``rows`` tells how many rows each of its rows stands for.
 
     The child is aggregated by key before the anti-join, so only one row per
     distinct key, never a hot key's rows, meets the parent keys.
@@ -52,7 +53,7 @@ def relationship_failures(child: DataFrame, fk: str, parent: DataFrame, pk: str)
     per_key = (
         child.filter(F.col(fk).isNotNull())
         .groupBy(F.col(fk).alias("key"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("rows"))
     )
     keys = parent.select(F.col(pk).alias("parent_key")).distinct()
     return per_key.join(keys, F.col("key") == F.col("parent_key"), "left_anti")
