@@ -63,6 +63,22 @@ def test_a_corrected_file_replaces_the_faulty_one_wherever_a_run_stops(spark, tm
     assert deliveries.trip_fact(spark, warehouse).count() == model.fact.count()
 
 
+def test_only_a_repeated_delivery_is_read_for_its_checksum(spark, tmp_path, monkeypatch):
+    folder, warehouse, read = table_dir("sf0.001"), str(tmp_path / "warehouse"), []
+    own = deliveries.checksum
+    monkeypatch.setattr(deliveries, "checksum", lambda raw: read.append(own(raw)) or read[-1])
+    files, zones = monthly_trip_files(folder), raw_zones(spark, folder)
+    spark.read.parquet(files["yellow_trips_2023_01"]).limit(0).write.parquet(str(tmp_path / "empty"))
+    files = {"january": files["yellow_trips_2023_01"], "empty": str(tmp_path / "empty")}
+    assert deliveries.deliver(spark, files, zones, warehouse) == list(files) and not read
+    number, versions = deliveries.published(spark, warehouse)
+    assert deliveries.deliver(spark, files, zones, warehouse) == []
+    assert read == [versions[name][1] for name in files] and read[1] == "0-0"
+    # A warehouse whose manifest still has the checksum in the version's name.
+    deliveries.publish(spark, warehouse, number + 1, {name: (f"1-{mark}", None) for name, (_, mark) in versions.items()})
+    assert deliveries.deliver(spark, files, zones, warehouse) == []
+
+
 def test_each_refund_cancels_one_equal_charge(spark):
     def trip(total, minute=0, vendor=1, place=5, distance=1.0):
         start = dt.datetime(2023, 2, 1, 10, minute)
